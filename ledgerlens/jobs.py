@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import addresses, blocks, contracts, gas, value
+from ledgerlens.plans import addresses, blocks, contracts, gas, loads, quality, value
+from ledgerlens.session import new_work_dir
 from ledgerlens.sources import load_table
+from ledgerlens.sources.tables import table_path
+from ledgerlens.streaming import ledger as streams
+from ledgerlens.streaming.runs import StreamPaths, export_stream
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -235,3 +239,91 @@ def watched_receiver_flags(spark, base):
 
 def heavy_hitter_receivers(spark, base):
     return addresses.heavy_hitter_receivers(_t(spark, base, "transactions"))
+
+
+# Validation and audits
+def transactions_validation(spark, base):
+    return quality.transactions_validation(_t(spark, base, "transactions"))
+
+
+def contracts_validation(spark, base):
+    return quality.contracts_validation(_t(spark, base, "contracts"), _t(spark, base, "blocks"))
+
+
+def blocks_validation(spark, base):
+    return quality.blocks_validation(_t(spark, base, "blocks"))
+
+
+def line_width_audit(spark, base):
+    return quality.line_width_audit(_t(spark, base, "transaction_lines"))
+
+
+def transaction_lines_ingest(spark, base):
+    return quality.transaction_lines_ingest(_t(spark, base, "transaction_lines"))
+
+
+# Loads
+def transactions_dedup_load(spark, base):
+    out = new_work_dir(spark, "transactions_dedup_load")
+    loads.write_transactions_dedup(_t(spark, base, "transactions"), out)
+    return loads.read_transactions_table(spark, out)
+
+
+def blocks_dedup_load(spark, base):
+    out = new_work_dir(spark, "blocks_dedup_load")
+    loads.write_blocks_dedup(_t(spark, base, "blocks"), out)
+    return spark.read.parquet(out).select(*loads.BLOCK_COLUMNS, "competing")
+
+
+def contracts_upsert(spark, base):
+    registry = loads.Registry(new_work_dir(spark, "contracts_upsert"))
+    merged = registry.merge(spark, _t(spark, base, "contracts"), batch_id=table_path(base, "contracts"))
+    return merged.select(*loads.CONTRACT_COLUMNS, "rows_seen")
+
+
+# Streams over the export folder
+def _stream(spark, base, table, job):
+    paths = StreamPaths(new_work_dir(spark, job))
+    return export_stream(spark, base, table, file_glob=f"{table}.parquet"), paths
+
+
+def stream_monthly_value_stats(spark, base):
+    s, paths = _stream(spark, base, "transactions", "stream_monthly_value_stats")
+    streams.run_monthly_value_stats(s, paths)
+    return streams.read_monthly_value_stats(spark, paths)
+
+
+def stream_transactions_dedup(spark, base):
+    s, paths = _stream(spark, base, "transactions", "stream_transactions_dedup")
+    streams.run_transactions_dedup(s, paths)
+    return streams.read_transactions_dedup(spark, paths)
+
+
+def stream_gas_price_windows(spark, base):
+    s, paths = _stream(spark, base, "transactions", "stream_gas_price_windows")
+    streams.run_gas_price_windows(s, paths)
+    return streams.read_gas_price_windows(spark, paths)
+
+
+def stream_late_rows(spark, base):
+    s, paths = _stream(spark, base, "transactions", "stream_late_rows")
+    streams.run_late_rows(s, paths)
+    return streams.read_late_rows(spark, paths)
+
+
+def stream_block_ingest_restart(spark, base):
+    s, paths = _stream(spark, base, "blocks", "stream_block_ingest_restart")
+    streams.run_block_ingest(s, paths)
+    return streams.read_block_ingest(spark, paths)
+
+
+def stream_contract_gas_monthly(spark, base):
+    s, paths = _stream(spark, base, "transactions", "stream_contract_gas_monthly")
+    streams.run_contract_gas(s, _t(spark, base, "contracts"), paths)
+    return streams.read_contract_gas(spark, paths)
+
+
+def incremental_monthly_stats(spark, base):
+    s, paths = _stream(spark, base, "transactions", "incremental_monthly_stats")
+    streams.run_incremental_monthly_stats(s, paths)
+    return streams.read_incremental_monthly_stats(spark, paths)

@@ -31,6 +31,24 @@ LAYOUTS: dict[str, tuple[str, ...]] = {
 }
 
 
+# Parquet schemas of the exports, needed up front by streaming file sources.
+SCHEMAS: dict[str, str] = {
+    "transactions": (
+        "hash string, nonce bigint, block_hash string, block_number bigint, transaction_index bigint, "
+        "from_address string, to_address string, value string, gas bigint, gas_price bigint, "
+        "input string, block_timestamp bigint, max_fee_per_gas bigint, "
+        "max_priority_fee_per_gas bigint, transaction_type bigint"
+    ),
+    "blocks": (
+        "number bigint, hash string, parent_hash string, nonce string, sha3_uncles string, "
+        "logs_bloom string, transactions_root string, state_root string, receipts_root string, "
+        "miner string, difficulty bigint, total_difficulty decimal(38,0), size bigint, "
+        "extra_data string, gas_limit bigint, gas_used bigint, timestamp bigint, "
+        "transaction_count bigint, base_fee_per_gas bigint"
+    ),
+}
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
