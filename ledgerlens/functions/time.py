@@ -50,5 +50,5 @@ def chart_label(month_start: Column | str) -> Column:
     """A month as ``Mon-yy`` (for example ``Aug-15``), independent of locale."""
     d = _col(month_start)
     names = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
-    return F.concat(  # concat is null when the month is nullF.get(names, F.month(d) - 1), F.lit("-"),
-                    F.lpad(F.pmod(F.year(d), F.lit(100)).cast("string"), 2, "0"))
+    year = F.lpad(F.pmod(F.year(d), F.lit(100)).cast("string"), 2, "0")
+    return F.concat(F.get(names, F.month(d) - 1), F.lit("-"), year)

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import addresses, blocks, contracts, gas, loads, quality, value
+from ledgerlens.plans import (
+    addresses, blocks, contracts, gas, graphs, loads, models, quality, reports, similarity, value,
+)
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources import load_table
 from ledgerlens.sources.tables import table_path
@@ -327,3 +329,56 @@ def incremental_monthly_stats(spark, base):
     s, paths = _stream(spark, base, "transactions", "incremental_monthly_stats")
     streams.run_incremental_monthly_stats(s, paths)
     return streams.read_incremental_monthly_stats(spark, paths)
+
+
+# Reports
+def ranked_contract_report(spark, base):
+    return reports.ranked_contract_report(_t(spark, base, "transaction_lines"), _t(spark, base, "contracts"))
+
+
+def ranked_miner_report(spark, base):
+    return reports.ranked_miner_report(_t(spark, base, "blocks"))
+
+
+def monthly_gas_series_export(spark, base):
+    cohort = gas.watched_cohort(_t(spark, base, "watchlist"))
+    return reports.monthly_gas_series_export(_t(spark, base, "transactions"), _t(spark, base, "contracts"), cohort)
+
+
+def full_report_run(spark, base):
+    return reports.full_report_run(spark, base, new_work_dir(spark, "full_report_run"))
+
+
+# Transaction graph
+def address_pagerank(spark, base):
+    return graphs.address_pagerank(_t(spark, base, "transactions"))
+
+
+def address_components(spark, base):
+    return graphs.address_components(_t(spark, base, "transactions"))
+
+
+def exchange_hops(spark, base):
+    return graphs.exchange_hops(_t(spark, base, "transactions"), _t(spark, base, "watchlist"))
+
+
+# Models and similarity
+def erc20_classifier(spark, base):
+    model_path = new_work_dir(spark, "erc20_classifier") + "/model"
+    return models.erc20_classifier(_t(spark, base, "contracts"), model_path)
+
+
+def gas_price_forecast(spark, base):
+    return models.gas_price_forecast(_t(spark, base, "transactions"))
+
+
+def sender_clusters(spark, base):
+    return models.sender_clusters(_t(spark, base, "transactions"))
+
+
+def value_anomaly_scores(spark, base):
+    return models.value_anomaly_scores(_t(spark, base, "transactions"))
+
+
+def bytecode_near_duplicates(spark, base):
+    return similarity.bytecode_near_duplicates(_t(spark, base, "contracts"))

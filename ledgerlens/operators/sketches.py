@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Functions of this module run inside Python tasks; shipping them by value
+# means executors need only numpy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _misra_gries(batches: Iterator[pd.DataFrame], key: str, counters: int) -> Iterator[pd.DataFrame]:
     """Mergeable Misra-Gries summary of one partition, fed an Arrow batch at a time.

@@ -28,12 +28,17 @@ def _chronological(df: DataFrame) -> DataFrame:
     )
 
 
-def monthly_avg_gas_price(tx: DataFrame) -> DataFrame:
-    """Unweighted mean gas price per UTC month over all rows, repeats included."""
+def gas_price_series(tx: DataFrame) -> DataFrame:
+    """``m, avg_gas_price``: mean gas price per UTC month start over all rows."""
     t = tx.where(F.col("gas_price").isNotNull() & F.col("block_timestamp").isNotNull())
     m = mean_by(t.select(utc_month_start("block_timestamp").alias("m"), "gas_price"), "m",
                 "gas_price", alias="avg_gas_price")
-    return _chronological(m.select("m", "avg_gas_price"))
+    return m.select("m", "avg_gas_price")
+
+
+def monthly_avg_gas_price(tx: DataFrame) -> DataFrame:
+    """Unweighted mean gas price per UTC month over all rows, repeats included."""
+    return _chronological(gas_price_series(tx))
 
 
 MONTHLY_AVG_GAS_PRICE_SQL = f"""
@@ -64,11 +69,16 @@ def _contract_matches(tx: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
-def monthly_avg_contract_gas(tx: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Mean gas provided per UTC month over (transaction row, contracts row) matches."""
+def contract_gas_series(tx: DataFrame, contracts: DataFrame) -> DataFrame:
+    """``m, avg_gas``: mean gas per UTC month start over contract matches."""
     j = _contract_matches(tx, contracts)
     agg = j.groupBy("m").agg(F.sum("gas_sum").alias("__g"), F.sum("matches").alias("__n"))
-    return _chronological(agg.select("m", exact_ratio("__g", "__n").alias("avg_gas")))
+    return agg.select("m", exact_ratio("__g", "__n").alias("avg_gas"))
+
+
+def monthly_avg_contract_gas(tx: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Mean gas provided per UTC month over (transaction row, contracts row) matches."""
+    return _chronological(contract_gas_series(tx, contracts))
 
 
 MONTHLY_AVG_CONTRACT_GAS_SQL = f"""
@@ -88,9 +98,7 @@ def monthly_avg_cohort_gas(tx: DataFrame, contracts: DataFrame, cohort: DataFram
     measure 1, so that row, present only when such matches exist, is 1.0.
     """
     j = mark_members(_contract_matches(tx, contracts), "to_address", cohort, "member")
-    inside = j.where(F.col("member")).groupBy("m").agg(
-        F.sum("gas_sum").alias("__g"), F.sum("matches").alias("__n"))
-    rows = inside.select("m", exact_ratio("__g", "__n").alias("avg_gas"))
+    rows = _cohort_months(j)
     if include_other:
         other = j.where(~F.col("member")).limit(1).select(
             F.lit(None).cast("date").alias("m"), F.lit(1.0).alias("avg_gas"))
@@ -112,6 +120,17 @@ SELECT month, avg_gas FROM (
 """
 
 
+def _cohort_months(j: DataFrame) -> DataFrame:
+    inside = j.where(F.col("member")).groupBy("m").agg(
+        F.sum("gas_sum").alias("__g"), F.sum("matches").alias("__n"))
+    return inside.select("m", exact_ratio("__g", "__n").alias("avg_gas"))
+
+
+def cohort_gas_series(tx: DataFrame, contracts: DataFrame, cohort: DataFrame) -> DataFrame:
+    """``m, avg_gas``: the month rows of :func:`monthly_avg_cohort_gas` (no 'other' row)."""
+    return _cohort_months(mark_members(_contract_matches(tx, contracts), "to_address", cohort, "member"))
+
+
 def watched_cohort(watchlist: DataFrame, list_name: str = "top_watch") -> DataFrame:
     """Distinct addresses on one watch list, compared exactly."""
     return watchlist.where(F.col("list_name") == list_name).select("address").distinct()

@@ -5,12 +5,12 @@ from __future__ import annotations
 import pytest
 
 from ledgerlens import jobs
-from ledgerlens.plans import addresses, blocks, contracts, gas, loads, quality, value
+from ledgerlens.plans import addresses, blocks, contracts, gas, graphs, loads, quality, reports, value
 from ledgerlens.streaming import ledger as streams
 from tests.compare import assert_same_rows
 from tests.conftest import sf_dir
 
-MODULES = (value, contracts, gas, blocks, addresses, quality, loads, streams)
+MODULES = (value, contracts, gas, blocks, addresses, quality, loads, streams, reports, graphs)
 PAIRS = sorted(
     (name[: -len("_SQL")].lower(), getattr(m, name))
     for m in MODULES
