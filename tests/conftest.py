@@ -55,3 +55,8 @@ def duck_small():
 @pytest.fixture(scope="session")
 def duck_mid():
     return duck_views(sf_dir("sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def duck_odd():
+    return duck_views(sf_dir("odd"))

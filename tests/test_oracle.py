@@ -31,6 +31,12 @@ def test_matches_duckdb_mid(spark, duck_mid, name, sql):
     assert_same_rows(df.collect(), duck_mid.execute(sql).fetchall())
 
 
+@pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
+def test_matches_duckdb_odd(spark, duck_odd, name, sql):
+    df = getattr(jobs, name)(spark, sf_dir("odd"))
+    assert_same_rows(df.collect(), duck_odd.execute(sql).fetchall())
+
+
 def test_column_names_match_sql(spark, duck_small):
     for name, sql in PAIRS:
         df = getattr(jobs, name)(spark, sf_dir("sf0.001"))
