@@ -10,6 +10,8 @@ few rounds.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,29 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def _fixed_layout(spark):
+    """Runs a checkpoint without adaptive re-planning so its hash partitioning is kept.
+
+    A checkpoint written by an adaptive plan forgets the partitioning of its
+    last shuffle, which would make every later round shuffle the checkpointed
+    table again. Only the checkpointing action runs this way.
+    """
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _partitioned_checkpoint(df: DataFrame, parts: int, key: str) -> DataFrame:
+    """Hash-partitions ``df`` on ``key`` into ``parts`` and checkpoints it with that layout."""
+    with _fixed_layout(df.sparkSession):
+        return _checkpoint(df.repartition(parts, key))
+
+
 def _scalar_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attaches the columns of a one-row frame to every row of ``df``."""
     return df.withColumn("__one", F.lit(1)).join(
@@ -38,14 +63,16 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     checkpointed; the convergence test runs every ``rounds_per_check`` rounds.
     Returns ``id, rank``; ranks sum to 1.
     """
+    # The transition table and the ranks share one explicit hash partitioning,
+    # so each round's join reads the (large) transition table in place.
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("__W"))
-    trans = _checkpoint(
-        edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("__W")).alias("p"))
-        .repartition("src"))
+    trans = _partitioned_checkpoint(
+        edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("__W")).alias("p")), parts, "src")
     info = nodes.select("id").distinct().join(
         out_w.select(F.col("src").alias("id"), F.lit(False).alias("dangling")), "id", "left"
     ).select("id", F.coalesce(F.col("dangling"), F.lit(True)).alias("dangling"))
-    info = _checkpoint(info)
+    info = _partitioned_checkpoint(info, parts, "id")
     n = info.count()
     ranks = info.withColumn("rank", F.lit(1.0 / n))
     rounds = 0
@@ -61,7 +88,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                 (F.lit((1.0 - damping) / n)
                  + F.lit(damping) * (F.coalesce(F.col("__c"), F.lit(0.0)) + F.col("__D") / F.lit(n))).alias("rank"))
             prev = ranks
-            ranks = _checkpoint(new)
+            ranks = _partitioned_checkpoint(new, parts, "id")
             rounds += 1
         delta = ranks.join(prev.select("id", F.col("rank").alias("__prev")), "id").agg(
             F.sum(F.abs(F.col("rank") - F.col("__prev")))).first()[0]
@@ -83,7 +110,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     while True:
         large = _large_star(e)
         small = _checkpoint(_small_star(large))
-        changed = small.exceptAll(e).limit(1).count() + e.exceptAll(small).limit(1).count()
+        changed = (
+            e.withColumn("__l", F.lit(True)).join(small.withColumn("__r", F.lit(True)), ["src", "dst"], "full")
+            .where(F.col("__l").isNull() | F.col("__r").isNull()).limit(1).count()
+        )
         e = small
         if changed == 0:
             break

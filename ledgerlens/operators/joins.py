@@ -46,14 +46,16 @@ def contract_transactions(tx: DataFrame, contracts: DataFrame, *contract_cols: s
 
 
 def mark_members(df: DataFrame, column: str, members: DataFrame, flag: str = "member",
-                 member_col: str = "address") -> DataFrame:
+                 member_col: str = "address", bounded: bool = False) -> DataFrame:
     """Adds a boolean ``flag``: whether ``column`` equals one of ``members``.
 
     The member set is de-duplicated first so a repeated member changes
-    nothing, and broadcast when its size is proven small.
+    nothing. ``bounded=True`` states that the set is small by construction
+    (a top-k) and broadcasts it without a check; otherwise its size is
+    checked first.
     """
     m = members.select(F.col(member_col).alias("__member")).distinct()
-    m = bounded_broadcast(m).withColumn("__hit", F.lit(True))
+    m = (F.broadcast(m) if bounded else bounded_broadcast(m)).withColumn("__hit", F.lit(True))
     joined = df.join(m, F.col(column) == F.col("__member"), "left")
     return joined.withColumn(flag, F.coalesce(F.col("__hit"), F.lit(False))).drop("__member", "__hit")
 

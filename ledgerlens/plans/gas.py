@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import exact_ratio, month_label, utc_hour_start, utc_month_start
 from ledgerlens.operators import (
-    bounded_broadcast,
     contract_counts,
     distinct_by,
     mark_members,
@@ -91,13 +90,13 @@ GROUP BY m ORDER BY m
 
 
 def monthly_avg_cohort_gas(tx: DataFrame, contracts: DataFrame, cohort: DataFrame,
-                           include_other: bool = True) -> DataFrame:
+                           include_other: bool = True, cohort_bounded: bool = False) -> DataFrame:
     """Monthly mean gas of contract matches whose receiver is in ``cohort`` (an ``address`` column).
 
     Every other contract match is pooled under the key 'other' with the
     measure 1, so that row, present only when such matches exist, is 1.0.
     """
-    j = mark_members(_contract_matches(tx, contracts), "to_address", cohort, "member")
+    j = mark_members(_contract_matches(tx, contracts), "to_address", cohort, "member", bounded=cohort_bounded)
     rows = _cohort_months(j)
     if include_other:
         other = j.where(~F.col("member")).limit(1).select(
@@ -143,7 +142,7 @@ def monthly_avg_leading_cohort_gas(tx: DataFrame, contracts: DataFrame, k: int =
     so broadcasting it is safe) instead of being pasted in by hand.
     """
     cohort = top_contracts_by_value_typed(tx, contracts, k).select("address")
-    return monthly_avg_cohort_gas(tx, contracts, cohort)
+    return monthly_avg_cohort_gas(tx, contracts, cohort, cohort_bounded=True)
 
 
 MONTHLY_AVG_LEADING_COHORT_GAS_SQL = f"""
@@ -196,7 +195,7 @@ def gas_price_outliers(tx: DataFrame, factor: int = 10) -> DataFrame:
     med = nearest_rank_percentiles(p, ["month_start"], "gas_price", {"month_median": 50}).select(
         "month_start", "month_median")
     # One row per calendar month: bounded by the time span, not by the data volume.
-    j = p.join(bounded_broadcast(med, 100_000), "month_start", "inner")
+    j = p.join(F.broadcast(med), "month_start", "inner")
     return j.where(
         F.col("gas_price").cast(WEI) > F.col("month_median").cast(WEI) * F.lit(factor)
     ).select("hash", "month_start", "gas_price", "month_median")
