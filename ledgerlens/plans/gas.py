@@ -93,16 +93,22 @@ def monthly_avg_cohort_gas(tx: DataFrame, contracts: DataFrame, cohort: DataFram
                            include_other: bool = True, cohort_bounded: bool = False) -> DataFrame:
     """Monthly mean gas of contract matches whose receiver is in ``cohort`` (an ``address`` column).
 
-    Every other contract match is pooled under the key 'other' with the
-    measure 1, so that row, present only when such matches exist, is 1.0.
+    Every other contract match is routed to one 'other' key with the measure
+    1, so that row, present only when such matches exist, is exactly 1.0.
+    Cohort months and the 'other' row come from one aggregation (the null
+    month key stands for 'other').
     """
     j = mark_members(_contract_matches(tx, contracts), "to_address", cohort, "member", bounded=cohort_bounded)
-    rows = _cohort_months(j)
-    if include_other:
-        other = j.where(~F.col("member")).limit(1).select(
-            F.lit(None).cast("date").alias("m"), F.lit(1.0).alias("avg_gas"))
-        rows = rows.unionByName(other)
-    return _chronological(rows)
+    if not include_other:
+        j = j.where(F.col("member"))
+    member = F.col("member")
+    routed = j.select(
+        F.when(member, F.col("m")).alias("m"),
+        F.when(member, F.col("gas_sum")).otherwise(F.col("matches").cast(WEI)).alias("measure"),
+        "matches",
+    )
+    agg = routed.groupBy("m").agg(F.sum("measure").alias("__g"), F.sum("matches").alias("__n"))
+    return _chronological(agg.select("m", exact_ratio("__g", "__n").alias("avg_gas")))
 
 
 MONTHLY_AVG_COHORT_GAS_SQL = f"""
@@ -119,15 +125,11 @@ SELECT month, avg_gas FROM (
 """
 
 
-def _cohort_months(j: DataFrame) -> DataFrame:
-    inside = j.where(F.col("member")).groupBy("m").agg(
-        F.sum("gas_sum").alias("__g"), F.sum("matches").alias("__n"))
-    return inside.select("m", exact_ratio("__g", "__n").alias("avg_gas"))
-
-
 def cohort_gas_series(tx: DataFrame, contracts: DataFrame, cohort: DataFrame) -> DataFrame:
     """``m, avg_gas``: the month rows of :func:`monthly_avg_cohort_gas` (no 'other' row)."""
-    return _cohort_months(mark_members(_contract_matches(tx, contracts), "to_address", cohort, "member"))
+    j = mark_members(_contract_matches(tx, contracts), "to_address", cohort, "member").where(F.col("member"))
+    agg = j.groupBy("m").agg(F.sum("gas_sum").alias("__g"), F.sum("matches").alias("__n"))
+    return agg.select("m", exact_ratio("__g", "__n").alias("avg_gas"))
 
 
 def watched_cohort(watchlist: DataFrame, list_name: str = "top_watch") -> DataFrame:
