@@ -34,8 +34,12 @@ class LoadReport:
 
 
 def transactions_dedup_load(tx: DataFrame) -> DataFrame:
-    """One row per distinct hash with the transaction's columns unchanged."""
-    return tx.select(*TX_COLUMNS).dropDuplicates(["hash"])
+    """One row per distinct hash with the transaction's columns unchanged.
+
+    Copies of a hash are identical rows, so ``distinct`` keeps one per hash
+    and plans as a hash aggregate.
+    """
+    return tx.select(*TX_COLUMNS).distinct()
 
 
 def write_transactions_dedup(tx: DataFrame, path: str) -> LoadReport:
@@ -58,7 +62,7 @@ def read_transactions_table(spark: SparkSession, path: str) -> DataFrame:
 
 def blocks_dedup_load(blocks: DataFrame) -> DataFrame:
     """One row per distinct block hash, with ``competing`` marking shared heights."""
-    b = blocks.select(*BLOCK_COLUMNS).dropDuplicates(["hash"])
+    b = blocks.select(*BLOCK_COLUMNS).distinct()
     heights = b.groupBy(F.col("number").alias("__n")).agg(F.count(F.lit(1)).alias("__blocks"))
     return b.join(heights, b["number"] == F.col("__n"), "inner").select(
         *BLOCK_COLUMNS, (F.col("__blocks") > 1).alias("competing"))

@@ -97,7 +97,7 @@ def whale_transfers(tx: DataFrame, min_wei: int = WHALE_WEI) -> DataFrame:
         "hash", "from_address", "to_address", parse_wei("value").alias("value"),
         "block_number", "block_timestamp",
     ).where(F.col("value") >= F.lit(str(min_wei)).cast("decimal(38,0)"))
-    return v.dropDuplicates(["hash"])
+    return v.distinct()
 
 
 WHALE_TRANSFERS_SQL = f"""
@@ -111,7 +111,7 @@ def self_transfers(tx: DataFrame) -> DataFrame:
     return (
         tx.where(F.col("to_address") == F.col("from_address"))
         .select("hash", F.col("from_address").alias("address"), "value", "block_number")
-        .dropDuplicates(["hash"])
+        .distinct()
     )
 
 
