@@ -8,6 +8,7 @@ from ledgerlens.operators.joins import (
     contract_transactions,
     mark_members,
     route_by_cohort,
+    salted_join,
 )
 from ledgerlens.operators.rank import top_k_ranked
 from ledgerlens.operators.quantiles import nearest_rank_percentiles
@@ -23,6 +24,7 @@ __all__ = [
     "mean_by",
     "nearest_rank_percentiles",
     "route_by_cohort",
+    "salted_join",
     "sum_by",
     "top_k_ranked",
 ]

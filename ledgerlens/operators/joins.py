@@ -31,18 +31,18 @@ def contract_counts(contracts: DataFrame) -> DataFrame:
     return contracts.groupBy("address").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def contract_transactions(tx: DataFrame, contracts: DataFrame, *contract_cols: str) -> DataFrame:
+def contract_transactions(tx: DataFrame, contracts: DataFrame, *contract_cols: str,
+                          salts: int = 32) -> DataFrame:
     """Every (transaction row, contracts row) pair with equal receiver and address.
 
     Comparison is exact; null receivers never match. Duplicated contracts rows
-    each give their own pair.
+    each give their own pair. The output is row-level, so the join cannot be
+    pre-aggregated; it is salted by transaction hash instead, which splits a
+    hot receiver over ``salts`` tasks.
     """
     c = contracts.select(F.col("address").alias("__address"), *contract_cols)
-    return (
-        tx.where(F.col("to_address").isNotNull())
-        .join(c, F.col("to_address") == F.col("__address"), "inner")
-        .drop("__address")
-    )
+    t = tx.where(F.col("to_address").isNotNull())
+    return salted_join(t, c, "to_address", "__address", "hash", salts).drop("__address")
 
 
 def mark_members(df: DataFrame, column: str, members: DataFrame, flag: str = "member",
@@ -67,3 +67,21 @@ def route_by_cohort(df: DataFrame, flag: str, key: str, measure: str,
         F.when(F.col(flag), F.col(key)).otherwise(F.lit(other_key)).alias(key),
         F.when(F.col(flag), F.col(measure)).otherwise(F.lit(other_measure)).alias(measure),
     )
+
+
+DEFAULT_SALTS = 32
+
+
+def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
+                salt_from: str, salts: int = DEFAULT_SALTS, how: str = "inner") -> DataFrame:
+    """Equi-join that spreads every key of ``big`` over ``salts`` tasks.
+
+    ``big`` rows get a salt from a hash of ``salt_from`` (deterministic, so a
+    retried task sees the same salt); ``small`` rows are copied once per
+    salt. A key holding a third of ``big`` is then split ``salts`` ways,
+    at the price of ``salts`` copies of the (much smaller) other side.
+    """
+    b = big.withColumn("__salt", F.pmod(F.xxhash64(F.col(salt_from)), F.lit(salts)).cast("int"))
+    s = small.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    cond = (b[big_key] == s[small_key]) & (b["__salt"] == s["__salt"])
+    return b.join(s, cond, how).drop("__salt")
