@@ -7,6 +7,10 @@ from ledgerlens.functions.numbers import (
     parse_wei,
     wei_status,
     wei_magnitude,
+    wei_halves,
+    halves_mean,
+    halves_to_double,
+    halves_total,
 )
 from ledgerlens.functions.time import (
     chart_label,
@@ -50,5 +54,9 @@ __all__ = [
     "utc_month_start",
     "wei_magnitude",
     "wei_status",
+    "wei_halves",
+    "halves_mean",
+    "halves_to_double",
+    "halves_total",
     "wide_sum",
 ]

@@ -57,3 +57,56 @@ def wei_magnitude(c: Column | str) -> Column:
     digits = F.regexp_replace(F.regexp_replace(t, r"^[+-]", ""), r"^0+", "")
     non_negative = t.rlike(r"^\+?[0-9]{1,38}$") | t.rlike(r"^-0{1,38}$")
     return F.when(non_negative, (F.length(digits) - 1).cast("int"))
+
+
+SPLIT_DIGITS = 18
+
+
+def wei_halves(c: Column | str) -> tuple[Column, Column]:
+    """A valid wei text split as ``high * 10^18 + low`` (both with the amount's sign).
+
+    Each half is at most 20 digits, so sums of halves over any realistic
+    number of rows stay within ``decimal(38,0)`` even when the full total
+    would not. Invalid text gives nulls.
+    """
+    t = F.trim(_col(c))
+    valid = t.rlike(WEI_PATTERN)
+    digits = F.regexp_replace(t, r"^[+-]", "")
+    n = F.length(digits)
+    sign = F.when(t.startswith("-"), F.lit(-1)).otherwise(F.lit(1)).cast(WEI)
+    low = F.when(n > SPLIT_DIGITS, digits.substr(n - (SPLIT_DIGITS - 1), F.lit(SPLIT_DIGITS))).otherwise(digits)
+    high = F.when(n > SPLIT_DIGITS, digits.substr(F.lit(1), n - SPLIT_DIGITS)).otherwise(F.lit("0"))
+    return (F.when(valid, (high.cast(WEI) * sign).cast(WEI)),
+            F.when(valid, (low.cast(WEI) * sign).cast(WEI)))
+
+
+def halves_total(high_sum: Column | str, low_sum: Column | str) -> Column:
+    """The exact ``decimal(38,0)`` total of summed halves, or null beyond 38 digits."""
+    scale = F.lit(str(10 ** SPLIT_DIGITS)).cast(WEI)
+    return F.try_add(F.try_multiply(_col(high_sum), scale), _col(low_sum)).cast(WEI)
+
+
+def _low_digits(low: Column) -> Column:
+    return F.lpad(low.cast("string"), SPLIT_DIGITS, "0")
+
+
+def halves_to_double(high_sum: Column | str, low_sum: Column | str) -> Column:
+    """The exact total ``high * 10^18 + low`` rounded once to a double, at any size.
+
+    The low sum is first normalised into [0, 10^18) with its carry moved to
+    the high sum; the total's decimal digits are then written out and parsed,
+    which rounds correctly even where the total exceeds 38 digits.
+    """
+    scale = F.lit(str(10 ** SPLIT_DIGITS)).cast(WEI)
+    low0 = F.pmod(_col(low_sum), scale).cast(WEI)
+    carry = ((_col(low_sum) - low0) / scale).cast(WEI)
+    high0 = (_col(high_sum) + carry).cast(WEI)
+    non_negative = F.concat(high0.cast("string"), _low_digits(low0))
+    borrow = F.concat(F.lit("-"), F.abs(high0 + F.lit(1)).cast("string"), _low_digits((scale - low0).cast(WEI)))
+    text = F.when((high0 >= 0) | (low0 == 0), non_negative).otherwise(borrow)
+    return text.cast("double")
+
+
+def halves_mean(high_sum: Column | str, low_sum: Column | str, n: Column | str) -> Column:
+    """Total of summed halves, rounded once to a double, divided once by ``n``."""
+    return halves_to_double(high_sum, low_sum) / _col(n).cast("double")

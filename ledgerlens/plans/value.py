@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import (
     exact_ratio,
+    halves_mean,
+    wei_halves,
     month_label,
     parse_wei,
     utc_date,
@@ -14,7 +16,7 @@ from ledgerlens.functions import (
     wei_magnitude,
     wei_status,
 )
-from ledgerlens.operators import distinct_by, mean_by, top_k_ranked
+from ledgerlens.operators import distinct_by, top_k_ranked
 from ledgerlens.plans import duck
 from ledgerlens.sources.lines import transactions_from_lines
 
@@ -28,10 +30,8 @@ def monthly_value_stats(lines: DataFrame) -> DataFrame:
     line counts, repeated lines included. Highest mean first.
     """
     raw = transactions_from_lines(lines, "value", "block_timestamp")
-    tx = raw.select(
-        parse_wei("value").alias("value"),
-        parse_wei("block_timestamp").alias("ts"),
-    ).where(F.col("value").isNotNull() & F.col("ts").isNotNull())
+    ts = parse_wei("block_timestamp")
+    tx = raw.select("value", ts.alias("ts")).where(parse_wei("value").isNotNull() & F.col("ts").isNotNull())
     return _monthly_means(tx.select(utc_month_start(F.col("ts").try_cast("bigint")).alias("m"), "value"))
 
 
@@ -47,8 +47,8 @@ GROUP BY m ORDER BY avg_value DESC, month
 
 def monthly_value_stats_typed(tx: DataFrame) -> DataFrame:
     """:func:`monthly_value_stats` from the typed transactions table."""
-    v = tx.select(parse_wei("value").alias("value"), "block_timestamp").where(
-        F.col("value").isNotNull() & F.col("block_timestamp").isNotNull()
+    v = tx.select("value", "block_timestamp").where(
+        parse_wei("value").isNotNull() & F.col("block_timestamp").isNotNull()
     )
     return _monthly_means(v.select(utc_month_start("block_timestamp").alias("m"), "value"))
 
@@ -64,10 +64,12 @@ GROUP BY m ORDER BY avg_value DESC, month
 
 
 def _monthly_means(m: DataFrame) -> DataFrame:
-    agg = mean_by(m, "m", "value", alias="avg_value", count_alias="tx_count")
-    return agg.select(month_label("m").alias("month"), "avg_value", "tx_count").orderBy(
-        F.desc("avg_value"), F.asc("month")
-    )
+    """Mean of valid wei texts per month ``m``: exact total (as halves) divided once by the count."""
+    high, low = wei_halves("value")
+    agg = m.groupBy("m").agg(F.sum(high).alias("__hi"), F.sum(low).alias("__lo"),
+                             F.count(F.lit(1)).alias("tx_count"))
+    return agg.select(month_label("m").alias("month"), halves_mean("__hi", "__lo", "tx_count").alias("avg_value"),
+                      "tx_count").orderBy(F.desc("avg_value"), F.asc("month"))
 
 
 def top_senders_by_value(tx: DataFrame, k: int = 20) -> DataFrame:
@@ -294,19 +296,20 @@ def sampled_value_mean(tx: DataFrame, fraction: float = 0.01, seed: int = 7) ->
     estimate; months where the sample caught no row are absent.
     """
     s = tx.select("block_timestamp", "value").sample(withReplacement=False, fraction=fraction, seed=seed)
-    v = s.select(utc_month_start("block_timestamp").alias("month_start"),
-                 parse_wei("value").alias("v")).where(
-        F.col("v").isNotNull() & F.col("month_start").isNotNull())
+    v = s.select(utc_month_start("block_timestamp").alias("month_start"), "value").where(
+        parse_wei("value").isNotNull() & F.col("month_start").isNotNull())
+    high, low = wei_halves("value")
     agg = v.groupBy("month_start").agg(
         F.count(F.lit(1)).alias("sample_rows"),
-        F.sum("v").alias("__total"),
-        F.stddev_samp(F.col("v").cast("double")).alias("__sd"),
+        F.sum(high).alias("__hi"),
+        F.sum(low).alias("__lo"),
+        F.stddev_samp(parse_wei("value").cast("double")).alias("__sd"),
     )
     return agg.select(
         "month_start",
         month_label("month_start").alias("month"),
         "sample_rows",
-        exact_ratio("__total", "sample_rows").alias("avg_value_estimate"),
+        halves_mean("__hi", "__lo", "sample_rows").alias("avg_value_estimate"),
         (F.col("__sd") / F.sqrt(F.col("sample_rows").cast("double"))).alias("standard_error"),
         F.lit(float(fraction)).alias("fraction"),
     ).orderBy("month_start")

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import exact_ratio, month_label, parse_wei, utc_month_start
+from ledgerlens.functions import exact_ratio, halves_mean, month_label, parse_wei, utc_month_start, wei_halves
 from ledgerlens.operators import bounded_broadcast, contract_counts
 from ledgerlens.plans.loads import BLOCK_COLUMNS
 from ledgerlens.sources.tables import LAYOUTS
@@ -30,11 +30,12 @@ def _month_upsert(path: str):
 # Monthly value statistics -------------------------------------------------
 
 def monthly_value_totals(stream: DataFrame) -> DataFrame:
-    """Running exact wei total and row count per UTC month (valid values, repeats included)."""
-    v = stream.select(utc_month_start("block_timestamp").alias("month_start"),
-                      parse_wei("value").alias("v")).where(
-        F.col("month_start").isNotNull() & F.col("v").isNotNull())
-    return v.groupBy("month_start").agg(F.sum("v").alias("total_value"), F.count(F.lit(1)).alias("tx_count"))
+    """Running exact wei total (as 18-digit halves) and row count per UTC month, repeats included."""
+    v = stream.select(utc_month_start("block_timestamp").alias("month_start"), "value").where(
+        F.col("month_start").isNotNull() & parse_wei("value").isNotNull())
+    high, low = wei_halves("value")
+    return v.groupBy("month_start").agg(F.sum(high).alias("value_high"), F.sum(low).alias("value_low"),
+                                        F.count(F.lit(1)).alias("tx_count"))
 
 
 def run_monthly_value_stats(stream: DataFrame, paths: StreamPaths) -> None:
@@ -47,7 +48,7 @@ def run_monthly_value_stats(stream: DataFrame, paths: StreamPaths) -> None:
 def read_monthly_value_stats(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     t = spark.read.parquet(paths.output)
     return t.select(month_label("month_start").alias("month"),
-                    exact_ratio("total_value", "tx_count").alias("avg_value"), "tx_count").orderBy(
+                    halves_mean("value_high", "value_low", "tx_count").alias("avg_value"), "tx_count").orderBy(
         F.desc("avg_value"), "month")
 
 
