@@ -21,6 +21,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.pairs import pairs_within_groups
+
 # Functions of this module run inside Python tasks; shipping them by value
 # means executors need only numpy and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -110,9 +112,9 @@ def bytecode_near_duplicates(contracts: DataFrame, threshold: float = 0.85) -> D
         F.col("signature").isNotNull())
     # Addresses with the same shingle set (same SHA-256 of the sorted set) form one group,
     # represented by its smallest address.
-    groups = sig.groupBy("shingle_set").agg(
-        F.min("address").alias("rep"), F.first("signature").alias("signature"),
-        F.collect_list("address").alias("members"))
+    groups = sig.groupBy("shingle_set").agg(F.min("address").alias("rep"), F.first("signature").alias("signature"))
+    members = sig.select("shingle_set", F.col("address").alias("member")).join(
+        groups.select("shingle_set", "rep"), "shingle_set")
     reps = groups.select("rep", "signature")
     bands = reps.select("rep", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
@@ -126,15 +128,13 @@ def bytecode_near_duplicates(contracts: DataFrame, threshold: float = 0.85) -> D
     jac = F.pandas_udf(exact_jaccard, "double")
     scored = pairs.select("a", "b", jac("code_a", "code_b").alias("similarity")).where(
         F.col("similarity") >= threshold)
-    members = groups.select("rep", F.explode("members").alias("member"))
-    across = (scored.join(members.withColumnRenamed("rep", "a").withColumnRenamed("member", "ma"), "a")
-              .join(members.withColumnRenamed("rep", "b").withColumnRenamed("member", "mb"), "b")
+    group_members = members.select("rep", "member")
+    across = (scored.join(group_members.withColumnRenamed("rep", "a").withColumnRenamed("member", "ma"), "a")
+              .join(group_members.withColumnRenamed("rep", "b").withColumnRenamed("member", "mb"), "b")
               .select(F.least("ma", "mb").alias("address_a"), F.greatest("ma", "mb").alias("address_b"),
                       "similarity"))
-    within = (members.withColumnRenamed("member", "ma")
-              .join(members.withColumnRenamed("member", "mb"), "rep")
-              .where(F.col("ma") < F.col("mb"))
-              .select(F.col("ma").alias("address_a"), F.col("mb").alias("address_b"), F.lit(1.0).alias("similarity")))
+    within = pairs_within_groups(members, "rep", "member").select(
+        F.col("item_a").alias("address_a"), F.col("item_b").alias("address_b"), F.lit(1.0).alias("similarity"))
     return across.unionByName(within)
 
 

@@ -48,3 +48,13 @@ def test_planted_near_copies(spark):
     assert got[("0xa", "0xc")] == 1.0
     assert ("0xa", "0xb") in got and ("0xb", "0xc") in got
     assert not any("0xd" in p for p in got)
+
+
+def test_pairs_within_a_large_group_are_complete_and_unique(spark):
+    from ledgerlens.operators.pairs import pairs_within_groups
+    # Made-up groups: one of 120 members (split into several buckets) and one of 3.
+    rows = [("big", f"m{i:03d}") for i in range(120)] + [("small", x) for x in ("a", "b", "c")]
+    df = spark.createDataFrame(rows, "g string, item string")
+    got = [tuple(r) for r in pairs_within_groups(df, "g", "item", bucket_size=25).collect()]
+    assert len(got) == len(set(got)) == 120 * 119 // 2 + 3
+    assert all(a < b for _, a, b in got)
