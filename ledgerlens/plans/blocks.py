@@ -275,10 +275,11 @@ def block_size_outliers(blocks: DataFrame, factor: int = 5) -> DataFrame:
         "hash", utc_month_start("timestamp").alias("month_start"), "size")
     med = nearest_rank_percentiles(b, ["month_start"], "size", {"month_median": 50}).select(
         "month_start", "month_median")
-    dev = b.join(med, "month_start").withColumn("__dev", F.abs(F.col("size") - F.col("month_median")))
+    # Median and MAD tables hold one row per calendar month, so broadcasting them is bounded.
+    dev = b.join(F.broadcast(med), "month_start").withColumn("__dev", F.abs(F.col("size") - F.col("month_median")))
     mad = nearest_rank_percentiles(dev, ["month_start"], "__dev", {"month_mad": 50}).select(
         "month_start", "month_mad")
-    return dev.join(mad, "month_start").where(
+    return dev.join(F.broadcast(mad), "month_start").where(
         (F.col("month_mad") > 0) & (F.col("__dev") > F.col("month_mad") * factor)
     ).select("hash", "month_start", "size", "month_median", "month_mad")
 

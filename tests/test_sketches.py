@@ -80,3 +80,19 @@ def test_sampled_value_mean_is_close_on_the_largest_month(spark):
     rows = jobs.sampled_value_mean(spark, sf_dir("sf0.1")).collect()
     assert rows and all(r["sample_rows"] > 0 for r in rows)
     assert all(r["fraction"] == 0.01 for r in rows)
+
+
+def test_blocked_percentiles_match_sorting(spark):
+    from ledgerlens.operators.quantiles import nearest_rank_percentiles
+    # Made-up groups: one large group with many distinct values and repeats, one tiny group.
+    rng = __import__("random").Random(9)
+    rows = [("big", rng.randint(0, 5000)) for _ in range(20000)] + [("tiny", 7), ("tiny", 3)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = {r["g"]: r for r in nearest_rank_percentiles(df, ["g"], "v", {"p1": 1, "p50": 50, "p99": 99, "p100": 100},
+                                                        blocks=16).collect()}
+    for g in ("big", "tiny"):
+        vals = sorted(v for k, v in rows if k == g)
+        n = len(vals)
+        assert got[g]["n"] == n
+        for name, p in (("p1", 1), ("p50", 50), ("p99", 99), ("p100", 100)):
+            assert got[g][name] == vals[math.ceil(p * n / 100) - 1]
