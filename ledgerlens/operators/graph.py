@@ -40,10 +40,10 @@ def _fixed_layout(spark):
         spark.conf.set(key, before)
 
 
-def _partitioned_checkpoint(df: DataFrame, parts: int, key: str) -> DataFrame:
-    """Hash-partitions ``df`` on ``key`` into ``parts`` and checkpoints it with that layout."""
+def _partitioned_checkpoint(df: DataFrame, parts: int, *keys: str) -> DataFrame:
+    """Hash-partitions ``df`` on ``keys`` into ``parts`` and checkpoints it with that layout."""
     with _fixed_layout(df.sparkSession):
-        return _checkpoint(df.repartition(parts, key))
+        return _checkpoint(df.repartition(parts, *keys))
 
 
 def _scalar_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -53,7 +53,8 @@ def _scalar_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 300, rounds_per_check: int = 5) -> DataFrame:
+             max_rounds: int = 300, rounds_per_check: int = 5, hot_degree: int = 100_000,
+             salts: int = 16) -> DataFrame:
     """PageRank of ``nodes(id)`` over weighted ``edges(src, dst, w)``.
 
     Solves r(v) = (1-d)/N + d * (sum_a r(a) w(a,v) / W(a) + D/N), where W(a)
@@ -61,30 +62,42 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     by power iteration until the L1 change of a round is below ``tol``.
     Each round reads the previous ranks more than once, so every round is
     checkpointed; the convergence test runs every ``rounds_per_check`` rounds.
+
+    The transition table is checkpointed once, hash-partitioned on
+    (src, salt), and each round only moves ranks and pre-combined
+    contributions. Sources with more than ``hot_degree`` edges have their
+    edges split into ``salts`` slices by receiver and their rank copied to
+    every slice, so no task holds all edges of a hot sender.
     Returns ``id, rank``; ranks sum to 1.
     """
-    # The transition table and the ranks share one explicit hash partitioning,
-    # so each round's join reads the (large) transition table in place.
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("__W"))
+    out_w = edges.groupBy("src").agg(F.sum("w").alias("__W"), F.count(F.lit(1)).alias("__deg"))
+    hot = F.col("__deg") > hot_degree
+    salt = F.when(hot, F.pmod(F.xxhash64("dst"), F.lit(salts))).otherwise(F.lit(0)).cast("int")
     trans = _partitioned_checkpoint(
-        edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("__W")).alias("p")), parts, "src")
+        edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("__W")).alias("p"), salt.alias("salt")),
+        parts, "src", "salt")
     info = nodes.select("id").distinct().join(
-        out_w.select(F.col("src").alias("id"), F.lit(False).alias("dangling")), "id", "left"
-    ).select("id", F.coalesce(F.col("dangling"), F.lit(True)).alias("dangling"))
+        out_w.select(F.col("src").alias("id"), F.lit(False).alias("dangling"), hot.alias("hot")), "id", "left"
+    ).select("id", F.coalesce(F.col("dangling"), F.lit(True)).alias("dangling"),
+             F.coalesce(F.col("hot"), F.lit(False)).alias("hot"))
     info = _partitioned_checkpoint(info, parts, "id")
     n = info.count()
     ranks = info.withColumn("rank", F.lit(1.0 / n))
+    every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
     rounds = 0
     while True:
         for _ in range(rounds_per_check):
-            contrib = trans.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy(
-                F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("p")).alias("__c"))
+            sliced = ranks.select(
+                F.col("id").alias("src"), "rank",
+                F.explode(F.when(F.col("hot"), every_salt).otherwise(F.array(F.lit(0)))).alias("salt"))
+            contrib = trans.join(sliced, ["src", "salt"]).groupBy(F.col("dst").alias("id")).agg(
+                F.sum(F.col("rank") * F.col("p")).alias("__c"))
             dangling = ranks.agg(
                 F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("__D"))
-            step = _scalar_join(ranks.select("id", "dangling").join(contrib, "id", "left"), dangling)
+            step = _scalar_join(ranks.select("id", "dangling", "hot").join(contrib, "id", "left"), dangling)
             new = step.select(
-                "id", "dangling",
+                "id", "dangling", "hot",
                 (F.lit((1.0 - damping) / n)
                  + F.lit(damping) * (F.coalesce(F.col("__c"), F.lit(0.0)) + F.col("__D") / F.lit(n))).alias("rank"))
             prev = ranks

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from ledgerlens import jobs
@@ -96,3 +97,16 @@ def test_bfs_hops_shortest_distance(spark):
     sources = spark.createDataFrame([("s",)], "id string")
     got = {r["id"]: r["hops"] for r in bfs_hops(edges, sources, 3).collect()}
     assert got == {"a": 1, "b": 1, "c": 2, "d": 3}
+
+
+def test_pagerank_with_salted_hot_sources_matches_unsalted(spark):
+    # Made-up star-heavy graph: hub h sends to 60 leaves, leaves send back to h and to each other.
+    rows = [("h", f"l{i}", 1.0 + i % 3) for i in range(60)] + [(f"l{i}", "h", 1.0) for i in range(0, 60, 2)]
+    rows += [(f"l{i}", f"l{(i + 7) % 60}", 2.0) for i in range(1, 60, 3)]
+    edges = spark.createDataFrame(rows, "src string, dst string, w double")
+    nodes = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
+    plain = {r["id"]: r["rank"] for r in pagerank(nodes, edges).collect()}
+    salted = {r["id"]: r["rank"] for r in pagerank(nodes, edges, hot_degree=10, salts=4).collect()}
+    assert plain.keys() == salted.keys()
+    for k in plain:
+        assert salted[k] == pytest.approx(plain[k], rel=1e-9)
