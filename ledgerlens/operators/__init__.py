@@ -6,6 +6,7 @@ from ledgerlens.operators.joins import (
     bounded_broadcast,
     contract_counts,
     contract_transactions,
+    has_at_most,
     mark_members,
     route_by_cohort,
     salted_join,
@@ -19,6 +20,7 @@ __all__ = [
     "contract_transactions",
     "count_by",
     "distinct_by",
+    "has_at_most",
     "labelled_total",
     "mark_members",
     "mean_by",

@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows; counts at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Marks ``df`` for broadcast only if it is proven to hold at most ``max_rows`` rows.
 
     The check counts at most ``max_rows + 1`` rows. Beyond the bound the frame
     is returned unchanged and the planner (with AQE) picks a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
 def contract_counts(contracts: DataFrame) -> DataFrame:

@@ -110,3 +110,12 @@ def test_incremental_stats_count_cross_batch_copies_once(spark, split_tables, du
                                  streams.run_incremental_monthly_stats)
     expected = duck_mid.execute(streams.INCREMENTAL_MONTHLY_STATS_SQL).fetchall()
     assert_same_rows(streams.read_incremental_monthly_stats(spark, paths).collect(), expected)
+
+
+def test_contract_gas_salted_path_equals_broadcast_path(spark, monkeypatch):
+    tx = load_table(spark, sf_dir("sf0.01"), "transactions")
+    contracts = load_table(spark, sf_dir("sf0.01"), "contracts")
+    broadcast = streams.contract_gas_totals(tx, contracts).collect()
+    monkeypatch.setattr(streams, "BROADCAST_CONTRACT_ROWS", 0)
+    salted = streams.contract_gas_totals(tx, contracts).collect()
+    assert_same_rows(salted, broadcast)
