@@ -382,3 +382,16 @@ def value_anomaly_scores(spark, base):
 
 def bytecode_near_duplicates(spark, base):
     return similarity.bytecode_near_duplicates(_t(spark, base, "contracts"))
+
+
+# Further ledger analyses
+def monthly_block_gas_used(spark, base):
+    return blocks.monthly_block_gas_used(_t(spark, base, "blocks"))
+
+
+def miner_gas_price_floor_monthly(spark, base):
+    return blocks.miner_gas_price_floor_monthly(_t(spark, base, "transactions"), _t(spark, base, "blocks"))
+
+
+def top_contracts_by_gas(spark, base):
+    return contracts.top_contracts_by_gas(_t(spark, base, "transactions"), _t(spark, base, "contracts"))

@@ -36,7 +36,7 @@ def nearest_rank_percentiles(df: DataFrame, group: list[str], value: str,
     # One row per group (bounded by the number of groups, e.g. calendar months).
     cuts = counts.groupBy(*group).agg(
         F.array_distinct(F.percentile_approx(value, fractions, 1000)).alias("__cuts"))
-    blocked = counts.join(F.broadcast(cuts), group).withColumn(
+    blocked = _join_keys(counts, F.broadcast(cuts), group).withColumn(
         "__blk", F.size(F.filter("__cuts", lambda cut: cut < F.col(value)))).drop("__cuts")
     per_block = blocked.groupBy(*group, "__blk").agg(F.sum("__c").alias("__bc"))
     before = Window.partitionBy(*group).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
@@ -44,10 +44,21 @@ def nearest_rank_percentiles(df: DataFrame, group: list[str], value: str,
         "__n", F.sum("__bc").over(Window.partitionBy(*group))).drop("__bc")
     running = Window.partitionBy(*group, "__blk").orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    cum = blocked.join(offsets, [*group, "__blk"]).withColumn(
+    cum = _join_keys(blocked, offsets, [*group, "__blk"]).withColumn(
         "__cum", F.col("__off") + F.sum("__c").over(running))
     aggs = [F.max("__n").alias(n_col)]
     for name, p in percents.items():
         target = F.expr(f"(__n * {int(p)} + 99) div 100")
         aggs.append(F.min(F.when(F.col("__cum") >= target, F.col(value))).alias(name))
     return cum.groupBy(*group).agg(*aggs)
+
+
+def _join_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` where null equals null (a null group key is a group of its own)."""
+    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, "inner").drop(*[f"__r_{k}" for k in keys])

@@ -296,3 +296,57 @@ a AS (SELECT month_start, dev AS month_mad FROM r2 WHERE rn = (n + 1) // 2)
 SELECT d.hash, d.month_start, d.size, d.month_median, a.month_mad FROM d JOIN a USING (month_start)
 WHERE a.month_mad > 0 AND d.dev > 5 * a.month_mad
 """
+
+
+def monthly_block_gas_used(blocks: DataFrame) -> DataFrame:
+    """Per UTC month over distinct blocks: gas actually used (total and per block) and claimed transactions.
+
+    The transaction gas series measure gas provided; this is the gas the
+    blocks report as consumed.
+    """
+    b = distinct_by(blocks, "hash", "timestamp", "gas_used", "transaction_count")
+    return b.groupBy(utc_month_start("timestamp").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("blocks"),
+        F.sum(F.col("gas_used").cast(WEI)).cast("bigint").alias("total_gas_used"),
+        exact_ratio(F.sum(F.col("gas_used").cast(WEI)), F.count(F.lit(1))).alias("avg_gas_used"),
+        exact_ratio(F.sum(F.col("transaction_count").cast(WEI)), F.count(F.lit(1))).alias("avg_claimed_tx"),
+    ).orderBy("month_start")
+
+
+MONTHLY_BLOCK_GAS_USED_SQL = f"""
+WITH b AS (SELECT DISTINCT hash, timestamp, gas_used, transaction_count FROM blocks)
+SELECT {duck.utc_month('timestamp')} AS month_start, count(*) AS blocks, CAST(sum(gas_used) AS BIGINT) AS total_gas_used,
+       CAST(sum(CAST(gas_used AS DECIMAL(38,0))) AS DOUBLE) / count(*) AS avg_gas_used,
+       CAST(sum(CAST(transaction_count AS DECIMAL(38,0))) AS DOUBLE) / count(*) AS avg_claimed_tx
+FROM b GROUP BY month_start ORDER BY month_start
+"""
+
+
+def miner_gas_price_floor_monthly(tx: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per miner and UTC month: the lowest and median gas price of the transactions it included.
+
+    Distinct transactions with a gas price are attributed to the miner of
+    the block whose hash they reference (repeated block rows count once); a
+    miner's floor shows the cheapest price it accepted.
+    """
+    t = distinct_by(tx.where(F.col("gas_price").isNotNull()), "hash", "block_hash", "gas_price")
+    b = distinct_by(blocks, "hash", "miner", "timestamp").select(
+        F.col("hash").alias("__bh"), "miner", utc_month_start("timestamp").alias("month_start"))
+    j = t.join(b, t["block_hash"] == F.col("__bh"), "inner").select("miner", "month_start", "gas_price")
+    # The 0th nearest-rank percentile is the smallest value.
+    pct = nearest_rank_percentiles(j, ["miner", "month_start"], "gas_price",
+                                   {"min_gas_price": 0, "median_gas_price": 50}, n_col="tx_count")
+    return pct.select(
+        "miner", "month_start", "tx_count", "min_gas_price", "median_gas_price").orderBy("month_start", "miner")
+
+
+MINER_GAS_PRICE_FLOOR_MONTHLY_SQL = f"""
+WITH t AS (SELECT DISTINCT hash, block_hash, gas_price FROM transactions WHERE gas_price IS NOT NULL),
+b AS (SELECT DISTINCT hash, miner, timestamp FROM blocks),
+j AS (SELECT b.miner, {duck.utc_month('b.timestamp')} AS month_start, t.gas_price FROM t JOIN b ON b.hash = t.block_hash),
+r AS (SELECT *, row_number() OVER (PARTITION BY miner, month_start ORDER BY gas_price) AS rn,
+             count(*) OVER (PARTITION BY miner, month_start) AS n FROM j)
+SELECT miner, month_start, max(n) AS tx_count, min(gas_price) AS min_gas_price,
+       min(CASE WHEN rn = (n + 1) // 2 THEN gas_price END) AS median_gas_price
+FROM r GROUP BY miner, month_start ORDER BY month_start, miner
+"""

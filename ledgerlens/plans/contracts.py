@@ -250,3 +250,28 @@ h AS (SELECT number, min(timestamp) AS ts FROM blocks GROUP BY number)
 SELECT {duck.utc_month('h.ts')} AS month_start, count(*) AS created, count(*) FILTER (WHERE a.ft) AS fungible
 FROM a LEFT JOIN h ON h.number = a.bn GROUP BY month_start ORDER BY month_start
 """
+
+
+def top_contracts_by_gas(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` contracts whose matched transaction rows provided the most gas.
+
+    Matches are as in the contract gas series: every transactions row with a
+    gas value, once per equal contracts row. Summed per receiver before the
+    join, so a hot receiver is combined map-side.
+    """
+    per = tx.where(F.col("gas").isNotNull() & F.col("to_address").isNotNull()).groupBy("to_address").agg(
+        F.sum(F.col("gas").cast(WEI)).alias("__g"), F.count(F.lit(1)).alias("__n"))
+    cc = contract_counts(contracts)
+    j = per.join(cc, per["to_address"] == cc["address"], "inner").select(
+        "address", (F.col("__g") * F.col("n_rows").cast(WEI)).cast("bigint").alias("total_gas"),
+        (F.col("__n") * F.col("n_rows")).alias("matches"))
+    top = top_k_ranked(j, [F.desc("total_gas"), F.asc("address")], k)
+    return top.select("rank", "address", "total_gas", "matches")
+
+
+TOP_CONTRACTS_BY_GAS_SQL = """
+WITH a AS (SELECT c.address, CAST(sum(t.gas) AS BIGINT) AS total_gas, count(*) AS matches
+           FROM transactions t JOIN contracts c ON c.address = t.to_address WHERE t.gas IS NOT NULL GROUP BY c.address)
+SELECT CAST(row_number() OVER (ORDER BY total_gas DESC, address) AS BIGINT) AS rank, address, total_gas, matches
+FROM a ORDER BY total_gas DESC, address LIMIT 10
+"""
