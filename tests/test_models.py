@@ -7,7 +7,6 @@ import math
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlens import jobs
 from ledgerlens.plans import models
