@@ -12,7 +12,9 @@ from ledgerlens.plans import blocks as block_plans
 from ledgerlens.plans import contracts as contract_plans
 from ledgerlens.plans import gas as gas_plans
 from ledgerlens.plans import value as value_plans
-from ledgerlens.sources import load_table
+from ledgerlens.sources import load_table, read_lines
+from ledgerlens.sources.csv import read_csv_export
+from ledgerlens.sources.tables import LAYOUTS
 from ledgerlens.sources.sinks import export_series_csv, run_folder, write_lines, write_single_file
 
 
@@ -64,20 +66,46 @@ def write_gas_series(export: DataFrame, folder: str) -> dict[str, str]:
     return paths
 
 
-def full_report_run(spark: SparkSession, tables: str, out_base: str,
-                    at: dt.datetime | None = None) -> DataFrame:
+REPORT_INPUTS = ("transaction_lines", "transactions", "contracts", "blocks", "watchlist")
+
+
+def load_report_inputs(spark: SparkSession, tables: str | dict[str, str], input_format: str = "parquet"
+                       ) -> dict[str, DataFrame]:
+    """The report's inputs from a folder of ``{table}.parquet`` files or from one path per table.
+
+    With ``input_format="csv"`` each path is a headered CSV export bound by
+    position (the raw transactions lines are read as plain text) and the
+    watch list is a two-column CSV.
+    """
+    out = {}
+    for name in REPORT_INPUTS:
+        if isinstance(tables, str):
+            out[name] = load_table(spark, tables, name)
+        elif input_format == "parquet":
+            out[name] = spark.read.parquet(tables[name]).select(*LAYOUTS[name])
+        elif name == "transaction_lines":
+            out[name] = read_lines(spark, tables[name])
+        elif name == "watchlist":
+            out[name] = spark.read.option("header", True).csv(tables[name]).toDF(*LAYOUTS[name])
+        else:
+            out[name] = read_csv_export(spark, tables[name], name)
+    return out
+
+
+def full_report_run(spark: SparkSession, tables: str | dict[str, str], out_base: str,
+                    at: dt.datetime | None = None, input_format: str = "parquet") -> DataFrame:
     """Runs the eight core ledger analyses and writes each to its own run-stamped folder.
 
-    Results are small (months, top-k lists, class counts), so each is written
-    as one sorted text part. Returns one row per analysis: its name, folder
-    and row count.
+    ``tables`` is a folder of Parquet exports or a mapping from table name to
+    path (Parquet, or CSV/text with ``input_format="csv"``). Results are
+    small (months, top-k lists, class counts), so each is written as one
+    sorted text part. Returns one row per analysis: its name, folder and row
+    count.
     """
     at = at or dt.datetime.now(dt.timezone.utc)
-    lines = load_table(spark, tables, "transaction_lines")
-    tx = load_table(spark, tables, "transactions")
-    contracts = load_table(spark, tables, "contracts")
-    blocks = load_table(spark, tables, "blocks")
-    cohort = gas_plans.watched_cohort(load_table(spark, tables, "watchlist"))
+    inputs = load_report_inputs(spark, tables, input_format)
+    lines, tx, contracts, blocks = (inputs[n] for n in ("transaction_lines", "transactions", "contracts", "blocks"))
+    cohort = gas_plans.watched_cohort(inputs["watchlist"])
     analyses = [
         ("monthly_value_stats", value_plans.monthly_value_stats(lines), [F.desc("avg_value"), "month"]),
         ("top_contracts_by_value", ranked_contract_report(lines, contracts), ["rank"]),

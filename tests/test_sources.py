@@ -72,3 +72,19 @@ def test_object_store_settings():
     assert s["spark.hadoop.fs.s3a.path.style.access"] == "true"
     assert s["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "true"
     assert bucket_path("in-bucket", "/transactions/") == "s3a://in-bucket/transactions"
+
+
+def test_full_report_run_from_csv_exports(spark):
+    from ledgerlens.plans.reports import full_report_run
+    lines_path = tempfile.mkdtemp(prefix="lines-") + "/out"
+    load_table(spark, sf_dir("sf0.01"), "transaction_lines").write.text(lines_path)
+    watch_path = tempfile.mkdtemp(prefix="watch-") + "/out"
+    load_table(spark, sf_dir("sf0.01"), "watchlist").write.option("header", True).csv(watch_path)
+    paths = {"transaction_lines": lines_path, "watchlist": watch_path,
+             "transactions": _to_csv(spark, "transactions"), "contracts": _to_csv(spark, "contracts"),
+             "blocks": _to_csv(spark, "blocks")}
+    out_base = tempfile.mkdtemp(prefix="report-")
+    from_csv = {r["analysis"]: r["rows"] for r in full_report_run(spark, paths, out_base, input_format="csv").collect()}
+    from_parquet = {r["analysis"]: r["rows"]
+                    for r in full_report_run(spark, sf_dir("sf0.01"), tempfile.mkdtemp(prefix="report-")).collect()}
+    assert from_csv == from_parquet and len(from_csv) == 8
