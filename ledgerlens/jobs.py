@@ -153,7 +153,7 @@ def approx_gas_price_quantiles(spark, base):
 
 
 def approx_active_senders_monthly(spark, base):
-    return gas.approx_active_senders_monthly(_t(spark, base, "transactions"))
+    return addresses.approx_active_senders_monthly(_t(spark, base, "transactions"))
 
 
 # Blocks and miners

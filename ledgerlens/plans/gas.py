@@ -251,15 +251,3 @@ def approx_gas_price_quantiles(tx: DataFrame, accuracy: int = 10_000) -> DataFra
         "month_start", "n",
         *[F.get(F.col("__q"), i).alias(name) for i, name in enumerate(("p50", "p90", "p99"))],
     ).orderBy("month_start")
-
-
-def approx_active_senders_monthly(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct senders per UTC month (HyperLogLog++, relative std. error ``rsd``).
-
-    The sketch is order- and duplicate-insensitive; a 5% bound is five
-    standard errors at the default precision.
-    """
-    t = tx.where(F.col("block_timestamp").isNotNull())
-    return t.groupBy(utc_month_start("block_timestamp").alias("month_start")).agg(
-        F.approx_count_distinct("from_address", rsd).cast("double").alias("senders_estimate")
-    ).orderBy("month_start")
