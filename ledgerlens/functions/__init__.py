@@ -11,6 +11,8 @@ from ledgerlens.functions.numbers import (
     halves_mean,
     halves_to_double,
     halves_total,
+    checked_total,
+    wei_sum,
 )
 from ledgerlens.functions.time import (
     chart_label,
@@ -58,5 +60,7 @@ __all__ = [
     "halves_mean",
     "halves_to_double",
     "halves_total",
+    "checked_total",
+    "wei_sum",
     "wide_sum",
 ]

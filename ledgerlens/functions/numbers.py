@@ -110,3 +110,26 @@ def halves_to_double(high_sum: Column | str, low_sum: Column | str) -> Column:
 def halves_mean(high_sum: Column | str, low_sum: Column | str, n: Column | str) -> Column:
     """Total of summed halves, rounded once to a double, divided once by ``n``."""
     return halves_to_double(high_sum, low_sum) / _col(n).cast("double")
+
+
+def wei_sum(amount: Column | str, name: str) -> list[Column]:
+    """Aggregates that sum a wei amount (valid text or ``decimal(38,0)``) as two halves.
+
+    Produces ``{name}_hi`` and ``{name}_lo``; neither can overflow, whatever
+    the order of partial sums. :func:`checked_total` turns them into the total.
+    """
+    high, low = wei_halves(_col(amount).cast("string"))
+    return [F.sum(high).alias(f"{name}_hi"), F.sum(low).alias(f"{name}_lo")]
+
+
+def checked_total(high_sum: Column | str, low_sum: Column | str) -> Column:
+    """The exact ``decimal(38,0)`` total of summed halves; null without rows.
+
+    A total that does not fit in 38 digits cannot be represented in the
+    result type and fails the job with a clear message instead of a wrong
+    number.
+    """
+    total = halves_total(high_sum, low_sum)
+    overflow = F.raise_error(F.lit("wei total exceeds 38 digits")).cast(WEI)
+    return F.when(_col(high_sum).isNull() & _col(low_sum).isNull(), F.lit(None).cast(WEI)).otherwise(
+        F.coalesce(total, overflow))

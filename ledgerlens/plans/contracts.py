@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import contract_type, exact_ratio, parse_wei, utc_month_start
+from ledgerlens.functions import checked_total, contract_type, exact_ratio, parse_wei, utc_month_start, wei_sum
 from ledgerlens.operators import contract_counts, contract_transactions, distinct_by, top_k_ranked
 from ledgerlens.plans import duck
 from ledgerlens.sources.lines import transactions_from_lines
@@ -20,10 +20,11 @@ WEI = "decimal(38,0)"
 
 def _top_contracts(valued: DataFrame, contracts: DataFrame, k: int) -> DataFrame:
     """Top ``k`` contract addresses by wei received; ``valued`` has to_address, v."""
-    per = valued.groupBy("to_address").agg(F.sum("v").alias("__s"))
+    per = valued.groupBy("to_address").agg(*wei_sum("v", "__s"))
     cc = contract_counts(contracts)
+    n = F.col("n_rows").cast(WEI)
     joined = per.join(cc, per["to_address"] == cc["address"], "inner").select(
-        "address", (F.col("__s") * F.col("n_rows").cast(WEI)).cast(WEI).alias("total_value")
+        "address", checked_total((F.col("__s_hi") * n).cast(WEI), (F.col("__s_lo") * n).cast(WEI)).alias("total_value")
     )
     top = top_k_ranked(joined, [F.desc("total_value"), F.asc("address")], k)
     return top.select("rank", "address", "total_value")
@@ -122,16 +123,21 @@ def monthly_contract_value(tx: DataFrame, contracts: DataFrame) -> DataFrame:
     v = d.select(utc_month_start("block_timestamp").alias("month_start"), "to_address",
                  parse_wei("value").alias("v")).where(
         F.col("month_start").isNotNull() & F.col("to_address").isNotNull() & F.col("v").isNotNull())
-    per = v.groupBy("month_start", "to_address").agg(
-        F.count(F.lit(1)).alias("__n"), F.sum("v").alias("__s"))
+    per = v.groupBy("month_start", "to_address").agg(F.count(F.lit(1)).alias("__n"), *wei_sum("v", "__s"))
     j = per.join(_contract_addresses(contracts), per["to_address"] == F.col("__address"), "left")
     c = F.col("__is_contract").isNotNull()
     zero = F.lit(0).cast(WEI)
-    return j.groupBy("month_start").agg(
+    agg = j.groupBy("month_start").agg(
         F.sum(F.when(c, F.col("__n")).otherwise(0)).cast("bigint").alias("contract_tx"),
-        F.coalesce(F.sum(F.when(c, F.col("__s"))), zero).alias("contract_value"),
+        F.sum(F.when(c, F.col("__s_hi"))).alias("__c_hi"), F.sum(F.when(c, F.col("__s_lo"))).alias("__c_lo"),
         F.sum(F.when(~c, F.col("__n")).otherwise(0)).cast("bigint").alias("other_tx"),
-        F.coalesce(F.sum(F.when(~c, F.col("__s"))), zero).alias("other_value"),
+        F.sum(F.when(~c, F.col("__s_hi"))).alias("__o_hi"), F.sum(F.when(~c, F.col("__s_lo"))).alias("__o_lo"),
+    )
+    return agg.select(
+        "month_start", "contract_tx",
+        F.coalesce(checked_total("__c_hi", "__c_lo"), zero).alias("contract_value"),
+        "other_tx",
+        F.coalesce(checked_total("__o_hi", "__o_lo"), zero).alias("other_value"),
     ).orderBy("month_start")
 
 

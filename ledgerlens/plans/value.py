@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import (
+    checked_total,
     exact_ratio,
+    wei_sum,
     halves_mean,
     wei_halves,
     month_label,
@@ -76,9 +78,8 @@ def top_senders_by_value(tx: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` senders with the largest exact wei sent over distinct transactions."""
     d = distinct_by(tx, "hash", "from_address", "value")
     v = d.select("from_address", parse_wei("value").alias("v")).where(F.col("v").isNotNull())
-    totals = v.groupBy("from_address").agg(
-        F.sum("v").alias("total_value"), F.count(F.lit(1)).alias("tx_count")
-    )
+    totals = v.groupBy("from_address").agg(*wei_sum("v", "__s"), F.count(F.lit(1)).alias("tx_count")).select(
+        "from_address", checked_total("__s_hi", "__s_lo").alias("total_value"), "tx_count")
     top = top_k_ranked(totals, [F.desc("total_value"), F.asc("from_address")], k)
     return top.select("rank", "from_address", "total_value", "tx_count")
 
@@ -153,8 +154,9 @@ def value_magnitude_histogram(tx: DataFrame) -> DataFrame:
         parse_wei("value").alias("v"),
     ).where(F.col("magnitude").isNotNull())
     return v.groupBy("month_start", "magnitude").agg(
-        F.count(F.lit(1)).alias("tx_count"), F.sum("v").alias("total_value")
-    ).orderBy("month_start", "magnitude")
+        F.count(F.lit(1)).alias("tx_count"), *wei_sum("v", "__s")
+    ).select("month_start", "magnitude", "tx_count", checked_total("__s_hi", "__s_lo").alias("total_value")).orderBy(
+        "month_start", "magnitude")
 
 
 VALUE_MAGNITUDE_HISTOGRAM_SQL = f"""
@@ -176,13 +178,14 @@ def daily_tx_stats(tx: DataFrame) -> DataFrame:
     v = d.select(utc_date("block_timestamp").alias("day"), parse_wei("value").alias("v"), "gas_price")
     agg = v.groupBy("day").agg(
         F.count(F.lit(1)).alias("tx_count"),
-        F.coalesce(F.sum("v"), F.lit(0).cast("decimal(38,0)")).alias("total_value"),
+        *wei_sum("v", "__s"),
         F.sum(F.col("gas_price").cast("decimal(38,0)")).alias("__gp"),
         F.count("gas_price").alias("__n"),
         F.max("gas_price").alias("max_gas_price"),
     )
     return agg.select(
-        "day", "tx_count", "total_value",
+        "day", "tx_count",
+        F.coalesce(checked_total("__s_hi", "__s_lo"), F.lit(0).cast("decimal(38,0)")).alias("total_value"),
         F.when(F.col("__n") > 0, exact_ratio("__gp", "__n")).alias("avg_gas_price"),
         "max_gas_price",
     ).orderBy("day")

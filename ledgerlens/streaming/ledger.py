@@ -12,7 +12,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import exact_ratio, halves_mean, month_label, parse_wei, utc_month_start, wei_halves
+from ledgerlens.functions import (
+    checked_total,
+    exact_ratio,
+    halves_mean,
+    month_label,
+    parse_wei,
+    utc_month_start,
+    wei_halves,
+    wei_sum,
+)
 from ledgerlens.operators import contract_counts, has_at_most, salted_join
 from ledgerlens.plans.loads import BLOCK_COLUMNS
 from ledgerlens.sources.tables import LAYOUTS
@@ -235,7 +244,7 @@ def incremental_totals(stream: DataFrame) -> DataFrame:
         utc_month_start("block_timestamp").alias("month_start"), parse_wei("value").alias("v"), "gas_price")
     return t.groupBy("month_start").agg(
         F.count(F.lit(1)).alias("tx_count"),
-        F.sum("v").alias("total_value"),
+        *wei_sum("v", "value"),
         F.sum(F.col("gas_price").cast(WEI)).alias("gas_price_total"),
         F.count("gas_price").alias("gas_price_rows"),
     )
@@ -252,7 +261,7 @@ def read_incremental_monthly_stats(spark: SparkSession, paths: StreamPaths) -> D
     t = spark.read.parquet(paths.output)
     return t.select(
         "month_start", "tx_count",
-        F.coalesce(F.col("total_value"), F.lit(0).cast(WEI)).alias("total_value"),
+        F.coalesce(checked_total("value_hi", "value_lo"), F.lit(0).cast(WEI)).alias("total_value"),
         F.when(F.col("gas_price_rows") > 0, exact_ratio("gas_price_total", "gas_price_rows")).alias("avg_gas_price"),
     ).orderBy("month_start")
 

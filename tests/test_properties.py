@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -86,10 +87,14 @@ def test_contract_gas_and_top_contracts(spark, rows, listed, parts):
             totals[to] = totals.get(to, 0) + w * k
     got = {r["month"]: r["avg_gas"] for r in gas_plans.monthly_avg_contract_gas(tx, contracts).collect()}
     assert got == {m: gas_sum[m] / n[m] for m in gas_sum}
+    ranked = contract_plans.top_contracts_by_value_typed(tx, contracts).orderBy("rank")
+    if any(abs(t) >= 10**38 for t in totals.values()):
+        # A total beyond decimal(38,0) has no value in the result type: the job must fail, not round.
+        with pytest.raises(Exception, match="exceeds 38 digits"):
+            ranked.collect()
+        return
     top = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
-    got_top = [(r["address"], int(r["total_value"]))
-               for r in contract_plans.top_contracts_by_value_typed(tx, contracts).orderBy("rank").collect()]
-    assert got_top == top
+    assert [(r["address"], int(r["total_value"])) for r in ranked.collect()] == top
 
 
 SCHEMAS_CONTRACTS = ("address string, bytecode string, function_sighashes array<string>, is_erc20 string, "
