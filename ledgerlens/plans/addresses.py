@@ -59,8 +59,7 @@ FROM transactions GROUP BY from_address, nonce HAVING count(DISTINCT hash) >= 2
 def case_variant_addresses(tx: DataFrame, contracts: DataFrame, blocks: DataFrame) -> DataFrame:
     """Addresses written in more than one form (ASCII case, surrounding spaces) across exports."""
     occ = (
-        tx.select(F.col("from_address").alias("form"))
-        .unionAll(tx.select(F.col("to_address").alias("form")))
+        tx.select(F.explode(F.array("from_address", "to_address")).alias("form"))
         .unionAll(contracts.select(F.col("address").alias("form")))
         .unionAll(blocks.select(F.col("miner").alias("form")))
         .where(F.col("form").isNotNull())

@@ -21,10 +21,9 @@ def address_pagerank(tx: DataFrame, damping: float = 0.85, tol: float = 1e-10) -
 
 def address_components(tx: DataFrame) -> DataFrame:
     """Connected address groups: each address's smallest connected address and the group size."""
-    t = tx.select(F.col("from_address").alias("src"), F.col("to_address").alias("dst"))
-    linked = t.where(F.col("dst").isNotNull()).distinct()
-    nodes = t.select(F.col("src").alias("id")).unionByName(
-        t.where(F.col("dst").isNotNull()).select(F.col("dst").alias("id")))
+    pairs = tx.select(F.col("from_address").alias("src"), F.col("to_address").alias("dst")).distinct()
+    linked = pairs.where(F.col("dst").isNotNull())
+    nodes = pairs.select(F.explode(F.array("src", "dst")).alias("id")).where(F.col("id").isNotNull())
     comp = connected_components(linked, nodes)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select(F.col("id").alias("address"), "component", "size")
