@@ -62,22 +62,29 @@ def wei_magnitude(c: Column | str) -> Column:
 SPLIT_DIGITS = 18
 
 
-def wei_halves(c: Column | str) -> tuple[Column, Column]:
-    """A valid wei text split as ``high * 10^18 + low`` (both with the amount's sign).
+def wei_halves(c: Column | str, validated: bool = False) -> tuple[Column, Column]:
+    """A wei text split as ``high * 10^18 + low`` (both with the amount's sign).
 
     Each half is at most 20 digits, so sums of halves over any realistic
     number of rows stay within ``decimal(38,0)`` even when the full total
-    would not. Invalid text gives nulls.
+    would not. The split uses plain substrings: the low 18 digits fit a
+    64-bit integer, and the high part exists only for amounts of 19 digits
+    or more. Invalid text gives nulls unless ``validated`` says the caller
+    has already kept only valid text.
     """
     t = F.trim(_col(c))
-    valid = t.rlike(WEI_PATTERN)
-    digits = F.regexp_replace(t, r"^[+-]", "")
+    first = F.substring(t, 1, 1)
+    negative = first == "-"
+    digits = F.when((first == "-") | (first == "+"), t.substr(F.lit(2), F.length(t))).otherwise(t)
     n = F.length(digits)
-    sign = F.when(t.startswith("-"), F.lit(-1)).otherwise(F.lit(1)).cast(WEI)
-    low = F.when(n > SPLIT_DIGITS, digits.substr(n - (SPLIT_DIGITS - 1), F.lit(SPLIT_DIGITS))).otherwise(digits)
-    high = F.when(n > SPLIT_DIGITS, digits.substr(F.lit(1), n - SPLIT_DIGITS)).otherwise(F.lit("0"))
-    return (F.when(valid, (high.cast(WEI) * sign).cast(WEI)),
-            F.when(valid, (low.cast(WEI) * sign).cast(WEI)))
+    low = digits.substr(F.greatest(n - (SPLIT_DIGITS - 1), F.lit(1)), F.lit(SPLIT_DIGITS)).cast("bigint")
+    high = F.when(n > SPLIT_DIGITS, digits.substr(F.lit(1), n - SPLIT_DIGITS).cast(WEI)).otherwise(F.lit(0).cast(WEI))
+    low = F.when(negative, -low).otherwise(low).cast(WEI)
+    high = F.when(negative, -high).otherwise(high).cast(WEI)
+    if validated:
+        return high, low
+    valid = t.rlike(WEI_PATTERN)
+    return F.when(valid, high), F.when(valid, low)
 
 
 def halves_total(high_sum: Column | str, low_sum: Column | str) -> Column:
@@ -112,13 +119,14 @@ def halves_mean(high_sum: Column | str, low_sum: Column | str, n: Column | str)
     return halves_to_double(high_sum, low_sum) / _col(n).cast("double")
 
 
-def wei_sum(amount: Column | str, name: str) -> list[Column]:
-    """Aggregates that sum a wei amount (valid text or ``decimal(38,0)``) as two halves.
+def wei_sum(text: Column | str, name: str, validated: bool = False) -> list[Column]:
+    """Aggregates that sum a wei text as two halves, ``{name}_hi`` and ``{name}_lo``.
 
-    Produces ``{name}_hi`` and ``{name}_lo``; neither can overflow, whatever
-    the order of partial sums. :func:`checked_total` turns them into the total.
+    Neither half sum can overflow, whatever the order of partial sums;
+    :func:`checked_total` turns them into the total. Invalid text adds
+    nothing.
     """
-    high, low = wei_halves(_col(amount).cast("string"))
+    high, low = wei_halves(text, validated)
     return [F.sum(high).alias(f"{name}_hi"), F.sum(low).alias(f"{name}_lo")]
 
 

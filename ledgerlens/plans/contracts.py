@@ -19,8 +19,8 @@ WEI = "decimal(38,0)"
 
 
 def _top_contracts(valued: DataFrame, contracts: DataFrame, k: int) -> DataFrame:
-    """Top ``k`` contract addresses by wei received; ``valued`` has to_address, v."""
-    per = valued.groupBy("to_address").agg(*wei_sum("v", "__s"))
+    """Top ``k`` contract addresses by wei received; ``valued`` has to_address and valid value text."""
+    per = valued.groupBy("to_address").agg(*wei_sum("value", "__s", validated=True))
     cc = contract_counts(contracts)
     n = F.col("n_rows").cast(WEI)
     joined = per.join(cc, per["to_address"] == cc["address"], "inner").select(
@@ -37,9 +37,7 @@ def top_contracts_by_value(lines: DataFrame, contracts: DataFrame, k: int = 10)
     the receiver is field 6 as written and an empty receiver matches nothing.
     """
     raw = transactions_from_lines(lines, "to_address", "value")
-    v = raw.select("to_address", parse_wei("value").alias("v")).where(
-        F.col("v").isNotNull() & (F.col("to_address") != "")
-    )
+    v = raw.where(parse_wei("value").isNotNull() & (F.col("to_address") != ""))
     return _top_contracts(v, contracts, k)
 
 
@@ -55,9 +53,7 @@ FROM a ORDER BY total_value DESC, address LIMIT 10
 
 def top_contracts_by_value_typed(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
     """:func:`top_contracts_by_value` from the typed transactions table."""
-    v = tx.select("to_address", parse_wei("value").alias("v")).where(
-        F.col("v").isNotNull() & F.col("to_address").isNotNull()
-    )
+    v = tx.select("to_address", "value").where(parse_wei("value").isNotNull() & F.col("to_address").isNotNull())
     return _top_contracts(v, contracts, k)
 
 
@@ -120,10 +116,10 @@ def _contract_addresses(contracts: DataFrame) -> DataFrame:
 def monthly_contract_value(tx: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per UTC month: distinct transactions and exact wei to contracts versus other receivers."""
     d = distinct_by(tx, "hash", "block_timestamp", "to_address", "value")
-    v = d.select(utc_month_start("block_timestamp").alias("month_start"), "to_address",
-                 parse_wei("value").alias("v")).where(
-        F.col("month_start").isNotNull() & F.col("to_address").isNotNull() & F.col("v").isNotNull())
-    per = v.groupBy("month_start", "to_address").agg(F.count(F.lit(1)).alias("__n"), *wei_sum("v", "__s"))
+    v = d.select(utc_month_start("block_timestamp").alias("month_start"), "to_address", "value").where(
+        F.col("month_start").isNotNull() & F.col("to_address").isNotNull() & parse_wei("value").isNotNull())
+    per = v.groupBy("month_start", "to_address").agg(
+        F.count(F.lit(1)).alias("__n"), *wei_sum("value", "__s", validated=True))
     j = per.join(_contract_addresses(contracts), per["to_address"] == F.col("__address"), "left")
     c = F.col("__is_contract").isNotNull()
     zero = F.lit(0).cast(WEI)

@@ -67,7 +67,7 @@ GROUP BY m ORDER BY avg_value DESC, month
 
 def _monthly_means(m: DataFrame) -> DataFrame:
     """Mean of valid wei texts per month ``m``: exact total (as halves) divided once by the count."""
-    high, low = wei_halves("value")
+    high, low = wei_halves("value", validated=True)
     agg = m.groupBy("m").agg(F.sum(high).alias("__hi"), F.sum(low).alias("__lo"),
                              F.count(F.lit(1)).alias("tx_count"))
     return agg.select(month_label("m").alias("month"), halves_mean("__hi", "__lo", "tx_count").alias("avg_value"),
@@ -77,8 +77,9 @@ def _monthly_means(m: DataFrame) -> DataFrame:
 def top_senders_by_value(tx: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` senders with the largest exact wei sent over distinct transactions."""
     d = distinct_by(tx, "hash", "from_address", "value")
-    v = d.select("from_address", parse_wei("value").alias("v")).where(F.col("v").isNotNull())
-    totals = v.groupBy("from_address").agg(*wei_sum("v", "__s"), F.count(F.lit(1)).alias("tx_count")).select(
+    v = d.select("from_address", "value").where(parse_wei("value").isNotNull())
+    totals = v.groupBy("from_address").agg(
+        *wei_sum("value", "__s", validated=True), F.count(F.lit(1)).alias("tx_count")).select(
         "from_address", checked_total("__s_hi", "__s_lo").alias("total_value"), "tx_count")
     top = top_k_ranked(totals, [F.desc("total_value"), F.asc("from_address")], k)
     return top.select("rank", "from_address", "total_value", "tx_count")
@@ -151,10 +152,10 @@ def value_magnitude_histogram(tx: DataFrame) -> DataFrame:
     v = d.select(
         utc_month_start("block_timestamp").alias("month_start"),
         wei_magnitude("value").alias("magnitude"),
-        parse_wei("value").alias("v"),
+        "value",
     ).where(F.col("magnitude").isNotNull())
     return v.groupBy("month_start", "magnitude").agg(
-        F.count(F.lit(1)).alias("tx_count"), *wei_sum("v", "__s")
+        F.count(F.lit(1)).alias("tx_count"), *wei_sum("value", "__s", validated=True)
     ).select("month_start", "magnitude", "tx_count", checked_total("__s_hi", "__s_lo").alias("total_value")).orderBy(
         "month_start", "magnitude")
 
@@ -175,10 +176,10 @@ def daily_tx_stats(tx: DataFrame) -> DataFrame:
     """Per UTC day: distinct transactions, exact wei moved, mean and highest gas price."""
     d = distinct_by(tx.where(F.col("block_timestamp").isNotNull()), "hash",
                     "block_timestamp", "value", "gas_price")
-    v = d.select(utc_date("block_timestamp").alias("day"), parse_wei("value").alias("v"), "gas_price")
+    v = d.select(utc_date("block_timestamp").alias("day"), "value", "gas_price")
     agg = v.groupBy("day").agg(
         F.count(F.lit(1)).alias("tx_count"),
-        *wei_sum("v", "__s"),
+        *wei_sum("value", "__s"),
         F.sum(F.col("gas_price").cast("decimal(38,0)")).alias("__gp"),
         F.count("gas_price").alias("__n"),
         F.max("gas_price").alias("max_gas_price"),
@@ -301,7 +302,7 @@ def sampled_value_mean(tx: DataFrame, fraction: float = 0.01, seed: int = 7) ->
     s = tx.select("block_timestamp", "value").sample(withReplacement=False, fraction=fraction, seed=seed)
     v = s.select(utc_month_start("block_timestamp").alias("month_start"), "value").where(
         parse_wei("value").isNotNull() & F.col("month_start").isNotNull())
-    high, low = wei_halves("value")
+    high, low = wei_halves("value", validated=True)
     agg = v.groupBy("month_start").agg(
         F.count(F.lit(1)).alias("sample_rows"),
         F.sum(high).alias("__hi"),

@@ -44,7 +44,7 @@ def monthly_value_totals(stream: DataFrame) -> DataFrame:
     """Running exact wei total (as 18-digit halves) and row count per UTC month, repeats included."""
     v = stream.select(utc_month_start("block_timestamp").alias("month_start"), "value").where(
         F.col("month_start").isNotNull() & parse_wei("value").isNotNull())
-    high, low = wei_halves("value")
+    high, low = wei_halves("value", validated=True)
     return v.groupBy("month_start").agg(F.sum(high).alias("value_high"), F.sum(low).alias("value_low"),
                                         F.count(F.lit(1)).alias("tx_count"))
 
@@ -241,10 +241,10 @@ def incremental_totals(stream: DataFrame) -> DataFrame:
     """Per UTC month over distinct hashes: count, exact valid wei, gas price sum and count."""
     d = stream.select("hash", "block_timestamp", "value", "gas_price").dropDuplicates(["hash"])
     t = d.where(F.col("block_timestamp").isNotNull()).select(
-        utc_month_start("block_timestamp").alias("month_start"), parse_wei("value").alias("v"), "gas_price")
+        utc_month_start("block_timestamp").alias("month_start"), "value", "gas_price")
     return t.groupBy("month_start").agg(
         F.count(F.lit(1)).alias("tx_count"),
-        *wei_sum("v", "value"),
+        *wei_sum("value", "value"),
         F.sum(F.col("gas_price").cast(WEI)).alias("gas_price_total"),
         F.count("gas_price").alias("gas_price_rows"),
     )
