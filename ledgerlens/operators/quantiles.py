@@ -19,13 +19,16 @@ DEFAULT_BLOCKS = 64
 
 def nearest_rank_percentiles(df: DataFrame, group: list[str], value: str,
                              percents: dict[str, int], n_col: str = "n",
-                             blocks: int = DEFAULT_BLOCKS) -> DataFrame:
+                             blocks: int = DEFAULT_BLOCKS, few_groups: bool = True) -> DataFrame:
     """For each group: ``n`` and, per name in ``percents``, the nearest-rank percentile.
 
     The p-th percentile is the value at 1-based position ceil(p * n / 100) in
     ascending order, i.e. the smallest value whose running count reaches it.
     Null values are ignored. The result is exact whatever the block
-    boundaries are; they only balance the work.
+    boundaries are; they only balance the work. ``few_groups`` states that
+    the number of groups is bounded independently of the data volume (for
+    example calendar months), which lets the per-group boundary table be
+    broadcast; otherwise the planner chooses the join.
     """
     counts = (
         df.where(F.col(value).isNotNull())
@@ -33,10 +36,9 @@ def nearest_rank_percentiles(df: DataFrame, group: list[str], value: str,
         .agg(F.count(F.lit(1)).alias("__c"))
     )
     fractions = [i / blocks for i in range(1, blocks)]
-    # One row per group (bounded by the number of groups, e.g. calendar months).
     cuts = counts.groupBy(*group).agg(
         F.array_distinct(F.percentile_approx(value, fractions, 1000)).alias("__cuts"))
-    blocked = _join_keys(counts, F.broadcast(cuts), group).withColumn(
+    blocked = _join_keys(counts, F.broadcast(cuts) if few_groups else cuts, group).withColumn(
         "__blk", F.size(F.filter("__cuts", lambda cut: cut < F.col(value)))).drop("__cuts")
     per_block = blocked.groupBy(*group, "__blk").agg(F.sum("__c").alias("__bc"))
     before = Window.partitionBy(*group).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)

@@ -335,7 +335,8 @@ def miner_gas_price_floor_monthly(tx: DataFrame, blocks: DataFrame) -> DataFrame
     j = t.join(b, t["block_hash"] == F.col("__bh"), "inner").select("miner", "month_start", "gas_price")
     # The 0th nearest-rank percentile is the smallest value.
     pct = nearest_rank_percentiles(j, ["miner", "month_start"], "gas_price",
-                                   {"min_gas_price": 0, "median_gas_price": 50}, n_col="tx_count")
+                                   {"min_gas_price": 0, "median_gas_price": 50}, n_col="tx_count",
+                                   few_groups=False)
     return pct.select(
         "miner", "month_start", "tx_count", "min_gas_price", "median_gas_price").orderBy("month_start", "miner")
 
