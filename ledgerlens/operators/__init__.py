@@ -7,6 +7,7 @@ from ledgerlens.operators.joins import (
     contract_counts,
     contract_transactions,
     has_at_most,
+    hot_key_join,
     mark_members,
     route_by_cohort,
     salted_join,
@@ -21,6 +22,7 @@ __all__ = [
     "count_by",
     "distinct_by",
     "has_at_most",
+    "hot_key_join",
     "labelled_total",
     "mark_members",
     "mean_by",

@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.joins import hot_key_join
 from ledgerlens.session import checkpoint_root
 
 
@@ -147,19 +148,33 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
+# Nodes with more neighbours than this are split over salts in the star joins.
+HUB_DEGREE = 100_000
+
+
+def _star_minimum(e: DataFrame) -> DataFrame:
+    """Per node: the smallest of itself and its neighbours in ``e``, and its degree."""
+    return e.groupBy("src").agg(F.min("dst").alias("__m"), F.count(F.lit(1)).alias("__deg")).select(
+        "src", F.least(F.col("src"), F.col("__m")).alias("__m"), "__deg")
+
+
+def _join_minimum(e: DataFrame, m: DataFrame) -> DataFrame:
+    """Each edge with its source's minimum; hub sources are salted by neighbour."""
+    hubs = m.where(F.col("__deg") > HUB_DEGREE).select("src")
+    return hot_key_join(e, m.select("src", "__m"), "src", "dst", hubs)
+
+
 def _large_star(e: DataFrame) -> DataFrame:
-    m = e.groupBy("src").agg(F.min("dst").alias("__m")).select(
-        "src", F.least(F.col("src"), F.col("__m")).alias("__m"))
-    out = e.where(F.col("dst") > F.col("src")).join(m, "src").select(
+    m = _star_minimum(e)
+    out = _join_minimum(e.where(F.col("dst") > F.col("src")), m).select(
         F.col("dst").alias("src"), F.col("__m").alias("dst"))
     return _undirected(out)
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     le = e.where(F.col("dst") <= F.col("src"))
-    m = le.groupBy("src").agg(F.min("dst").alias("__m")).select(
-        "src", F.least(F.col("src"), F.col("__m")).alias("__m"))
-    out = le.join(m, "src").select(F.col("dst").alias("src"), F.col("__m").alias("dst"))
+    m = _star_minimum(le)
+    out = _join_minimum(le, m).select(F.col("dst").alias("src"), F.col("__m").alias("dst"))
     own = m.select("src", F.col("__m").alias("dst"))
     return _undirected(out.unionByName(own))
 

@@ -89,3 +89,23 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     s = small.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     cond = (b[big_key] == s[small_key]) & (b["__salt"] == s["__salt"])
     return b.join(s, cond, how).drop("__salt")
+
+
+def hot_key_join(big: DataFrame, small: DataFrame, key: str, salt_from: str, hot_keys: DataFrame,
+                 salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Inner equi-join on ``key`` that splits only the hot keys of ``big`` over ``salts`` tasks.
+
+    ``hot_keys`` (one ``key`` column) lists the keys to split. Keys are hot
+    when they hold more than a fixed number of rows, so there are at most
+    rows / threshold of them and the list is broadcast. Rows of hot keys get
+    a salt from a hash of ``salt_from``; the matching ``small`` rows are
+    copied once per salt. Other keys join as usual with salt 0.
+    """
+    hot = F.broadcast(hot_keys.select(F.col(key).alias("__hot_key")).distinct().withColumn("__hot", F.lit(True)))
+    b = big.join(hot, F.col(key) == F.col("__hot_key"), "left").withColumn(
+        "__salt", F.when(F.col("__hot").isNotNull(), F.pmod(F.xxhash64(F.col(salt_from)), F.lit(salts)))
+        .otherwise(F.lit(0)).cast("int")).drop("__hot_key", "__hot")
+    s = small.join(hot, F.col(key) == F.col("__hot_key"), "left").withColumn(
+        "__salt", F.explode(F.when(F.col("__hot").isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1)))
+                            .otherwise(F.array(F.lit(0))))).drop("__hot_key", "__hot")
+    return b.join(s, [key, "__salt"], "inner").drop("__salt")

@@ -110,3 +110,14 @@ def test_pagerank_with_salted_hot_sources_matches_unsalted(spark):
     assert plain.keys() == salted.keys()
     for k in plain:
         assert salted[k] == pytest.approx(plain[k], rel=1e-9)
+
+
+def test_components_with_salted_hubs(spark, monkeypatch):
+    from ledgerlens.operators import graph
+    # Made-up graph: hub "a" linked to 40 leaves, a separate chain x-y-z.
+    rows = [("a", f"l{i:02d}") for i in range(40)] + [("x", "y"), ("y", "z")]
+    edges = spark.createDataFrame(rows, "src string, dst string")
+    monkeypatch.setattr(graph, "HUB_DEGREE", 5)
+    got = {r["id"]: r["component"] for r in connected_components(edges).collect()}
+    assert all(got[f"l{i:02d}"] == "a" for i in range(40)) and got["a"] == "a"
+    assert got["y"] == "x" and got["z"] == "x"

@@ -63,3 +63,14 @@ def test_size_checks(spark):
     df = spark.range(10)
     assert has_at_most(df, 10) and not has_at_most(df, 9)
     assert bounded_broadcast(df, 9) is df
+
+
+def test_hot_key_join_equals_plain_join(spark):
+    from ledgerlens.operators import hot_key_join
+    # Made-up rows: key "hot" holds most of the big side and is listed as hot.
+    big = spark.createDataFrame([(f"h{i}", "hot" if i % 4 else f"k{i % 7}") for i in range(120)], "h string, key string")
+    small = spark.createDataFrame([("hot", 1), ("k0", 2), ("k4", 3)], "key string, x int")
+    hot = spark.createDataFrame([("hot",)], "key string")
+    plain = big.join(small, "key").collect()
+    salted = hot_key_join(big, small, "key", "h", hot, salts=6).select("key", "h", "x").collect()
+    assert_same_rows(salted, [(r["key"], r["h"], r["x"]) for r in plain])
