@@ -182,14 +182,16 @@ def _small_star(e: DataFrame) -> DataFrame:
 def bfs_hops(edges: DataFrame, sources: DataFrame, max_hops: int = 3) -> DataFrame:
     """``id, hops``: shortest directed distance (1..max_hops) from any source; sources excluded.
 
-    One join per hop between the frontier and the distinct edge table; the
-    visited set grows by an anti-join, so each node is expanded once.
+    One join per hop between the frontier and the distinct edge table (hub
+    sources, such as exchange wallets, are split over salts); the visited set
+    grows by an anti-join, so each node is expanded once.
     """
-    e = edges.select("src", "dst").distinct()
+    e = _checkpoint(edges.select("src", "dst").distinct())
+    hubs = e.groupBy("src").agg(F.count(F.lit(1)).alias("__deg")).where(F.col("__deg") > HUB_DEGREE).select("src")
     visited = sources.select("id").distinct().withColumn("hops", F.lit(0))
     frontier = visited.select("id")
     for hop in range(1, max_hops + 1):
-        reached = e.join(frontier.withColumnRenamed("id", "src"), "src").select(
+        reached = hot_key_join(e, frontier.withColumnRenamed("id", "src"), "src", "dst", hubs).select(
             F.col("dst").alias("id")).distinct()
         new = reached.join(visited.select("id"), "id", "left_anti")
         new = _checkpoint(new)

@@ -121,3 +121,14 @@ def test_components_with_salted_hubs(spark, monkeypatch):
     got = {r["id"]: r["component"] for r in connected_components(edges).collect()}
     assert all(got[f"l{i:02d}"] == "a" for i in range(40)) and got["a"] == "a"
     assert got["y"] == "x" and got["z"] == "x"
+
+
+def test_bfs_hops_with_salted_hubs(spark, monkeypatch):
+    from ledgerlens.operators import graph
+    # Made-up graph: source s is a hub with 30 direct receivers, one of which continues a chain.
+    rows = [("s", f"r{i:02d}") for i in range(30)] + [("r00", "t1"), ("t1", "t2"), ("t2", "t3")]
+    edges = spark.createDataFrame(rows, "src string, dst string")
+    sources = spark.createDataFrame([("s",)], "id string")
+    monkeypatch.setattr(graph, "HUB_DEGREE", 3)
+    got = {r["id"]: r["hops"] for r in bfs_hops(edges, sources, 3).collect()}
+    assert got == {**{f"r{i:02d}": 1 for i in range(30)}, "t1": 2, "t2": 3}

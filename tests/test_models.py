@@ -101,3 +101,12 @@ def test_anomaly_scores_match_pandas(spark):
         col = name.replace("x_", "") + "_z"
         for h, v in zip(tx["hash"], z):
             assert got.loc[h, col] == pytest.approx(v, abs=1e-9)
+
+
+def test_anomaly_scores_same_when_senders_are_salted(spark, monkeypatch):
+    base = sf_dir("sf0.001")
+    plain = {r["hash"]: r["score"] for r in jobs.value_anomaly_scores(spark, base).collect()}
+    monkeypatch.setattr(models, "HEAVY_SENDER_ROWS", 2)
+    salted = {r["hash"]: r["score"] for r in jobs.value_anomaly_scores(spark, base).collect()}
+    assert salted.keys() == plain.keys()
+    assert all(salted[h] == pytest.approx(plain[h], abs=1e-12) for h in plain)
