@@ -4,8 +4,8 @@ Each round is a join of the (pre-partitioned) edge table with per-node state
 followed by a grouped aggregate, so a high-degree node is pre-combined
 map-side and split by AQE's skew handling rather than landing in one task.
 Lineage is cut with reliable ``checkpoint()`` into the session's shared
-checkpoint folder every few rounds, so a lost executor recomputes at most a
-few rounds.
+checkpoint folder every round, so a lost executor recomputes at most one
+round.
 """
 
 from __future__ import annotations

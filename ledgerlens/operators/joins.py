@@ -4,7 +4,7 @@ Receivers are heavily skewed (one address can hold a tenth of all
 transactions), so the contract analyses aggregate transactions per receiver
 *before* joining and multiply by the number of contracts rows per address.
 That keeps the join input to one row per receiver (and month) and keeps the
-reference semantics: an address listed twice in contracts weighs twice.
+analyses' semantics: an address listed twice in contracts weighs twice.
 """
 
 from __future__ import annotations
