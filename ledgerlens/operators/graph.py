@@ -1,8 +1,9 @@
 """Iterative graph algorithms expressed as DataFrame joins and aggregations.
 
-Each round is a join of the (pre-partitioned) edge table with per-node state
-followed by a grouped aggregate, so a high-degree node is pre-combined
-map-side and split by AQE's skew handling rather than landing in one task.
+Each round is a join of the edge table with per-node state followed by a
+grouped aggregate: a high-degree node is pre-combined map-side in the
+aggregate, and in the join its edges are split over salts (hub nodes are
+found by degree), so it never lands whole in one task.
 Lineage is cut with reliable ``checkpoint()`` into the session's shared
 checkpoint folder every round, so a lost executor recomputes at most one
 round.
