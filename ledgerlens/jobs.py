@@ -342,8 +342,8 @@ def blocks_dedup_load(spark, base):
 
 
 def contracts_upsert(spark, base):
-    """Merges the contracts export into a versioned registry, one row per address, latest row winning; re-
-    runs of a batch change nothing.
+    """Merges the contracts export into a versioned registry, one row per address, latest row winning;
+    re-runs of a batch change nothing.
     """
     registry = loads.Registry(new_work_dir(spark, "contracts_upsert"))
     merged = registry.merge(spark, _t(spark, base, "contracts"), batch_id=table_path(base, "contracts"))
