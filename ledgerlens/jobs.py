@@ -8,6 +8,8 @@ write (loads, streams, reports) use folders under the session's
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import (
@@ -20,6 +22,9 @@ from ledgerlens.streaming import ledger as streams
 from ledgerlens.streaming.runs import StreamPaths, export_stream
 
 
+log = logging.getLogger(__name__)
+
+
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return load_table(spark, base, name)
 
@@ -328,7 +333,9 @@ def transactions_dedup_load(spark, base):
     dropped repeats.
     """
     out = new_work_dir(spark, "transactions_dedup_load")
-    loads.write_transactions_dedup(_t(spark, base, "transactions"), out)
+    report = loads.write_transactions_dedup(_t(spark, base, "transactions"), out)
+    log.info("transactions load at %s: %d rows in, %d written, %d repeated rows dropped",
+             out, report.rows_in, report.rows_written, report.repeats_dropped)
     return loads.read_transactions_table(spark, out)
 
 

@@ -96,3 +96,21 @@ def test_blocked_percentiles_match_sorting(spark):
         assert got[g]["n"] == n
         for name, p in (("p1", 1), ("p50", 50), ("p99", 99), ("p100", 100)):
             assert got[g][name] == vals[math.ceil(p * n / 100) - 1]
+
+
+def test_sampled_mean_sample_size_and_range(spark, duck_mid):
+    from ledgerlens import jobs as j
+    # Per month: valid rows, smallest and largest valid amount (as doubles).
+    stats = {m: (n, lo, hi) for m, n, lo, hi in duck_mid.execute(
+        "SELECT strftime(CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(block_timestamp / 86400) AS INTEGER)) AS DATE), '%m/%Y'), "
+        "count(*), min(CAST(v AS DOUBLE)), max(CAST(v AS DOUBLE)) FROM (SELECT block_timestamp, "
+        "TRY_CAST(trim(value) AS DECIMAL(38,0)) AS v FROM transactions WHERE block_timestamp IS NOT NULL "
+        "AND regexp_full_match(trim(value), '[+-]?[0-9]{1,38}')) GROUP BY 1").fetchall()}
+    rows = j.sampled_value_mean(spark, sf_dir("sf0.01")).collect()
+    total_n = sum(n for n, _, _ in stats.values())
+    total_k = sum(r["sample_rows"] for r in rows)
+    assert abs(total_k - 0.01 * total_n) <= 5 * (0.01 * 0.99 * total_n) ** 0.5 + 1
+    for r in rows:
+        n, lo, hi = stats[r["month"]]
+        assert r["sample_rows"] <= n
+        assert lo <= r["avg_value_estimate"] <= hi
