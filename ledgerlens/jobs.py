@@ -9,6 +9,7 @@ write (loads, streams, reports) use folders under the session's
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -359,7 +360,11 @@ def contracts_upsert(spark, base):
 
 # Streams over the export folder
 def _stream(spark, base, table, job):
+    """The export of ``table`` as a stream: its own folder of part files, or its file within ``base``."""
     paths = StreamPaths(new_work_dir(spark, job))
+    own_folder = table_path(base, table)
+    if os.path.isdir(own_folder):
+        return export_stream(spark, own_folder, table), paths
     return export_stream(spark, base, table, file_glob=f"{table}.parquet"), paths
 
 

@@ -119,3 +119,12 @@ def test_contract_gas_salted_path_equals_broadcast_path(spark, monkeypatch):
     monkeypatch.setattr(streams, "BROADCAST_CONTRACT_ROWS", 0)
     salted = streams.contract_gas_totals(tx, contracts).collect()
     assert_same_rows(salted, broadcast)
+
+
+def test_stream_job_reads_a_folder_export(spark):
+    # The same tables laid out as folders of part files instead of single files.
+    base = tempfile.mkdtemp(prefix="ledgerlens-folders-")
+    for t in ("transactions", "contracts"):
+        load_table(spark, sf_dir("sf0.001"), t).repartition(3).write.parquet(f"{base}/{t}.parquet")
+    got = jobs.stream_contract_gas_monthly(spark, base).collect()
+    assert_same_rows(got, jobs.monthly_avg_contract_gas(spark, sf_dir("sf0.001")).collect())
