@@ -25,7 +25,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--tables", help="folder holding {table}.parquet exports")
     parser.add_argument("--out", help="folder to write the result to (Parquet)")
     parser.add_argument("--list", action="store_true", help="list the analyses and exit")
+    parser.add_argument("--describe", action="store_true", help="list the analyses with what they compute")
     args = parser.parse_args(argv)
+    if args.describe:
+        for name in available():
+            doc = (getattr(jobs, name).__doc__ or "").strip().split("\n")[0]
+            print(f"{name}: {doc}")
+        return 0
     if args.list or not args.analysis:
         print("\n".join(available()))
         return 0
