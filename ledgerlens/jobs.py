@@ -502,3 +502,9 @@ def miner_gas_price_floor_monthly(spark, base):
 def top_contracts_by_gas(spark, base):
     """The k contracts whose matched transaction rows provided the most gas."""
     return contracts.top_contracts_by_gas(_t(spark, base, "transactions"), _t(spark, base, "contracts"))
+
+
+
+def monthly_fee_offer_by_contract_class(spark, base):
+    """Per UTC month and receiver class: distinct transactions and exact gas * gas price offered."""
+    return contracts.monthly_fee_offer_by_contract_class(_t(spark, base, "transactions"), _t(spark, base, "contracts"))

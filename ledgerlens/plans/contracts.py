@@ -277,3 +277,56 @@ WITH a AS (SELECT c.address, CAST(sum(t.gas) AS BIGINT) AS total_gas, count(*) A
 SELECT CAST(row_number() OVER (ORDER BY total_gas DESC, address) AS BIGINT) AS rank, address, total_gas, matches
 FROM a ORDER BY total_gas DESC, address LIMIT 10
 """
+
+
+def receiver_classes(contracts: DataFrame) -> DataFrame:
+    """``address, receiver_class``: the token class of each address's latest contracts row.
+
+    The latest row has the largest block_number; ties take the smallest class name.
+    """
+    c = contracts.select("address", "block_number", contract_type("is_erc20", "is_erc721").alias("__cls"))
+    best = c.groupBy("address").agg(F.min(F.struct((-F.col("block_number")).alias("k"), F.col("__cls"))).alias("__b"))
+    return best.select("address", F.col("__b.__cls").alias("receiver_class"))
+
+
+def monthly_fee_offer_by_contract_class(tx: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per UTC month and receiver class: distinct transactions and exact gas * gas price offered.
+
+    The class is the token class of the receiver's latest contracts row,
+    'NOT_CONTRACT' for receivers absent from contracts and 'CREATION' for
+    contract creations. Transactions need gas, gas price and a timestamp.
+    Offers are summed per (month, receiver) before the class lookup, so a hot
+    receiver is combined map-side and the join carries one row per receiver.
+    """
+    d = distinct_by(tx.where(F.col("gas").isNotNull() & F.col("gas_price").isNotNull()
+                             & F.col("block_timestamp").isNotNull()),
+                    "hash", "to_address", "gas", "gas_price", "block_timestamp")
+    per = d.groupBy(utc_month_start("block_timestamp").alias("month_start"), "to_address").agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.sum((F.col("gas").cast(WEI) * F.col("gas_price").cast(WEI)).cast(WEI)).alias("__fee"))
+    classes = receiver_classes(contracts).withColumnRenamed("address", "__address")
+    j = per.join(classes, per["to_address"] == F.col("__address"), "left")
+    cls = (F.when(F.col("to_address").isNull(), F.lit("CREATION"))
+           .when(F.col("receiver_class").isNull(), F.lit("NOT_CONTRACT"))
+           .otherwise(F.col("receiver_class")))
+    return j.groupBy("month_start", cls.alias("receiver_class")).agg(
+        F.sum("__n").cast("bigint").alias("tx_count"), F.sum("__fee").alias("fee_offer")
+    ).orderBy("month_start", "receiver_class")
+
+
+MONTHLY_FEE_OFFER_BY_CONTRACT_CLASS_SQL = f"""
+WITH d AS (SELECT DISTINCT hash, to_address, gas, gas_price, block_timestamp FROM transactions
+           WHERE gas IS NOT NULL AND gas_price IS NOT NULL AND block_timestamp IS NOT NULL),
+c AS (SELECT address, CASE WHEN is_erc20 = 'False' AND is_erc721 = 'False' THEN 'NONE'
+                           WHEN is_erc20 = 'True' AND is_erc721 = 'False' THEN 'ERC20'
+                           WHEN is_erc20 = 'False' AND is_erc721 = 'True' THEN 'ERC721'
+                           ELSE 'BOTH' END AS cls, block_number FROM contracts),
+k AS (SELECT address, min(cls) AS receiver_class FROM
+        (SELECT c.* FROM c JOIN (SELECT address, max(block_number) AS mb FROM c GROUP BY address) m
+           ON m.address = c.address AND m.mb = c.block_number) x GROUP BY address)
+SELECT {duck.utc_month('d.block_timestamp')} AS month_start,
+       CASE WHEN d.to_address IS NULL THEN 'CREATION' WHEN k.receiver_class IS NULL THEN 'NOT_CONTRACT'
+            ELSE k.receiver_class END AS receiver_class,
+       count(*) AS tx_count, sum(CAST(d.gas AS DECIMAL(38,0)) * CAST(d.gas_price AS DECIMAL(38,0))) AS fee_offer
+FROM d LEFT JOIN k ON k.address = d.to_address GROUP BY 1, 2 ORDER BY 1, 2
+"""
