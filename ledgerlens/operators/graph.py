@@ -125,12 +125,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     while True:
         large = _large_star(e)
         small = _checkpoint(_small_star(large))
-        changed = (
-            e.withColumn("__l", F.lit(True)).join(small.withColumn("__r", F.lit(True)), ["src", "dst"], "full")
-            .where(F.col("__l").isNull() | F.col("__r").isNull()).limit(1).count()
-        )
+        same = _same_edges(e, small)
         e = small
-        if changed == 0:
+        if same:
             break
     labels = e.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("__m")).select(
         "id", F.least(F.col("id"), F.col("__m")).alias("component"))
@@ -143,6 +140,22 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     return labelled
 
 
+def _fingerprint(e: DataFrame):
+    """Edge count and the sum of 64-bit edge hashes: equal sets always agree."""
+    return e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+
+
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    """Exact set equality of two edge sets; cheap fingerprints rule out most differences first."""
+    if tuple(_fingerprint(a)) != tuple(_fingerprint(b)):
+        return False
+    differing = (
+        a.withColumn("__l", F.lit(True)).join(b.withColumn("__r", F.lit(True)), ["src", "dst"], "full")
+        .where(F.col("__l").isNull() | F.col("__r").isNull()).limit(1).count()
+    )
+    return differing == 0
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     """Both directions of every non-loop edge, once."""
     e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
