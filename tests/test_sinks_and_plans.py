@@ -79,3 +79,28 @@ def test_scan_reads_only_needed_columns(spark):
 
 def test_checkpoint_folder_comes_from_the_session(spark):
     assert new_work_dir(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir").rstrip("/"))
+
+
+WIDE_COLUMNS = ("input", "logs_bloom", "bytecode")
+NEEDS_WIDE = {"block_overhead_bits", "block_overhead_per_block", "bytecode_near_duplicates", "erc20_classifier",
+              "transactions_dedup_load", "contracts_upsert", "contract_transaction_rows", "transaction_lines_ingest",
+              "contracts_validation", "full_report_run", "stream_transactions_dedup", "stream_block_ingest_restart"}
+
+
+@pytest.mark.parametrize("name", ["monthly_avg_gas_price", "monthly_avg_contract_gas", "top_contracts_by_value_typed",
+                                  "daily_tx_stats", "top_miners_by_size", "contract_type_counts", "fee_offer_by_miner",
+                                  "miner_monthly_share", "sighash_frequency", "tx_block_consistency",
+                                  "monthly_active_addresses", "gas_price_percentiles_monthly"])
+def test_scans_skip_wide_columns(spark, name):
+    assert name not in NEEDS_WIDE
+    plan = _plan(getattr(jobs, name)(spark, sf_dir("sf0.001")))
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line]
+    for col in WIDE_COLUMNS:
+        assert all(f"{col}:" not in s and f"{col}#" not in s for s in schemas), (name, col)
+
+
+@pytest.mark.parametrize("name", ["monthly_avg_contract_gas", "top_receivers_by_count", "monthly_active_addresses",
+                                  "case_variant_addresses"])
+def test_skewed_keys_are_combined_before_the_shuffle(spark, name):
+    plan = getattr(jobs, name)(spark, sf_dir("sf0.001"))._jdf.queryExecution().sparkPlan().toString()
+    assert "partial_" in plan
