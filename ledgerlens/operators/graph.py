@@ -123,8 +123,11 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     """
     e = _checkpoint(_undirected(edges))
     while True:
-        large = _large_star(e)
-        small = _checkpoint(_small_star(large))
+        # No degree exceeds the edge count, and large-star at most doubles the
+        # edges, so below the hub threshold no join needs salting.
+        salt_hubs = 2 * e.count() > HUB_DEGREE
+        large = _large_star(e, salt_hubs)
+        small = _checkpoint(_small_star(large, salt_hubs))
         same = _same_edges(e, small)
         e = small
         if same:
@@ -172,23 +175,25 @@ def _star_minimum(e: DataFrame) -> DataFrame:
         "src", F.least(F.col("src"), F.col("__m")).alias("__m"), "__deg")
 
 
-def _join_minimum(e: DataFrame, m: DataFrame) -> DataFrame:
-    """Each edge with its source's minimum; hub sources are salted by neighbour."""
+def _join_minimum(e: DataFrame, m: DataFrame, salt_hubs: bool) -> DataFrame:
+    """Each edge with its source's minimum; hub sources are salted by neighbour when hubs can exist."""
+    if not salt_hubs:
+        return e.join(m.select("src", "__m"), "src")
     hubs = m.where(F.col("__deg") > HUB_DEGREE).select("src")
     return hot_key_join(e, m.select("src", "__m"), "src", "dst", hubs)
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _large_star(e: DataFrame, salt_hubs: bool = True) -> DataFrame:
     m = _star_minimum(e)
-    out = _join_minimum(e.where(F.col("dst") > F.col("src")), m).select(
+    out = _join_minimum(e.where(F.col("dst") > F.col("src")), m, salt_hubs).select(
         F.col("dst").alias("src"), F.col("__m").alias("dst"))
     return _undirected(out)
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, salt_hubs: bool = True) -> DataFrame:
     le = e.where(F.col("dst") <= F.col("src"))
     m = _star_minimum(le)
-    out = _join_minimum(le, m).select(F.col("dst").alias("src"), F.col("__m").alias("dst"))
+    out = _join_minimum(le, m, salt_hubs).select(F.col("dst").alias("src"), F.col("__m").alias("dst"))
     own = m.select("src", F.col("__m").alias("dst"))
     return _undirected(out.unionByName(own))
 
@@ -201,12 +206,14 @@ def bfs_hops(edges: DataFrame, sources: DataFrame, max_hops: int = 3) -> DataFra
     grows by an anti-join, so each node is expanded once.
     """
     e = _checkpoint(edges.select("src", "dst").distinct())
+    salt_hubs = e.count() > HUB_DEGREE
     hubs = e.groupBy("src").agg(F.count(F.lit(1)).alias("__deg")).where(F.col("__deg") > HUB_DEGREE).select("src")
     visited = sources.select("id").distinct().withColumn("hops", F.lit(0))
     frontier = visited.select("id")
     for hop in range(1, max_hops + 1):
-        reached = hot_key_join(e, frontier.withColumnRenamed("id", "src"), "src", "dst", hubs).select(
-            F.col("dst").alias("id")).distinct()
+        step = frontier.withColumnRenamed("id", "src")
+        joined = hot_key_join(e, step, "src", "dst", hubs) if salt_hubs else e.join(step, "src")
+        reached = joined.select(F.col("dst").alias("id")).distinct()
         new = reached.join(visited.select("id"), "id", "left_anti")
         new = _checkpoint(new)
         visited = visited.unionByName(new.withColumn("hops", F.lit(hop)))
