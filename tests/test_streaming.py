@@ -128,3 +128,15 @@ def test_stream_job_reads_a_folder_export(spark):
         load_table(spark, sf_dir("sf0.001"), t).repartition(3).write.parquet(f"{base}/{t}.parquet")
     got = jobs.stream_contract_gas_monthly(spark, base).collect()
     assert_same_rows(got, jobs.monthly_avg_contract_gas(spark, sf_dir("sf0.001")).collect())
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_late_rows_job_follows_file_order(spark, sf):
+    import duckdb
+    expected = duckdb.connect().execute(
+        f"WITH t AS (SELECT hash, block_timestamp, file_row_number AS i FROM read_parquet("
+        f"'{sf_dir(sf)}/transactions.parquet', file_row_number = true)), "
+        "h AS (SELECT *, max(block_timestamp) OVER (ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high "
+        "FROM t) SELECT hash, block_timestamp, high - block_timestamp FROM h "
+        "WHERE block_timestamp IS NOT NULL AND block_timestamp < high - 3600").fetchall()
+    assert_same_rows(jobs.stream_late_rows(spark, sf_dir(sf)).collect(), expected)
