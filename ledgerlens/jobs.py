@@ -508,3 +508,9 @@ def top_contracts_by_gas(spark, base):
 def monthly_fee_offer_by_contract_class(spark, base):
     """Per UTC month and receiver class: distinct transactions and exact gas * gas price offered."""
     return contracts.monthly_fee_offer_by_contract_class(_t(spark, base, "transactions"), _t(spark, base, "contracts"))
+
+
+
+def monthly_contract_value_by_class(spark, base):
+    """Per UTC month and receiver class: distinct transactions and exact wei received."""
+    return contracts.monthly_contract_value_by_class(_t(spark, base, "transactions"), _t(spark, base, "contracts"))

@@ -330,3 +330,43 @@ SELECT {duck.utc_month('d.block_timestamp')} AS month_start,
        count(*) AS tx_count, sum(CAST(d.gas AS DECIMAL(38,0)) * CAST(d.gas_price AS DECIMAL(38,0))) AS fee_offer
 FROM d LEFT JOIN k ON k.address = d.to_address GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+
+def monthly_contract_value_by_class(tx: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per UTC month and receiver class: distinct transactions and exact wei received.
+
+    Classes as in :func:`monthly_fee_offer_by_contract_class`; transactions
+    need a timestamp and a valid value. Sums are taken per (month, receiver)
+    before the class lookup.
+    """
+    d = distinct_by(tx.where(F.col("block_timestamp").isNotNull()), "hash", "to_address", "value", "block_timestamp")
+    v = d.where(parse_wei("value").isNotNull())
+    per = v.groupBy(utc_month_start("block_timestamp").alias("month_start"), "to_address").agg(
+        F.count(F.lit(1)).alias("__n"), *wei_sum("value", "__s", validated=True))
+    classes = receiver_classes(contracts).withColumnRenamed("address", "__address")
+    j = per.join(classes, per["to_address"] == F.col("__address"), "left")
+    cls = (F.when(F.col("to_address").isNull(), F.lit("CREATION"))
+           .when(F.col("receiver_class").isNull(), F.lit("NOT_CONTRACT"))
+           .otherwise(F.col("receiver_class")))
+    agg = j.groupBy("month_start", cls.alias("receiver_class")).agg(
+        F.sum("__n").cast("bigint").alias("tx_count"), F.sum("__s_hi").alias("__hi"), F.sum("__s_lo").alias("__lo"))
+    return agg.select("month_start", "receiver_class", "tx_count",
+                      checked_total("__hi", "__lo").alias("total_value")).orderBy("month_start", "receiver_class")
+
+
+MONTHLY_CONTRACT_VALUE_BY_CLASS_SQL = f"""
+WITH d AS (SELECT DISTINCT hash, to_address, value, block_timestamp FROM transactions
+           WHERE block_timestamp IS NOT NULL AND {duck.valid_wei('value')}),
+c AS (SELECT address, CASE WHEN is_erc20 = 'False' AND is_erc721 = 'False' THEN 'NONE'
+                           WHEN is_erc20 = 'True' AND is_erc721 = 'False' THEN 'ERC20'
+                           WHEN is_erc20 = 'False' AND is_erc721 = 'True' THEN 'ERC721'
+                           ELSE 'BOTH' END AS cls, block_number FROM contracts),
+k AS (SELECT address, min(cls) AS receiver_class FROM
+        (SELECT c.* FROM c JOIN (SELECT address, max(block_number) AS mb FROM c GROUP BY address) m
+           ON m.address = c.address AND m.mb = c.block_number) x GROUP BY address)
+SELECT {duck.utc_month('d.block_timestamp')} AS month_start,
+       CASE WHEN d.to_address IS NULL THEN 'CREATION' WHEN k.receiver_class IS NULL THEN 'NOT_CONTRACT'
+            ELSE k.receiver_class END AS receiver_class,
+       count(*) AS tx_count, sum({duck.wei('d.value')}) AS total_value
+FROM d LEFT JOIN k ON k.address = d.to_address GROUP BY 1, 2 ORDER BY 1, 2
+"""
