@@ -74,3 +74,13 @@ def test_hot_key_join_equals_plain_join(spark):
     plain = big.join(small, "key").collect()
     salted = hot_key_join(big, small, "key", "h", hot, salts=6).select("key", "h", "x").collect()
     assert_same_rows(salted, [(r["key"], r["h"], r["x"]) for r in plain])
+
+
+def test_receiver_class_takes_the_latest_row(spark):
+    from ledgerlens.plans.contracts import receiver_classes
+    # Made-up contracts rows: 0xa flips to ERC20 later; 0xb ties at its latest block (BOTH < NONE).
+    rows = [("0xa", "False", "False", 1), ("0xa", "True", "False", 5),
+            ("0xb", "False", "False", 3), ("0xb", "true", "False", 3), ("0xc", None, "True", 2)]
+    df = spark.createDataFrame(rows, "address string, is_erc20 string, is_erc721 string, block_number long")
+    got = {r["address"]: r["receiver_class"] for r in receiver_classes(df).collect()}
+    assert got == {"0xa": "ERC20", "0xb": "BOTH", "0xc": "BOTH"}
