@@ -67,14 +67,23 @@ class _Runs:
 
 
 def _parse(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[tuple[int, _Runs]]:
-    """The runs of a batch, piece by piece, with each piece's position."""
-    for at in range(0, max(0, len(data) - width + 1), _PIECE):
-        part = data[at:at + _PIECE + width - 1]
-        usable = np.ones(len(part) - width + 1, bool)
-        for edge in offsets[np.searchsorted(offsets, at, "right"):np.searchsorted(offsets, at + len(part))] - at:
-            usable[max(0, edge - width + 1):edge] = False
-        if usable.any():
-            yield at, _Runs(part, usable, width, width // 2)
+    """The runs of a batch, piece by piece, with each piece's position.
+
+    Pieces hold whole texts, and a longer text is cut at fixed places, so a
+    text has the same runs in whatever order a batch arrives.
+    """
+    k, last = 0, len(offsets) - 1
+    while k < last:
+        first, k = int(offsets[k]), max(k + 1, int(np.searchsorted(offsets, offsets[k] + _PIECE, "right")) - 1)
+        end = int(offsets[k])
+        for at in range(first, max(first, end - width + 1), _PIECE):
+            part = data[at:min(at + _PIECE + width - 1, end)]
+            usable = np.ones(len(part) - width + 1, bool)
+            inner = offsets[np.searchsorted(offsets, at, "right"):np.searchsorted(offsets, at + len(part))] - at
+            for edge in inner:
+                usable[max(0, edge - width + 1):edge] = False
+            if usable.any():
+                yield at, _Runs(part, usable, width, width // 2)
 
 
 def _named(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

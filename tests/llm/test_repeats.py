@@ -3,9 +3,12 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from ledgerlens.llm.repeats import remove_repeats
+from ledgerlens.llm.hashing import text_buffer
+from ledgerlens.llm.repeats import _parse, _run_names, remove_repeats
 
 
 def direct(texts, width):
@@ -58,3 +61,10 @@ def test_text_longer_than_a_piece(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_runs_do_not_depend_on_the_order_of_texts():
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcdefgh \n", k=rng.choice([10, 3000, 90_000]))) for _ in range(40)] + ["x y" * 400_000]
+    names = [_run_names(list(_parse(*text_buffer(pa.array(t)), 200)))[0] for t in (texts, texts[::-1], sorted(texts))]
+    assert np.array_equal(names[0], names[1]) and np.array_equal(names[0], names[2])
