@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # '0x' then 40 lower-case hex digits: a well-formed account address.
-ADDRESS_PATTERN = r"^0x[0-9a-f]{40}$"
+ADDRESS_PATTERN = r"^0x[0-9a-f]{40}\z"
 
 # Block header fields whose hex payload counts as storage overhead, in export
 # order (positions 4 to 8 and 13 of the blocks export).

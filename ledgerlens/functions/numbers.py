@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, then 1 to 38 ASCII digits: the values decimal(38,0) holds.
-WEI_PATTERN = r"^[+-]?[0-9]{1,38}$"
+WEI_PATTERN = r"^[+-]?[0-9]{1,38}\z"
 # Optional sign, then ASCII digits; range is checked by the cast.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 WEI = "decimal(38,0)"
 
 
@@ -42,7 +42,7 @@ def wei_status(c: Column | str) -> Column:
         F.when(raw.isNull(), F.lit("null"))
         .when(t == "", F.lit("empty"))
         .when(t.rlike(WEI_PATTERN), F.lit("valid"))
-        .when(t.rlike(r"^[+-]?[0-9]{39,}$"), F.lit("too_long"))
+        .when(t.rlike(r"^[+-]?[0-9]{39,}\z"), F.lit("too_long"))
         .otherwise(F.lit("not_integer"))
     )
 
@@ -55,7 +55,7 @@ def wei_magnitude(c: Column | str) -> Column:
     """
     t = F.trim(_col(c))
     digits = F.regexp_replace(F.regexp_replace(t, r"^[+-]", ""), r"^0+", "")
-    non_negative = t.rlike(r"^\+?[0-9]{1,38}$") | t.rlike(r"^-0{1,38}$")
+    non_negative = t.rlike(r"^\+?[0-9]{1,38}\z") | t.rlike(r"^-0{1,38}\z")
     return F.when(non_negative, (F.length(digits) - 1).cast("int"))
 
 

@@ -9,7 +9,7 @@ write (loads, streams, reports) use folders under the session's
 from __future__ import annotations
 
 import logging
-import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,7 @@ from ledgerlens.plans import (
 )
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources import load_table
+from ledgerlens.sources.sinks import write_lines, write_single_file
 from ledgerlens.sources.tables import table_path
 from ledgerlens.streaming import ledger as streams
 from ledgerlens.streaming.runs import StreamPaths, export_stream
@@ -25,6 +26,18 @@ from ledgerlens.streaming.runs import StreamPaths, export_stream
 
 log = logging.getLogger(__name__)
 
+# Part files that a stream takes in one micro-batch.
+FILES_PER_BATCH = 1000
+
+
+def _after_writing(spark: SparkSession, df: DataFrame, job: str, write: Callable[[DataFrame, str], object]) -> DataFrame:
+    """Writes a small result below the session's shared folder and returns it; it is computed once."""
+    result = df.persist()
+    folder = new_work_dir(spark, job)
+    write(result, folder)
+    log.warning("%s written to %s", job, folder)
+    return result
+
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return load_table(spark, base, name)
@@ -33,7 +46,8 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
 # Transactions: value and counts
 def monthly_value_stats(spark, base):
     """Mean wei and line count per UTC month, from the raw transactions export."""
-    return value.monthly_value_stats(_t(spark, base, "transaction_lines"))
+    return _after_writing(spark, value.monthly_value_stats(_t(spark, base, "transaction_lines")), "monthly_value_stats",
+                          lambda df, folder: write_single_file(df, folder, [df.columns[0]]))
 
 
 def monthly_value_stats_typed(spark, base):
@@ -325,7 +339,10 @@ def line_width_audit(spark, base):
 
 def transaction_lines_ingest(spark, base):
     """Typed transactions from the well-formed lines of the raw export, repeats kept."""
-    return quality.transaction_lines_ingest(_t(spark, base, "transaction_lines"))
+    lines, folder = _t(spark, base, "transaction_lines"), new_work_dir(spark, "transaction_lines_ingest")
+    typed = quality.transaction_lines_ingest(lines)
+    loads.write_line_ingest(lines, f"{folder}/typed", f"{folder}/rejected")
+    return spark.read.schema(typed.schema).parquet(f"{folder}/typed")
 
 
 # Loads
@@ -362,9 +379,10 @@ def contracts_upsert(spark, base):
 def _stream(spark, base, table, job):
     """The export of ``table`` as a stream: its own folder of part files, or its file within ``base``."""
     paths = StreamPaths(new_work_dir(spark, job))
-    own_folder = table_path(base, table)
-    if os.path.isdir(own_folder):
-        return export_stream(spark, own_folder, table), paths
+    own = table_path(base, table)
+    first = spark.read.parquet(own).select("_metadata.file_path").first()  # works wherever Spark can read
+    if first and not first[0].endswith(f"/{table}.parquet"):
+        return export_stream(spark, own, table, max_files_per_trigger=FILES_PER_BATCH), paths
     return export_stream(spark, base, table, file_glob=f"{table}.parquet"), paths
 
 
@@ -422,18 +440,20 @@ def incremental_monthly_stats(spark, base):
 # Reports
 def ranked_contract_report(spark, base):
     """RANK:n,ADDRESS:a,VALUE:v lines for the top contracts by wei received."""
-    return reports.ranked_contract_report(_t(spark, base, "transaction_lines"), _t(spark, base, "contracts"))
+    report = reports.ranked_contract_report(_t(spark, base, "transaction_lines"), _t(spark, base, "contracts"))
+    return _after_writing(spark, report, "ranked_contract_report", write_lines)
 
 
 def ranked_miner_report(spark, base):
     """RANK:n,MINER:m,SIZE OF BLOCKS MINED:s lines for the top miners by block bytes."""
-    return reports.ranked_miner_report(_t(spark, base, "blocks"))
+    return _after_writing(spark, reports.ranked_miner_report(_t(spark, base, "blocks")), "ranked_miner_report", write_lines)
 
 
 def monthly_gas_series_export(spark, base):
     """The three monthly gas series relabelled like 'Aug-15', without the 'other' row."""
     cohort = gas.watched_cohort(_t(spark, base, "watchlist"))
-    return reports.monthly_gas_series_export(_t(spark, base, "transactions"), _t(spark, base, "contracts"), cohort)
+    series = reports.monthly_gas_series_export(_t(spark, base, "transactions"), _t(spark, base, "contracts"), cohort)
+    return _after_writing(spark, series, "monthly_gas_series_export", reports.write_gas_series)
 
 
 def full_report_run(spark, base):

@@ -180,13 +180,13 @@ def heavy_hitter_receivers(tx: DataFrame, support: float = 0.01, counters: int =
     Each partition keeps at most ``counters`` counters (a mergeable
     Misra-Gries summary), so memory does not grow with the number of
     receivers. Merged estimates undercount by at most N/(counters + 1); the
-    cut-off sits half that error below ``support`` so every receiver at the
+    cut-off sits that error below ``support``, so every receiver at the
     support is returned and none far below it.
     """
     d = distinct_by(tx.where(F.col("to_address").isNotNull()), "hash", "to_address")
     est = frequent_items(d, "to_address", counters)
     n = d.agg(F.count(F.lit(1)).alias("__n"))
-    slack = 0.5 / (counters + 1)
+    slack = 1 / (counters + 1)
     return _with_scalar(est, n).where(
         F.col("count_estimate") >= F.col("__n") * F.lit(support - slack)
     ).select("to_address", "count_estimate").orderBy(F.desc("count_estimate"))

@@ -236,18 +236,20 @@ FROM d GROUP BY hour_start ORDER BY hour_start
 """
 
 
-def approx_gas_price_quantiles(tx: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_gas_price_quantiles(tx: DataFrame, k: int = 800) -> DataFrame:
     """Approximate median, 90th and 99th percentile gas price per UTC month.
 
-    Uses Spark's mergeable quantile summary: rank error at most n/accuracy
-    per month, with memory bounded by ``accuracy`` instead of the month size.
+    Uses a mergeable KLL sketch of whole numbers: every result is a price that
+    occurred, however large, with a rank error below half a percent of the
+    month's rows and memory bounded by ``k`` instead of the month size.
     """
     p = _priced(tx).select(utc_month_start("block_timestamp").alias("month_start"), "gas_price")
     agg = p.groupBy("month_start").agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("gas_price", [0.5, 0.9, 0.99], accuracy).alias("__q"),
+        F.kll_sketch_agg_bigint("gas_price", k).alias("__q"),
     )
     return agg.select(
         "month_start", "n",
-        *[F.get(F.col("__q"), i).alias(name) for i, name in enumerate(("p50", "p90", "p99"))],
+        *[F.kll_sketch_get_quantile_bigint("__q", F.lit(q)).alias(name)
+          for q, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99"))],
     ).orderBy("month_start")

@@ -97,7 +97,7 @@ def blocks_validation(blocks: DataFrame) -> DataFrame:
     """Distinct blocks whose miner, size or extra data are malformed or missing."""
     b = distinct_by(blocks, "hash", "number", "miner", "size", "extra_data", "gas_used", "gas_limit")
     problems = _problems(
-        ("bad_extra_data", ~F.coalesce(F.col("extra_data").rlike(r"^0x[0-9a-fA-F]*$"), F.lit(False))),
+        ("bad_extra_data", ~F.coalesce(F.col("extra_data").rlike(r"^0x[0-9a-fA-F]*\z"), F.lit(False))),
         ("bad_miner", ~F.coalesce(is_address("miner"), F.lit(False))),
         ("gas_over_limit", F.coalesce(F.col("gas_used") > F.col("gas_limit"), F.lit(False))),
         ("null_size", F.col("size").isNull()),

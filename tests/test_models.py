@@ -48,21 +48,21 @@ def test_labels_skip_contradictions(spark):
 
 
 def test_forecast_recovers_an_exponential_trend(spark):
-    # Made-up history: one transaction per day whose price doubles every month.
+    # Made-up history: one transaction per day whose price, plus 1, doubles every month for two years.
     rows = []
-    for k in range(12):
-        start = dt.date(2017, 1, 1) + pd.DateOffset(months=k)
+    for k in range(24):
+        start = dt.date(2016, 1, 1) + pd.DateOffset(months=k)
         for d in range(3):
             day = (start + pd.Timedelta(days=d)).date()
             ts = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp())
-            rows.append((f"h{k}-{d}", 1000 * 2 ** k, ts))
+            rows.append((f"h{k}-{d}", 1000 * 2 ** k - 1, ts))
     tx = spark.createDataFrame(rows, "hash string, gas_price long, block_timestamp long")
     out = models.gas_price_forecast(tx).collect()
     forecast = [r for r in out if r["kind"] == "forecast"]
     assert len(forecast) == 1
     assert forecast[0]["month_start"] == dt.date(2018, 1, 1)
-    assert forecast[0]["fitted"] == pytest.approx(1000 * 2 ** 12, rel=1e-9)
-    assert len([r for r in out if r["kind"] == "actual"]) == 12
+    assert forecast[0]["fitted"] == pytest.approx(1000 * 2 ** 24 - 1, rel=1e-9)
+    assert len([r for r in out if r["kind"] == "actual"]) == 24
 
 
 def test_forecast_runs_on_tables(spark):
@@ -97,7 +97,10 @@ def test_anomaly_scores_match_pandas(spark):
     for name in ("x_value", "x_gas", "x_gas_price"):
         grp = tx.groupby("from_address")[name]
         mean, std, n = grp.transform("mean"), grp.transform(lambda s: s.std(ddof=0)), grp.transform("size")
-        z = ((tx[name] - mean) / std.clip(lower=0.25)).where(n >= 3, 0.0)
+        own = n / (n + 3)
+        mean = own * mean + (1 - own) * tx[name].mean()
+        std = own * std + (1 - own) * tx[name].std(ddof=0)
+        z = (tx[name] - mean) / std.clip(lower=0.25)
         col = name.replace("x_", "") + "_z"
         for h, v in zip(tx["hash"], z):
             assert got.loc[h, col] == pytest.approx(v, abs=1e-9)
