@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.order import running_total, seeded_order
+from ledgerlens.llm.stored import stored
 
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -70,7 +71,7 @@ def draw_mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict
     names = list(levels)
     flat = docs.select(F.col(doc_id).alias("doc_id"), *(F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in levels.items()),
                        F.coalesce(F.regexp_count(text, F.lit(WORDS)), F.lit(0)).cast("long").alias("n_tokens"))
-    rows = flat.groupBy("doc_id", *names).agg(F.sum("n_tokens").alias("n_tokens"))
+    rows = stored(flat.groupBy("doc_id", *names).agg(F.sum("n_tokens").alias("n_tokens")), "word-counts")
     leaves = rows.groupBy(*names).agg(F.sum("n_tokens").alias("tokens"))
     shares = leaf_budgets(leaves, names, weights, budget, most_epochs)
     # A hair is added, as shares that fill a leaf exactly may come out a rounding error short.

@@ -24,7 +24,8 @@ def running_total(df: DataFrame, groups: list[str], order: str, value: str, out:
     """
     rows = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("__rows")).agg(F.max("__rows")).first()[0] or 0
     slices = max(1, -(-rows // rows_per_slice))
-    cut = df.withColumn("__slice", (F.col(order) / F.lit(_WIDTH / slices)).cast("int"))
+    # Rows that arrive dealt by group would otherwise stay so, with a large group in one task.
+    cut = df.withColumn("__slice", (F.col(order) / F.lit(_WIDTH / slices)).cast("int")).repartition(*groups, "__slice")
     sums = cut.groupBy(*groups, "__slice").agg(F.sum(value).alias("__sum")).withColumn(
         "__before", F.coalesce(F.sum("__sum").over(Window.partitionBy(*groups).orderBy("__slice")
                                                     .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
