@@ -24,6 +24,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("analysis", nargs="?", help="analysis to run")
     parser.add_argument("--tables", help="folder holding {table}.parquet exports")
     parser.add_argument("--out", help="folder to write the result to (Parquet)")
+    parser.add_argument("--folder", help="state of a stream or registry, to go on from an earlier run")
     parser.add_argument("--list", action="store_true", help="list the analyses and exit")
     parser.add_argument("--describe", action="store_true", help="list the analyses with what they compute")
     args = parser.parse_args(argv)
@@ -39,10 +40,13 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown analysis {args.analysis!r}; see --list")
     if not args.tables or not args.out:
         parser.error("--tables and --out are required")
+    job = getattr(jobs, args.analysis)
+    if args.folder and "folder" not in inspect.signature(job).parameters:
+        parser.error(f"{args.analysis} keeps no state, so it takes no --folder")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"ledgerlens-{args.analysis}").getOrCreate()
-    result = getattr(jobs, args.analysis)(spark, args.tables)
+    result = job(spark, args.tables, **({"folder": args.folder} if args.folder else {}))
     result.write.mode("errorifexists").parquet(args.out)
     return 0
 

@@ -164,18 +164,21 @@ def contract_creation_monthly(spark, base):
 # Gas
 def monthly_avg_gas_price(spark, base):
     """Unweighted mean gas price per UTC month over all rows, repeats included."""
-    return gas.monthly_avg_gas_price(_t(spark, base, "transactions"))
+    series = gas.monthly_avg_gas_price(_t(spark, base, "transactions"))
+    return _after_writing(spark, series, "monthly_avg_gas_price", reports.write_monthly_series)
 
 
 def monthly_avg_contract_gas(spark, base):
     """Mean gas provided per UTC month over (transaction row, contracts row) matches."""
-    return gas.monthly_avg_contract_gas(_t(spark, base, "transactions"), _t(spark, base, "contracts"))
+    series = gas.monthly_avg_contract_gas(_t(spark, base, "transactions"), _t(spark, base, "contracts"))
+    return _after_writing(spark, series, "monthly_avg_contract_gas", reports.write_monthly_series)
 
 
 def monthly_avg_cohort_gas(spark, base):
     """Monthly mean gas of contract matches whose receiver is in cohort (an address column)."""
     cohort = gas.watched_cohort(_t(spark, base, "watchlist"))
-    return gas.monthly_avg_cohort_gas(_t(spark, base, "transactions"), _t(spark, base, "contracts"), cohort)
+    series = gas.monthly_avg_cohort_gas(_t(spark, base, "transactions"), _t(spark, base, "contracts"), cohort)
+    return _after_writing(spark, series, "monthly_avg_cohort_gas", reports.write_monthly_series)
 
 
 def monthly_avg_leading_cohort_gas(spark, base):
@@ -318,8 +321,13 @@ def heavy_hitter_receivers(spark, base):
 
 # Validation and audits
 def transactions_validation(spark, base):
-    """Distinct transactions with malformed or missing fields and their sorted problems."""
-    return quality.transactions_validation(_t(spark, base, "transactions"))
+    """Distinct transactions with malformed or missing fields and their sorted problems, kept apart from the
+    clean ones.
+    """
+    folder = new_work_dir(spark, "transactions_validation")
+    loads.write_validated_transactions(_t(spark, base, "transactions"), f"{folder}/clean", f"{folder}/quarantine")
+    log.warning("transactions_validation written to %s", folder)
+    return spark.read.parquet(f"{folder}/quarantine").select("hash", "problems")
 
 
 def contracts_validation(spark, base):
@@ -352,7 +360,7 @@ def transactions_dedup_load(spark, base):
     """
     out = new_work_dir(spark, "transactions_dedup_load")
     report = loads.write_transactions_dedup(_t(spark, base, "transactions"), out)
-    log.info("transactions load at %s: %d rows in, %d written, %d repeated rows dropped",
+    log.warning("transactions load at %s: %d rows in, %d written, %d repeated rows dropped",
              out, report.rows_in, report.rows_written, report.repeats_dropped)
     return loads.read_transactions_table(spark, out)
 
@@ -366,19 +374,20 @@ def blocks_dedup_load(spark, base):
     return spark.read.parquet(out).select(*loads.BLOCK_COLUMNS, "competing")
 
 
-def contracts_upsert(spark, base):
-    """Merges the contracts export into a versioned registry, one row per address, latest row winning;
-    re-runs of a batch change nothing.
+def contracts_upsert(spark, base, folder=None, batch_id=None):
+    """Merges the contracts export into the versioned registry in ``folder`` (by default a new one), one row per
+    address, latest row winning; re-runs of a batch change nothing. A batch without an id is known by its rows.
     """
-    registry = loads.Registry(new_work_dir(spark, "contracts_upsert"))
-    merged = registry.merge(spark, _t(spark, base, "contracts"), batch_id=table_path(base, "contracts"))
+    registry = loads.Registry(folder or new_work_dir(spark, "contracts_upsert"))
+    batch = _t(spark, base, "contracts")
+    merged = registry.merge(spark, batch, batch_id or loads.content_id(batch))
     return merged.select(*loads.CONTRACT_COLUMNS, "rows_seen")
 
 
-# Streams over the export folder
-def _stream(spark, base, table, job):
+# Streams over the export folder. A run with the ``folder`` of an earlier one goes on where that stopped.
+def _stream(spark, base, table, job, folder):
     """The export of ``table`` as a stream: its own folder of part files, or its file within ``base``."""
-    paths = StreamPaths(new_work_dir(spark, job))
+    paths = StreamPaths(folder or new_work_dir(spark, job))
     own = table_path(base, table)
     first = spark.read.parquet(own).select("_metadata.file_path").first()  # works wherever Spark can read
     if first and not first[0].endswith(f"/{table}.parquet"):
@@ -386,53 +395,53 @@ def _stream(spark, base, table, job):
     return export_stream(spark, base, table, file_glob=f"{table}.parquet"), paths
 
 
-def stream_monthly_value_stats(spark, base):
+def stream_monthly_value_stats(spark, base, folder=None):
     """Monthly mean wei and row count kept current while transactions stream in; changed months are
     upserted.
     """
-    s, paths = _stream(spark, base, "transactions", "stream_monthly_value_stats")
+    s, paths = _stream(spark, base, "transactions", "stream_monthly_value_stats", folder)
     streams.run_monthly_value_stats(s, paths)
     return streams.read_monthly_value_stats(spark, paths)
 
 
-def stream_transactions_dedup(spark, base):
+def stream_transactions_dedup(spark, base, folder=None):
     """Appends each distinct hash once to a Parquet table partitioned by UTC month."""
-    s, paths = _stream(spark, base, "transactions", "stream_transactions_dedup")
+    s, paths = _stream(spark, base, "transactions", "stream_transactions_dedup", folder)
     streams.run_transactions_dedup(s, paths)
     return streams.read_transactions_dedup(spark, paths)
 
 
-def stream_gas_price_windows(spark, base):
+def stream_gas_price_windows(spark, base, folder=None):
     """Hourly event-time gas price windows over the transactions stream, window state in the checkpoint."""
-    s, paths = _stream(spark, base, "transactions", "stream_gas_price_windows")
+    s, paths = _stream(spark, base, "transactions", "stream_gas_price_windows", folder)
     streams.run_gas_price_windows(s, paths)
     return streams.read_gas_price_windows(spark, paths)
 
 
-def stream_late_rows(spark, base):
+def stream_late_rows(spark, base, folder=None):
     """Reports late rows per micro-batch, carrying the newest time seen between batches."""
-    s, paths = _stream(spark, base, "transactions", "stream_late_rows")
+    s, paths = _stream(spark, base, "transactions", "stream_late_rows", folder)
     streams.run_late_rows(s, paths)
     return streams.read_late_rows(spark, paths)
 
 
-def stream_block_ingest_restart(spark, base):
+def stream_block_ingest_restart(spark, base, folder=None):
     """Upserts blocks by hash: each distinct hash is appended once, however often it arrives."""
-    s, paths = _stream(spark, base, "blocks", "stream_block_ingest_restart")
+    s, paths = _stream(spark, base, "blocks", "stream_block_ingest_restart", folder)
     streams.run_block_ingest(s, paths)
     return streams.read_block_ingest(spark, paths)
 
 
-def stream_contract_gas_monthly(spark, base):
+def stream_contract_gas_monthly(spark, base, folder=None):
     """Monthly mean gas of streamed transactions joined to the static contracts table."""
-    s, paths = _stream(spark, base, "transactions", "stream_contract_gas_monthly")
+    s, paths = _stream(spark, base, "transactions", "stream_contract_gas_monthly", folder)
     streams.run_contract_gas(s, _t(spark, base, "contracts"), paths)
     return streams.read_contract_gas(spark, paths)
 
 
-def incremental_monthly_stats(spark, base):
+def incremental_monthly_stats(spark, base, folder=None):
     """Folds each arriving batch into the monthly table, upserting only the changed months."""
-    s, paths = _stream(spark, base, "transactions", "incremental_monthly_stats")
+    s, paths = _stream(spark, base, "transactions", "incremental_monthly_stats", folder)
     streams.run_incremental_monthly_stats(s, paths)
     return streams.read_incremental_monthly_stats(spark, paths)
 

@@ -8,6 +8,7 @@ from ledgerlens.operators.joins import (
     contract_transactions,
     has_at_most,
     hot_key_join,
+    hot_keys,
     mark_members,
     route_by_cohort,
     salted_join,
@@ -23,6 +24,7 @@ __all__ = [
     "distinct_by",
     "has_at_most",
     "hot_key_join",
+    "hot_keys",
     "labelled_total",
     "mark_members",
     "mean_by",

@@ -16,10 +16,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.joins import hot_key_join
+from ledgerlens.operators.joins import hot_key_join, hot_keys
 from ledgerlens.session import checkpoint_root
 
 
+class NotConverged(RuntimeError):
+    """An iteration ended before its result was exact enough."""
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -55,8 +59,7 @@ def _scalar_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 300, rounds_per_check: int = 5, hot_degree: int = 100_000,
-             salts: int = 16) -> DataFrame:
+             max_rounds: int = 300, rounds_per_check: int = 5, salts: int = 16) -> DataFrame:
     """PageRank of ``nodes(id)`` over weighted ``edges(src, dst, w)``.
 
     Solves r(v) = (1-d)/N + d * (sum_a r(a) w(a,v) / W(a) + D/N), where W(a)
@@ -67,17 +70,20 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
 
     The transition table is checkpointed once, hash-partitioned on
     (src, salt), and each round only moves ranks and pre-combined
-    contributions. Sources with more than ``hot_degree`` edges have their
-    edges split into ``salts`` slices by receiver and their rank copied to
-    every slice, so no task holds all edges of a hot sender.
-    Returns ``id, rank``; ranks sum to 1.
+    contributions. Hot sources have their edges split into ``salts`` slices by
+    receiver and their rank copied to every slice, so no task holds all edges
+    of a hot sender. Returns ``id, rank``; ranks sum to 1. Raises
+    ``NotConverged`` if ``max_rounds`` rounds do not reach ``tol``.
     """
+    edges = _checkpoint(edges.select("src", "dst", "w"))
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("__W"), F.count(F.lit(1)).alias("__deg"))
-    hot = F.col("__deg") > hot_degree
+    hubs = hot_keys(out_w, "src", "__deg", edges.count())
+    out_w = _checkpoint(out_w.join(F.broadcast(hubs.withColumn("__hub", F.lit(True))), "src", "left"))
+    hot = F.coalesce(F.col("__hub"), F.lit(False))
     salt = F.when(hot, F.pmod(F.xxhash64("dst"), F.lit(salts))).otherwise(F.lit(0)).cast("int")
     trans = _partitioned_checkpoint(
-        edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("__W")).alias("p"), salt.alias("salt")),
+        hot_key_join(edges, out_w, "src", "dst", out_w.where(hot).select("src")).select("src", "dst", (F.col("w") / F.col("__W")).alias("p"), salt.alias("salt")),
         parts, "src", "salt")
     info = nodes.select("id").distinct().join(
         out_w.select(F.col("src").alias("id"), F.lit(False).alias("dangling"), hot.alias("hot")), "id", "left"
@@ -85,7 +91,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
              F.coalesce(F.col("hot"), F.lit(False)).alias("hot"))
     info = _partitioned_checkpoint(info, parts, "id")
     n = info.count()
-    ranks = info.withColumn("rank", F.lit(1.0 / n))
+    ranks = info.withColumn("rank", F.lit(1.0 / max(n, 1)))
     every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
     rounds = 0
     while True:
@@ -100,15 +106,17 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             step = _scalar_join(ranks.select("id", "dangling", "hot").join(contrib, "id", "left"), dangling)
             new = step.select(
                 "id", "dangling", "hot",
-                (F.lit((1.0 - damping) / n)
-                 + F.lit(damping) * (F.coalesce(F.col("__c"), F.lit(0.0)) + F.col("__D") / F.lit(n))).alias("rank"))
+                (F.lit((1.0 - damping) / max(n, 1))
+                 + F.lit(damping) * (F.coalesce(F.col("__c"), F.lit(0.0)) + F.col("__D") / F.lit(max(n, 1)))).alias("rank"))
             prev = ranks
             ranks = _partitioned_checkpoint(new, parts, "id")
             rounds += 1
         delta = ranks.join(prev.select("id", F.col("rank").alias("__prev")), "id").agg(
             F.sum(F.abs(F.col("rank") - F.col("__prev")))).first()[0]
-        if delta is None or delta < tol or rounds >= max_rounds:
+        if delta is None or delta < tol:
             return ranks.select("id", "rank")
+        if rounds >= max_rounds:
+            raise NotConverged(f"ranks still change by {delta} a round after {rounds} rounds")
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
@@ -123,11 +131,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     """
     e = _checkpoint(_undirected(edges))
     while True:
-        # No degree exceeds the edge count, and large-star at most doubles the
-        # edges, so below the hub threshold no join needs salting.
-        salt_hubs = 2 * e.count() > HUB_DEGREE
-        large = _large_star(e, salt_hubs)
-        small = _checkpoint(_small_star(large, salt_hubs))
+        n = e.count()
+        small = _checkpoint(_small_star(_large_star(e, n), n))
         same = _same_edges(e, small)
         e = small
         if same:
@@ -165,35 +170,28 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-# Nodes with more neighbours than this are split over salts in the star joins.
-HUB_DEGREE = 100_000
-
-
 def _star_minimum(e: DataFrame) -> DataFrame:
     """Per node: the smallest of itself and its neighbours in ``e``, and its degree."""
     return e.groupBy("src").agg(F.min("dst").alias("__m"), F.count(F.lit(1)).alias("__deg")).select(
         "src", F.least(F.col("src"), F.col("__m")).alias("__m"), "__deg")
 
 
-def _join_minimum(e: DataFrame, m: DataFrame, salt_hubs: bool) -> DataFrame:
-    """Each edge with its source's minimum; hub sources are salted by neighbour when hubs can exist."""
-    if not salt_hubs:
-        return e.join(m.select("src", "__m"), "src")
-    hubs = m.where(F.col("__deg") > HUB_DEGREE).select("src")
-    return hot_key_join(e, m.select("src", "__m"), "src", "dst", hubs)
+def _join_minimum(e: DataFrame, m: DataFrame, n: int) -> DataFrame:
+    """Each edge with its source's minimum; the edges of hubs are split by neighbour. ``n`` is the number of edges."""
+    return hot_key_join(e, m.select("src", "__m"), "src", "dst", hot_keys(m, "src", "__deg", n))
 
 
-def _large_star(e: DataFrame, salt_hubs: bool = True) -> DataFrame:
+def _large_star(e: DataFrame, n: int) -> DataFrame:
     m = _star_minimum(e)
-    out = _join_minimum(e.where(F.col("dst") > F.col("src")), m, salt_hubs).select(
+    out = _join_minimum(e.where(F.col("dst") > F.col("src")), m, n).select(
         F.col("dst").alias("src"), F.col("__m").alias("dst"))
     return _undirected(out)
 
 
-def _small_star(e: DataFrame, salt_hubs: bool = True) -> DataFrame:
+def _small_star(e: DataFrame, n: int) -> DataFrame:
     le = e.where(F.col("dst") <= F.col("src"))
     m = _star_minimum(le)
-    out = _join_minimum(le, m, salt_hubs).select(F.col("dst").alias("src"), F.col("__m").alias("dst"))
+    out = _join_minimum(le, m, n).select(F.col("dst").alias("src"), F.col("__m").alias("dst"))
     own = m.select("src", F.col("__m").alias("dst"))
     return _undirected(out.unionByName(own))
 
@@ -206,14 +204,13 @@ def bfs_hops(edges: DataFrame, sources: DataFrame, max_hops: int = 3) -> DataFra
     grows by an anti-join, so each node is expanded once.
     """
     e = _checkpoint(edges.select("src", "dst").distinct())
-    salt_hubs = e.count() > HUB_DEGREE
-    hubs = e.groupBy("src").agg(F.count(F.lit(1)).alias("__deg")).where(F.col("__deg") > HUB_DEGREE).select("src")
+    degrees = e.groupBy("src").agg(F.count(F.lit(1)).alias("__deg"))
+    hubs = _checkpoint(hot_keys(degrees, "src", "__deg", e.count()))
     visited = sources.select("id").distinct().withColumn("hops", F.lit(0))
     frontier = visited.select("id")
     for hop in range(1, max_hops + 1):
         step = frontier.withColumnRenamed("id", "src")
-        joined = hot_key_join(e, step, "src", "dst", hubs) if salt_hubs else e.join(step, "src")
-        reached = joined.select(F.col("dst").alias("id")).distinct()
+        reached = hot_key_join(e, step, "src", "dst", hubs).select(F.col("dst").alias("id")).distinct()
         new = reached.join(visited.select("id"), "id", "left_anti")
         new = _checkpoint(new)
         visited = visited.unionByName(new.withColumn("hops", F.lit(hop)))

@@ -41,12 +41,14 @@ def contract_transactions(tx: DataFrame, contracts: DataFrame, *contract_cols: s
 
     Comparison is exact; null receivers never match. Duplicated contracts rows
     each give their own pair. The output is row-level, so the join cannot be
-    pre-aggregated; it is salted by transaction hash instead, which splits a
-    hot receiver over ``salts`` tasks.
+    pre-aggregated; the rows of hot receivers are split over ``salts`` tasks by
+    transaction hash instead, and only their contracts rows are copied.
     """
-    c = contracts.select(F.col("address").alias("__address"), *contract_cols)
+    c = contracts.select(F.col("address").alias("to_address"), *contract_cols)
     t = tx.where(F.col("to_address").isNotNull())
-    return salted_join(t, c, "to_address", "__address", "hash", salts).drop("__address")
+    counts = t.groupBy("to_address").agg(F.count(F.lit(1)).alias("n"))
+    hot = hot_keys(counts, "to_address", "n", tx.count())
+    return hot_key_join(t, c, "to_address", "hash", hot, salts).select(*tx.columns, *contract_cols)
 
 
 def mark_members(df: DataFrame, column: str, members: DataFrame, flag: str = "member",
@@ -91,17 +93,28 @@ def salted_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     return b.join(s, cond, how).drop("__salt")
 
 
-def hot_key_join(big: DataFrame, small: DataFrame, key: str, salt_from: str, hot_keys: DataFrame,
+# A key with fewer rows than this is never split, however small the table.
+LEAST_HOT_ROWS = 1_000
+
+
+def hot_keys(counts: DataFrame, key: str, n: str, rows: int) -> DataFrame:
+    """The keys that hold more than a ten-thousandth of a table's ``rows``, which at most 10,000 keys can.
+
+    ``counts`` gives the rows ``n`` of every ``key``.
+    """
+    return counts.where(F.col(n) > max(LEAST_HOT_ROWS, rows // 10_000)).select(key)
+
+
+def hot_key_join(big: DataFrame, small: DataFrame, key: str, salt_from: str, hot: DataFrame,
                  salts: int = DEFAULT_SALTS) -> DataFrame:
     """Inner equi-join on ``key`` that splits only the hot keys of ``big`` over ``salts`` tasks.
 
-    ``hot_keys`` (one ``key`` column) lists the keys to split. Keys are hot
-    when they hold more than a fixed number of rows, so there are at most
-    rows / threshold of them and the list is broadcast. Rows of hot keys get
+    ``hot`` (one ``key`` column) lists the keys to split, as :func:`hot_keys`
+    finds them: a bounded list, which is broadcast. Rows of hot keys get
     a salt from a hash of ``salt_from``; the matching ``small`` rows are
     copied once per salt. Other keys join as usual with salt 0.
     """
-    hot = F.broadcast(hot_keys.select(F.col(key).alias("__hot_key")).distinct().withColumn("__hot", F.lit(True)))
+    hot = F.broadcast(hot.select(F.col(key).alias("__hot_key")).distinct().withColumn("__hot", F.lit(True)))
     b = big.join(hot, F.col(key) == F.col("__hot_key"), "left").withColumn(
         "__salt", F.when(F.col("__hot").isNotNull(), F.pmod(F.xxhash64(F.col(salt_from)), F.lit(salts)))
         .otherwise(F.lit(0)).cast("int")).drop("__hot_key", "__hot")

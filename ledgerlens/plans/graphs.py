@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import distinct_by
+from ledgerlens.operators import distinct_by, hot_key_join, hot_keys
 from ledgerlens.operators.graph import bfs_hops, connected_components, pagerank
 from ledgerlens.plans.gas import watched_cohort
 
@@ -26,7 +26,8 @@ def address_components(tx: DataFrame) -> DataFrame:
     nodes = pairs.select(F.explode(F.array("src", "dst")).alias("id")).where(F.col("id").isNotNull())
     comp = connected_components(linked, nodes)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return comp.join(sizes, "component").select(F.col("id").alias("address"), "component", "size")
+    giants = hot_keys(sizes, "component", "size", comp.count())
+    return hot_key_join(comp, sizes, "component", "id", giants).select(F.col("id").alias("address"), "component", "size")
 
 
 ADDRESS_COMPONENTS_SQL = """

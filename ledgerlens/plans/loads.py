@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import utc_month_start
@@ -46,13 +46,21 @@ def write_transactions_dedup(tx: DataFrame, path: str) -> LoadReport:
     """Writes the deduplicated transactions partitioned by UTC month of block_timestamp.
 
     Returns the input row count and the rows written; their difference is the
-    number of repeated rows dropped. Both counts come from one aggregation
-    over the input, so it is scanned once for them.
+    number of repeated rows dropped. Neither count reads a column: Parquet
+    files state their number of rows.
     """
-    out = transactions_dedup_load(tx).withColumn("month_start", utc_month_start("block_timestamp"))
+    _write_by_month(transactions_dedup_load(tx), "block_timestamp", path)
+    return LoadReport(tx.count(), tx.sparkSession.read.parquet(path).count())
+
+
+def _write_by_month(rows: DataFrame, seconds: str, path: str) -> None:
+    """Writes ``rows`` partitioned by UTC month.
+
+    Rows are brought together by month first, or every task would write a file
+    into every month; adaptive execution splits the large months by size.
+    """
+    out = rows.withColumn("month_start", utc_month_start(seconds)).hint("rebalance", F.col("month_start"))
     out.write.mode("overwrite").partitionBy("month_start").parquet(path)
-    counts = tx.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("hash").alias("hashes")).first()
-    return LoadReport(int(counts["rows"]), int(counts["hashes"]))
 
 
 def read_transactions_table(spark: SparkSession, path: str) -> DataFrame:
@@ -70,17 +78,14 @@ def blocks_dedup_load(blocks: DataFrame) -> DataFrame:
 
 def write_blocks_dedup(blocks: DataFrame, path: str) -> str:
     """Writes :func:`blocks_dedup_load` partitioned by UTC month of timestamp."""
-    out = blocks_dedup_load(blocks).withColumn("month_start", utc_month_start("timestamp"))
-    out.write.mode("overwrite").partitionBy("month_start").parquet(path)
+    _write_by_month(blocks_dedup_load(blocks), "timestamp", path)
     return path
 
 
 def write_validated_transactions(tx: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Splits distinct transactions into a clean table and a quarantine table with problems."""
     d = transactions_dedup_load(tx).withColumn("problems", transaction_problems())
-    d = d.withColumn("month_start", utc_month_start("block_timestamp"))
-    (d.where(F.size("problems") == 0).drop("problems")
-     .write.mode("overwrite").partitionBy("month_start").parquet(clean_path))
+    _write_by_month(d.where(F.size("problems") == 0).drop("problems"), "block_timestamp", clean_path)
     d.where(F.size("problems") > 0).write.mode("overwrite").parquet(quarantine_path)
 
 
@@ -92,41 +97,30 @@ def write_line_ingest(lines: DataFrame, typed_path: str, quarantine_path: str) -
 
 # Contracts registry ------------------------------------------------------
 
-def _rank_order():
-    return [F.desc("block_number"), F.asc_nulls_first("is_erc20"), F.asc_nulls_first("is_erc721"),
-            F.asc_nulls_first("bytecode")]
-
-
 def _winners(rows: DataFrame) -> DataFrame:
     """Per address: the winning row and ``rows_seen``, the sum of the input counts.
 
     The winner is the row with the largest block_number, ties broken by the
-    smallest (is_erc20, is_erc721, bytecode), nulls first. The choice is
-    associative, so merging batches in any split gives the same registry.
+    smallest (is_erc20, is_erc721, bytecode, function_sighashes), nulls first.
+    The choice is associative, so it is made before rows are shuffled, and
+    merging batches in any split gives the same registry.
     """
-    w = Window.partitionBy("address").orderBy(*_rank_order())
-    ranked = rows.withColumn("__pos", F.row_number().over(w)).withColumn(
-        "__seen", F.sum("rows_seen").over(Window.partitionBy("address")))
-    return ranked.where(F.col("__pos") == 1).select(
-        *CONTRACT_COLUMNS, F.col("__seen").cast("bigint").alias("rows_seen"))
+    order = F.struct(F.col("block_number").isNull().alias("unknown"), (-F.col("block_number")).alias("newest"), "is_erc20",
+                     "is_erc721", "bytecode", "function_sighashes", "block_number")
+    best = rows.groupBy("address").agg(F.min(order).alias("best"), F.sum("rows_seen").cast("bigint").alias("rows_seen"))
+    return best.select("address", *(F.col("best")[c].alias(c) for c in CONTRACT_COLUMNS[1:]), "rows_seen")
 
 
 def contracts_upsert(contracts: DataFrame, registry: DataFrame | None = None) -> DataFrame:
-    """Merges a contracts batch into ``registry`` (or an empty one): one row per address.
-
-    The batch is first collapsed per address (a hash aggregate picks each
-    address's candidate rows), so the window only ranks a handful of rows per
-    address: the registry's row and the batch's winner.
-    """
-    batch = contracts.select(*CONTRACT_COLUMNS).withColumn("rows_seen", F.lit(1).cast("bigint"))
-    batch_best = _winners(_collapse_exact(batch))
-    merged = batch_best if registry is None else batch_best.unionByName(registry.select(*CONTRACT_COLUMNS, "rows_seen"))
-    return _winners(merged) if registry is not None else batch_best
+    """Merges a contracts batch into ``registry`` (or an empty one): one row per address."""
+    rows = contracts.select(*CONTRACT_COLUMNS).withColumn("rows_seen", F.lit(1).cast("bigint"))
+    return _winners(rows if registry is None else rows.unionByName(registry.select(*CONTRACT_COLUMNS, "rows_seen")))
 
 
-def _collapse_exact(batch: DataFrame) -> DataFrame:
-    """Exact repeated rows become one row carrying their count."""
-    return batch.groupBy(*CONTRACT_COLUMNS).agg(F.sum("rows_seen").alias("rows_seen"))
+def content_id(contracts: DataFrame) -> str:
+    """A batch id that follows from the rows, in any order: a changed export gets a new one."""
+    hashes = F.xxhash64(*CONTRACT_COLUMNS).cast("decimal(38,0)")
+    return "-".join(str(x) for x in contracts.agg(F.count(F.lit(1)), F.coalesce(F.sum(hashes), F.lit(0))).first())
 
 
 @dataclass(frozen=True)

@@ -66,6 +66,13 @@ def write_gas_series(export: DataFrame, folder: str) -> dict[str, str]:
     return paths
 
 
+def write_monthly_series(series: DataFrame, folder: str) -> str:
+    """Writes a series of ``MM/YYYY`` months and values as headerless CSV with labels like 'Aug-15', without 'other'."""
+    start = F.try_to_timestamp(F.concat(F.lit("01/"), "month"), F.lit("dd/MM/yyyy")).cast("date")
+    months = series.select(start.alias("month_start"), F.col(series.columns[1]).alias("value")).where("month_start IS NOT NULL")
+    return export_series_csv(months.withColumn("label", chart_label("month_start")), folder)
+
+
 REPORT_INPUTS = ("transaction_lines", "transactions", "contracts", "blocks", "watchlist")
 
 

@@ -21,6 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import hot_key_join, hot_keys
 from ledgerlens.operators.pairs import pairs_within_groups
 
 # Functions of this module run inside Python tasks; shipping them by value
@@ -30,7 +31,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SHINGLE = 8
 BANDS = 40
 ROWS_PER_BAND = 7
-_MASK64 = (1 << 64) - 1
 
 
 def _hash_params(n: int, seed: int = 20250109) -> tuple[np.ndarray, np.ndarray]:
@@ -44,22 +44,22 @@ def _hash_params(n: int, seed: int = 20250109) -> tuple[np.ndarray, np.ndarray]:
 def shingle_keys(code: str | None) -> np.ndarray:
     """Distinct 8-character substrings after the first two characters, each packed into a uint64.
 
-    Eight ASCII characters are exactly eight bytes, so the packing is
-    injective; non-ASCII text falls back to hashing the substrings.
+    Eight ASCII characters are exactly eight bytes below 128, so their packing
+    is injective. A substring with another character gets a hash with the
+    highest bit set, which no packed substring has.
     """
     if code is None:
         return np.empty(0, dtype=np.uint64)
     body = code[2:]
     if len(body) < SHINGLE:
         return np.empty(0, dtype=np.uint64)
-    try:
-        raw = np.frombuffer(body.encode("ascii"), dtype=np.uint8)
-    except UnicodeEncodeError:
-        return np.unique(np.array([hash(body[i:i + SHINGLE]) & _MASK64
-                                   for i in range(len(body) - SHINGLE + 1)], dtype=np.uint64))
-    windows = np.lib.stride_tricks.sliding_window_view(raw, SHINGLE)
-    keys = windows.astype(np.uint64) << (np.arange(SHINGLE, dtype=np.uint64) * np.uint64(8))
-    return np.unique(np.bitwise_or.reduce(keys, axis=1))
+    letters = np.frombuffer(body.encode("utf-32-le"), dtype="<u4")
+    windows = np.lib.stride_tricks.sliding_window_view(letters, SHINGLE)
+    keys = np.bitwise_or.reduce(windows.astype(np.uint64) << (np.arange(SHINGLE, dtype=np.uint64) * np.uint64(8)), axis=1)
+    for i in np.flatnonzero((windows > 127).any(axis=1)):
+        digest = hashlib.blake2b(body[i:i + SHINGLE].encode(), digest_size=8).digest()
+        keys[i] = int.from_bytes(digest, "little") | 1 << 63
+    return np.unique(keys)
 
 
 def minhash_signature(keys: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -112,16 +112,17 @@ def bytecode_near_duplicates(contracts: DataFrame, threshold: float = 0.85) -> D
         F.col("signature").isNotNull())
     # Addresses with the same shingle set (same SHA-256 of the sorted set) form one group,
     # represented by its smallest address.
-    groups = sig.groupBy("shingle_set").agg(F.min("address").alias("rep"), F.first("signature").alias("signature"))
-    members = sig.select("shingle_set", F.col("address").alias("member")).join(
-        groups.select("shingle_set", "rep"), "shingle_set")
+    groups = sig.groupBy("shingle_set").agg(F.min("address").alias("rep"), F.first("signature").alias("signature"),
+                                            F.count(F.lit(1)).alias("n"))
+    clones = hot_keys(groups, "shingle_set", "n", contracts.count())
+    members = hot_key_join(sig.select("shingle_set", F.col("address").alias("member")),
+                           groups.select("shingle_set", "rep"), "shingle_set", "member", clones)
     reps = groups.select("rep", "signature")
-    bands = reps.select("rep", F.posexplode(F.transform(
+    bands = reps.select("rep", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
-        lambda i: F.xxhash64(i, F.slice("signature", i * ROWS_PER_BAND + 1, ROWS_PER_BAND)))).alias("band", "key"))
-    left = bands.select(F.col("rep").alias("a"), "band", "key")
-    right = bands.select(F.col("rep").alias("b"), "band", "key")
-    cand = left.join(right, ["band", "key"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
+        lambda i: F.xxhash64(i, F.slice("signature", i * ROWS_PER_BAND + 1, ROWS_PER_BAND)))).alias("bucket"))
+    cand = pairs_within_groups(bands, "bucket", "rep").select(
+        F.col("item_a").alias("a"), F.col("item_b").alias("b")).distinct()
     rep_code = code.select(F.col("address").alias("rep"), "bytecode")
     pairs = (cand.join(rep_code.withColumnRenamed("rep", "a").withColumnRenamed("bytecode", "code_a"), "a")
              .join(rep_code.withColumnRenamed("rep", "b").withColumnRenamed("bytecode", "code_b"), "b"))

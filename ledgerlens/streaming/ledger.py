@@ -22,14 +22,12 @@ from ledgerlens.functions import (
     wei_halves,
     wei_sum,
 )
-from ledgerlens.operators import contract_counts, has_at_most, salted_join
+from ledgerlens.operators import contract_counts, salted_join
 from ledgerlens.plans.loads import BLOCK_COLUMNS
 from ledgerlens.sources.tables import LAYOUTS
 from ledgerlens.streaming.runs import StreamPaths, overwrite_partitions, run_available
 
 WEI = "decimal(38,0)"
-# Largest (address, rows) table joined to a stream by broadcast.
-BROADCAST_CONTRACT_ROWS = 5_000_000
 
 
 def _month_upsert(path: str):
@@ -207,16 +205,12 @@ def contract_gas_totals(stream: DataFrame, contracts: DataFrame) -> DataFrame:
     The static side is collapsed to (address, rows) first, so the
     stream-static join emits at most one row per transaction and a repeated
     contracts row weighs through its count. Adaptive skew handling does not
-    run in streaming queries, so when the static side is too large to
-    broadcast the join is salted by transaction hash instead.
+    run in streaming queries, so the join is salted by transaction hash.
     """
     counts = contract_counts(contracts)
     t = stream.where(F.col("gas").isNotNull() & F.col("block_timestamp").isNotNull()
                      & F.col("to_address").isNotNull())
-    if has_at_most(counts, BROADCAST_CONTRACT_ROWS):
-        j = t.join(F.broadcast(counts), t["to_address"] == counts["address"], "inner")
-    else:
-        j = salted_join(t, counts, "to_address", "address", "hash")
+    j = salted_join(t, counts, "to_address", "address", "hash")
     return j.groupBy(utc_month_start("block_timestamp").alias("month_start")).agg(
         F.sum((F.col("gas").cast(WEI) * F.col("n_rows").cast(WEI)).cast(WEI)).alias("gas_total"),
         F.sum("n_rows").alias("matches"),

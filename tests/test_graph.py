@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 import pytest
 
 from ledgerlens import jobs
-from ledgerlens.operators.graph import bfs_hops, connected_components, pagerank
+from ledgerlens.operators import joins
+from ledgerlens.operators.graph import NotConverged, bfs_hops, connected_components, pagerank
 from tests.conftest import sf_dir
 
 
@@ -51,6 +52,13 @@ def test_pagerank_tiny_graph_with_dangling_node(spark):
         assert got[k] == pytest.approx(exp[i], rel=1e-8)
 
 
+def test_pagerank_that_does_not_settle_is_an_error(spark):
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 1.0), ("a", "c", 1.0)], "src string, dst string, w double")
+    nodes = edges.select(F.col("src").alias("id"))
+    with pytest.raises(NotConverged):
+        pagerank(nodes, edges, max_rounds=2, rounds_per_check=2)
+
+
 def _union_find(pairs, nodes):
     parent = {x: x for x in nodes}
 
@@ -99,36 +107,35 @@ def test_bfs_hops_shortest_distance(spark):
     assert got == {"a": 1, "b": 1, "c": 2, "d": 3}
 
 
-def test_pagerank_with_salted_hot_sources_matches_unsalted(spark):
+def test_pagerank_with_salted_hot_sources_matches_unsalted(spark, monkeypatch):
     # Made-up star-heavy graph: hub h sends to 60 leaves, leaves send back to h and to each other.
     rows = [("h", f"l{i}", 1.0 + i % 3) for i in range(60)] + [(f"l{i}", "h", 1.0) for i in range(0, 60, 2)]
     rows += [(f"l{i}", f"l{(i + 7) % 60}", 2.0) for i in range(1, 60, 3)]
     edges = spark.createDataFrame(rows, "src string, dst string, w double")
     nodes = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
     plain = {r["id"]: r["rank"] for r in pagerank(nodes, edges).collect()}
-    salted = {r["id"]: r["rank"] for r in pagerank(nodes, edges, hot_degree=10, salts=4).collect()}
+    monkeypatch.setattr(joins, "LEAST_HOT_ROWS", 10)
+    salted = {r["id"]: r["rank"] for r in pagerank(nodes, edges, salts=4).collect()}
     assert plain.keys() == salted.keys()
     for k in plain:
         assert salted[k] == pytest.approx(plain[k], rel=1e-9)
 
 
 def test_components_with_salted_hubs(spark, monkeypatch):
-    from ledgerlens.operators import graph
     # Made-up graph: hub "a" linked to 40 leaves, a separate chain x-y-z.
     rows = [("a", f"l{i:02d}") for i in range(40)] + [("x", "y"), ("y", "z")]
     edges = spark.createDataFrame(rows, "src string, dst string")
-    monkeypatch.setattr(graph, "HUB_DEGREE", 5)
+    monkeypatch.setattr(joins, "LEAST_HOT_ROWS", 5)
     got = {r["id"]: r["component"] for r in connected_components(edges).collect()}
     assert all(got[f"l{i:02d}"] == "a" for i in range(40)) and got["a"] == "a"
     assert got["y"] == "x" and got["z"] == "x"
 
 
 def test_bfs_hops_with_salted_hubs(spark, monkeypatch):
-    from ledgerlens.operators import graph
     # Made-up graph: source s is a hub with 30 direct receivers, one of which continues a chain.
     rows = [("s", f"r{i:02d}") for i in range(30)] + [("r00", "t1"), ("t1", "t2"), ("t2", "t3")]
     edges = spark.createDataFrame(rows, "src string, dst string")
     sources = spark.createDataFrame([("s",)], "id string")
-    monkeypatch.setattr(graph, "HUB_DEGREE", 3)
+    monkeypatch.setattr(joins, "LEAST_HOT_ROWS", 3)
     got = {r["id"]: r["hops"] for r in bfs_hops(edges, sources, 3).collect()}
     assert got == {**{f"r{i:02d}": 1 for i in range(30)}, "t1": 2, "t2": 3}

@@ -50,6 +50,16 @@ def test_planted_near_copies(spark):
     assert not any("0xd" in p for p in got)
 
 
+def test_a_foreign_character_changes_only_its_own_substrings(spark):
+    # Made-up code: the same random body, once with a letter outside ASCII in the middle.
+    body = "".join(np.random.default_rng(5).choice(list("0123456789abcdef"), 4000))
+    odd = body[:2000] + "é" + body[2001:]
+    assert len(np.setdiff1d(shingle_keys("0x" + odd), shingle_keys("0x" + body))) == 8
+    rows = [("0xa", "0x" + body, 1), ("0xb", "0x" + odd, 1)]
+    df = spark.createDataFrame(rows, "address string, bytecode string, block_number long")
+    assert [r["address_b"] for r in bytecode_near_duplicates(df).collect()] == ["0xb"]
+
+
 def test_pairs_within_a_large_group_are_complete_and_unique(spark):
     from ledgerlens.operators.pairs import pairs_within_groups
     # Made-up groups: one of 120 members (split into several buckets) and one of 3.
