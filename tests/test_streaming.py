@@ -112,13 +112,15 @@ def test_incremental_stats_count_cross_batch_copies_once(spark, split_tables, du
     assert_same_rows(streams.read_incremental_monthly_stats(spark, paths).collect(), expected)
 
 
-def test_contract_gas_salted_path_equals_broadcast_path(spark, monkeypatch):
+def test_contract_gas_equals_a_plain_join(spark, duck_mid):
     tx = load_table(spark, sf_dir("sf0.01"), "transactions")
     contracts = load_table(spark, sf_dir("sf0.01"), "contracts")
-    broadcast = streams.contract_gas_totals(tx, contracts).collect()
-    monkeypatch.setattr(streams, "BROADCAST_CONTRACT_ROWS", 0)
-    salted = streams.contract_gas_totals(tx, contracts).collect()
-    assert_same_rows(salted, broadcast)
+    totals = [(int(r["gas_total"]), r["matches"]) for r in streams.contract_gas_totals(tx, contracts).collect()]
+    expected = duck_mid.execute(
+        "SELECT sum(t.gas)::HUGEINT, count(*) FROM transactions t JOIN contracts c ON c.address = t.to_address "
+        "WHERE t.gas IS NOT NULL AND t.block_timestamp IS NOT NULL "
+        "GROUP BY date_trunc('month', make_timestamp(t.block_timestamp * 1000000))").fetchall()
+    assert sorted(totals) == sorted((int(g), n) for g, n in expected)
 
 
 def test_stream_job_reads_a_folder_export(spark):
