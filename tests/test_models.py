@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from ledgerlens import jobs
+from ledgerlens.operators import joins
 from ledgerlens.plans import models
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources import load_table
@@ -109,7 +110,7 @@ def test_anomaly_scores_match_pandas(spark):
 def test_anomaly_scores_same_when_senders_are_salted(spark, monkeypatch):
     base = sf_dir("sf0.001")
     plain = {r["hash"]: r["score"] for r in jobs.value_anomaly_scores(spark, base).collect()}
-    monkeypatch.setattr(models, "HEAVY_SENDER_ROWS", 2)
+    monkeypatch.setattr(joins, "LEAST_HOT_ROWS", 2)
     salted = {r["hash"]: r["score"] for r in jobs.value_anomaly_scores(spark, base).collect()}
     assert salted.keys() == plain.keys()
     assert all(salted[h] == pytest.approx(plain[h], abs=1e-12) for h in plain)
