@@ -124,23 +124,22 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
 
     Implements the large-star / small-star scheme (Kiveris et al., 2014):
     large-star links every larger neighbour of a node to the node's smallest
-    neighbour, small-star links every smaller-or-equal neighbour to the
-    smallest of them; alternating the two converges in O(log^2 n) rounds to
-    stars centred on each component's minimum. ``edges(src, dst)`` are
-    undirected; ``nodes(id)`` adds isolated nodes.
+    neighbour, small-star links every smaller neighbour to the smallest of
+    them; alternating the two converges in O(log^2 n) rounds to stars centred
+    on each component's minimum. ``edges(src, dst)`` are undirected;
+    ``nodes(id)`` adds isolated nodes.
     """
-    e = _checkpoint(_undirected(edges))
+    larger, smaller = F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    e = _checkpoint(edges.where(F.col("src") != F.col("dst")).select(larger, smaller).distinct())
     while True:
-        n = e.count()
-        small = _checkpoint(_small_star(_large_star(e, n), n))
-        same = _same_edges(e, small)
-        e = small
-        if same:
+        stars = _checkpoint(_neighbourhoods(e))
+        # In a forest of stars every node is a centre or has one neighbour, its centre.
+        loose = (F.col("below") > 1) | (F.col("below") == 1) & (F.col("above") > 0)
+        n, unsettled = stars.agg(F.sum("below"), F.count_if(loose)).first()
+        if not unsettled:
             break
-    labels = e.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("__m")).select(
-        "id", F.least(F.col("id"), F.col("__m")).alias("component"))
-    centres = labels.select(F.col("component").alias("id"), F.col("component")).distinct()
-    labelled = labels.unionByName(centres).groupBy("id").agg(F.min("component").alias("component"))
+        e = _checkpoint(_small_star(_large_star(e, stars, n), n))
+    labelled = stars.select("id", F.col("least").alias("component"))
     if nodes is not None:
         everyone = nodes.select("id").distinct()
         labelled = everyone.join(labelled, "id", "left").select(
@@ -148,52 +147,30 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     return labelled
 
 
-def _fingerprint(e: DataFrame):
-    """Edge count and the sum of 64-bit edge hashes: equal sets always agree."""
-    return e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+def _neighbourhoods(e: DataFrame) -> DataFrame:
+    """``id``, the ``least`` of a node and its neighbours, and how many of these are ``below`` and ``above`` it.
 
-
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
-    """Exact set equality of two edge sets; cheap fingerprints rule out most differences first."""
-    if tuple(_fingerprint(a)) != tuple(_fingerprint(b)):
-        return False
-    differing = (
-        a.withColumn("__l", F.lit(True)).join(b.withColumn("__r", F.lit(True)), ["src", "dst"], "full")
-        .where(F.col("__l").isNull() | F.col("__r").isNull()).limit(1).count()
-    )
-    return differing == 0
-
-
-def _undirected(edges: DataFrame) -> DataFrame:
-    """Both directions of every non-loop edge, once."""
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
-
-def _star_minimum(e: DataFrame) -> DataFrame:
-    """Per node: the smallest of itself and its neighbours in ``e``, and its degree."""
-    return e.groupBy("src").agg(F.min("dst").alias("__m"), F.count(F.lit(1)).alias("__deg")).select(
-        "src", F.least(F.col("src"), F.col("__m")).alias("__m"), "__deg")
-
-
-def _join_minimum(e: DataFrame, m: DataFrame, n: int) -> DataFrame:
-    """Each edge with its source's minimum; the edges of hubs are split by neighbour. ``n`` is the number of edges."""
-    return hot_key_join(e, m.select("src", "__m"), "src", "dst", hot_keys(m, "src", "__deg", n))
+    Edges lead from the larger node ``src`` to the smaller ``dst``.
+    """
+    ends = F.explode(F.array(
+        F.struct(F.col("src").alias("id"), F.lit(1).alias("below")), F.struct(F.col("dst").alias("id"), F.lit(0).alias("below"))))
+    return e.select("dst", ends.alias("end")).groupBy(F.col("end.id").alias("id")).agg(
+        F.min("dst").alias("least"), F.sum("end.below").alias("below"), F.sum(1 - F.col("end.below")).alias("above"))
 
 
-def _large_star(e: DataFrame, n: int) -> DataFrame:
-    m = _star_minimum(e)
-    out = _join_minimum(e.where(F.col("dst") > F.col("src")), m, n).select(
-        F.col("dst").alias("src"), F.col("__m").alias("dst"))
-    return _undirected(out)
+def _large_star(e: DataFrame, stars: DataFrame, n: int) -> DataFrame:
+    """Links every node to the least neighbour of each smaller one; ``n`` is the number of edges."""
+    centres = stars.select(F.col("id").alias("dst"), "least", "above")
+    return hot_key_join(e, centres.drop("above"), "dst", "src", hot_keys(centres, "dst", "above", n)).select(
+        "src", F.col("least").alias("dst")).distinct()
 
 
 def _small_star(e: DataFrame, n: int) -> DataFrame:
-    le = e.where(F.col("dst") <= F.col("src"))
-    m = _star_minimum(le)
-    out = _join_minimum(le, m, n).select(F.col("dst").alias("src"), F.col("__m").alias("dst"))
-    own = m.select("src", F.col("__m").alias("dst"))
-    return _undirected(out.unionByName(own))
+    """Links every node and its smaller neighbours to the least of them."""
+    least = e.groupBy("src").agg(F.min("dst").alias("least"), F.count(F.lit(1)).alias("n"))
+    linked = hot_key_join(e, least.drop("n"), "src", "dst", hot_keys(least, "src", "n", n))
+    own = F.when(F.col("dst") == F.col("least"), F.col("src")).otherwise(F.col("dst"))
+    return linked.select(own.alias("src"), F.col("least").alias("dst")).distinct()
 
 
 def bfs_hops(edges: DataFrame, sources: DataFrame, max_hops: int = 3) -> DataFrame:
