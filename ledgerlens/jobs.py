@@ -1,7 +1,8 @@
 """Job functions: each reads the export tables under a folder and runs one analysis.
 
 Every function takes ``(spark, base)`` where ``base`` is a folder holding the
-exports as ``{name}.parquet`` and returns a lazy DataFrame. Jobs that must
+exports as ``{name}.parquet`` or ``{name}.csv`` (streams: Parquet only) and
+returns a lazy DataFrame. Jobs that must
 write (loads, streams, reports) use folders under the session's
 ``spark.checkpoint.dir`` and return what they wrote.
 """
@@ -17,7 +18,7 @@ from ledgerlens.plans import (
     addresses, blocks, contracts, gas, graphs, loads, models, quality, reports, similarity, value,
 )
 from ledgerlens.session import new_work_dir
-from ledgerlens.sources import load_table
+from ledgerlens.sources import load_export
 from ledgerlens.sources.sinks import write_lines, write_single_file
 from ledgerlens.sources.tables import table_path
 from ledgerlens.streaming import ledger as streams
@@ -40,7 +41,7 @@ def _after_writing(spark: SparkSession, df: DataFrame, job: str, write: Callable
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return load_table(spark, base, name)
+    return load_export(spark, base, name)
 
 
 # Transactions: value and counts

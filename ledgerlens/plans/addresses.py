@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import ascii_lower, exact_ratio, utc_month_start
@@ -135,16 +135,19 @@ GROUP BY month_start ORDER BY month_start
 
 
 def sender_retention_cohorts(tx: DataFrame) -> DataFrame:
-    """Senders first seen in a month that send again ``months_after`` calendar months later."""
-    first = _first_months(tx)
+    """Senders first seen in a month that send again ``months_after`` calendar months later.
+
+    The table is read once, into one row per sender and month. Every sender is
+    active in its first month, so month 0 of a cohort holds all of it.
+    """
     active = tx.where(F.col("block_timestamp").isNotNull()).select(
         "from_address", utc_month_start("block_timestamp").alias("m")).distinct()
-    j = active.join(first, "from_address")
+    first = active.withColumn("cohort_month", F.min("m").over(Window.partitionBy("from_address")))
     after = ((F.year("m") - F.year("cohort_month")) * 12 + F.month("m") - F.month("cohort_month")).cast("int")
-    cells = j.groupBy("cohort_month", after.alias("months_after")).agg(
+    cells = first.groupBy("cohort_month", after.alias("months_after")).agg(
         F.count(F.lit(1)).alias("active_senders"))
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    return cells.join(sizes, "cohort_month").orderBy("cohort_month", "months_after")
+    size = F.max(F.when(F.col("months_after") == 0, F.col("active_senders"))).over(Window.partitionBy("cohort_month"))
+    return cells.withColumn("cohort_size", size).orderBy("cohort_month", "months_after")
 
 
 SENDER_RETENTION_COHORTS_SQL = f"""

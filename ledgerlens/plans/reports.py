@@ -12,7 +12,7 @@ from ledgerlens.plans import blocks as block_plans
 from ledgerlens.plans import contracts as contract_plans
 from ledgerlens.plans import gas as gas_plans
 from ledgerlens.plans import value as value_plans
-from ledgerlens.sources import load_table, read_lines
+from ledgerlens.sources import load_export, read_lines
 from ledgerlens.sources.csv import read_csv_export
 from ledgerlens.sources.tables import LAYOUTS
 from ledgerlens.sources.sinks import export_series_csv, run_folder, write_lines, write_single_file
@@ -78,7 +78,7 @@ REPORT_INPUTS = ("transaction_lines", "transactions", "contracts", "blocks", "wa
 
 def load_report_inputs(spark: SparkSession, tables: str | dict[str, str], input_format: str = "parquet"
                        ) -> dict[str, DataFrame]:
-    """The report's inputs from a folder of ``{table}.parquet`` files or from one path per table.
+    """The report's inputs from a folder of ``{table}.parquet`` or ``{table}.csv`` exports, or from one path per table.
 
     With ``input_format="csv"`` each path is a headered CSV export bound by
     position (the raw transactions lines are read as plain text) and the
@@ -87,13 +87,11 @@ def load_report_inputs(spark: SparkSession, tables: str | dict[str, str], input_
     out = {}
     for name in REPORT_INPUTS:
         if isinstance(tables, str):
-            out[name] = load_table(spark, tables, name)
+            out[name] = load_export(spark, tables, name)
         elif input_format == "parquet":
             out[name] = spark.read.parquet(tables[name]).select(*LAYOUTS[name])
         elif name == "transaction_lines":
             out[name] = read_lines(spark, tables[name])
-        elif name == "watchlist":
-            out[name] = spark.read.option("header", True).csv(tables[name]).toDF(*LAYOUTS[name])
         else:
             out[name] = read_csv_export(spark, tables[name], name)
     return out

@@ -114,7 +114,8 @@ def bytecode_near_duplicates(contracts: DataFrame, threshold: float = 0.85) -> D
     # represented by its smallest address.
     groups = sig.groupBy("shingle_set").agg(F.min("address").alias("rep"), F.first("signature").alias("signature"),
                                             F.count(F.lit(1)).alias("n"))
-    clones = hot_keys(groups, "shingle_set", "n", contracts.count())
+    rows = contracts.count()
+    clones = hot_keys(groups, "shingle_set", "n", rows)
     members = hot_key_join(sig.select("shingle_set", F.col("address").alias("member")),
                            groups.select("shingle_set", "rep"), "shingle_set", "member", clones)
     reps = groups.select("rep", "signature")
@@ -129,11 +130,13 @@ def bytecode_near_duplicates(contracts: DataFrame, threshold: float = 0.85) -> D
     jac = F.pandas_udf(exact_jaccard, "double")
     scored = pairs.select("a", "b", jac("code_a", "code_b").alias("similarity")).where(
         F.col("similarity") >= threshold)
-    group_members = members.select("rep", "member")
-    across = (scored.join(group_members.withColumnRenamed("rep", "a").withColumnRenamed("member", "ma"), "a")
-              .join(group_members.withColumnRenamed("rep", "b").withColumnRenamed("member", "mb"), "b")
-              .select(F.least("ma", "mb").alias("address_a"), F.greatest("ma", "mb").alias("address_b"),
-                      "similarity"))
+    # Large clone groups are split by member on either side of a pair.
+    large = hot_keys(groups, "rep", "n", rows)
+    across = scored
+    for rep, member in (("a", "ma"), ("b", "mb")):
+        own = members.select(F.col("rep").alias(rep), F.col("member").alias(member))
+        across = hot_key_join(own, across, rep, member, large.withColumnRenamed("rep", rep))
+    across = across.select(F.least("ma", "mb").alias("address_a"), F.greatest("ma", "mb").alias("address_b"), "similarity")
     within = pairs_within_groups(members, "rep", "member").select(
         F.col("item_a").alias("address_a"), F.col("item_b").alias("address_b"), F.lit(1.0).alias("similarity"))
     return across.unionByName(within)

@@ -7,11 +7,13 @@ from ledgerlens.sources.lines import (
     read_lines,
     transactions_from_lines,
 )
+from ledgerlens.sources.exports import load_export
 
 __all__ = [
     "LAYOUTS",
     "TRANSACTION_FIELDS",
     "line_fields",
+    "load_export",
     "load_table",
     "read_lines",
     "table_path",

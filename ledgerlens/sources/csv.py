@@ -29,6 +29,8 @@ class WidthMismatch(ValueError):
 def _target_types(table: str) -> dict[str, str]:
     if table == "contracts":
         return _CONTRACT_TYPES
+    if table == "watchlist":
+        return {}
     schema = StructType.fromDDL(SCHEMAS[table])
     return {f.name: f.dataType.simpleString() for f in schema.fields}
 

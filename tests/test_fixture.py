@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerlens.plans import addresses
 from ledgerlens.plans import blocks as block_plans
 from ledgerlens.plans import contracts as contract_plans
 from ledgerlens.plans import gas as gas_plans
@@ -58,6 +59,25 @@ def rows(df):
     return [tuple(r) for r in df.collect()]
 
 
+def test_retention_counts_each_sender_once_a_month(spark):
+    # Made-up senders: a sends in December (twice) and February, b in December, c from January on.
+    sent = [("a", 1512086400), ("a", 1514764799), ("a", 1517443200), ("b", 1512086400), ("c", 1514764800), ("d", None)]
+    got = rows(addresses.sender_retention_cohorts(spark.createDataFrame(sent, "from_address string, block_timestamp bigint")))
+    assert [(str(month), after, active, size) for month, after, active, size in got] == [
+        ("2017-12-01", 0, 2, 2), ("2017-12-01", 2, 1, 2), ("2018-01-01", 0, 1, 1)]
+
+
+def test_blocks_by_miner_and_height(spark):
+    # Made-up blocks: number, hash, miner, gas limit, gas used; the first row is exported twice, height 2 has two blocks.
+    held = [(1, "h1", "m1", 100, 50), (1, "h1", "m1", 100, 50), (2, "h2", "m1", 100, 100), (2, "h3", "m2", 200, 50)]
+    made = spark.createDataFrame(
+        [(n, h, "p", "n", "", "", "", "", "", miner, 1, None, 10, "0x", limit, used, 1514764800, 0, None)
+         for n, h, miner, limit, used in held], SCHEMAS["blocks"])
+    assert [r["number"] for r in block_plans.competing_blocks(made).collect()] == [2]
+    shares = {r["miner"]: r["share"] for r in block_plans.miner_monthly_share(made).collect()}
+    assert shares == pytest.approx({"m1": 2 / 3, "m2": 1 / 3})
+
+
 def test_monthly_value_stats(ledger):
     got = rows(value_plans.monthly_value_stats(ledger["lines"]))
     assert got == [("12/2017", pytest.approx(1e19), 2), ("01/2018", pytest.approx(2.5e18), 4)]

@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from ledgerlens import jobs
 from ledgerlens.plans import blocks as block_plans
 from ledgerlens.plans import contracts as contract_plans
 from ledgerlens.plans import gas as gas_plans
@@ -48,6 +50,24 @@ def test_csv_exports_match_parquet(spark):
                      block_plans.top_miners_by_size(pb).collect())
 
 
+def test_jobs_read_folders_of_csv_exports(spark, tmp_path):
+    for table in ("transactions", "contracts", "blocks", "watchlist"):
+        df = load_table(spark, sf_dir("sf0.001"), table)
+        if table == "contracts":
+            df = df.withColumn("function_sighashes", F.concat_ws(";", "function_sighashes"))
+        (df.write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(str(tmp_path / f"{table}.csv")))
+    load_table(spark, sf_dir("sf0.001"), "transaction_lines").write.text(str(tmp_path / "transaction_lines.csv"))
+    for job in (jobs.monthly_value_stats, jobs.top_contracts_by_value, jobs.top_miners_by_size, jobs.contract_type_counts,
+                jobs.monthly_avg_gas_price, jobs.monthly_avg_contract_gas, jobs.monthly_avg_cohort_gas, jobs.block_overhead_bits):
+        assert_same_rows(job(spark, str(tmp_path)).collect(), job(spark, sf_dir("sf0.001")).collect())
+
+
+def test_a_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="blocks.parquet"):
+        jobs.top_miners_by_size(spark, str(tmp_path))
+
+
 def test_wrong_header_width_is_an_error(spark):
     path = tempfile.mkdtemp(prefix="csv-bad-") + "/x.csv"
     with open(path, "w") as fh:
