@@ -38,11 +38,13 @@ def _distances(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def _spread_out(rows: np.ndarray, n: int) -> np.ndarray:
-    """Picks ``n`` rows, each as far as possible from those before it."""
+    """Picks up to ``n`` different rows, each as far as possible from those before it; ends when all others are copies."""
     chosen, gap = [0], _distances(rows, rows[:1])[:, 0]
-    while len(chosen) < min(n, len(rows)):
+    gap[0] = 0
+    while len(chosen) < n and gap.max() > 0:
         chosen.append(int(np.argmax(gap)))
         gap = np.minimum(gap, _distances(rows, rows[chosen[-1:]])[:, 0])
+        gap[chosen] = 0  # also where rounding leaves a row a little away from itself
     return np.array(chosen)
 
 

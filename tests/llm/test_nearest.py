@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import permutations
 from math import floor
 
 import pytest
@@ -25,6 +26,17 @@ def test_matches_scoring_every_pair(spark, block):
     assert {tuple(r) for r in top_k(df, df.where("vec_id % 5 = 0"), block=block).collect()} == want
 
 
+def test_few_distinct_vectors(spark):
+    distinct = list(permutations([1, 2, 3, 5]))[:20]  # of one length, so each scores highest with its copies
+    rows = [(i, distinct[i % 20]) for i in range(100)]
+    df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in rows], "vec_id long, embedding array<double>")
+    want = set()
+    for q, own in rows:
+        scored = sorted((-sum(a * b for a, b in zip(own, v)), i) for i, v in rows if i != q)
+        want |= {(q, r + 1, i, -s) for r, (s, i) in enumerate(scored[:10])}
+    assert {tuple(r) for r in top_k(df, df, scale=1).collect()} == want
+
+
 def test_fewer_vectors_than_k_and_none(spark):
     df = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, embedding array<double>")
     assert len(top_k(df, df).collect()) == 2
