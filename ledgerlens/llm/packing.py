@@ -36,28 +36,32 @@ def load_encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
     """Turns texts into token ids with a byte-level BPE file of the tokenizers library.
 
     Where ids follow the order of the merges, tiktoken gives the same ids
-    several times faster; otherwise the file's own library encodes. Special
-    tokens' names in a text are ordinary text.
+    several times faster; otherwise the file's own library encodes. The name of
+    an added token, such as ``<|endoftext|>``, becomes that token's id wherever
+    a text holds it.
     """
     if path not in _encoders:
         with open(path, encoding="utf-8") as f:
-            model = json.load(f)["model"]
-        vocabulary, merges = model["vocab"], model["merges"]
+            file = json.load(f)
+        vocabulary, merges = file["model"]["vocab"], file["model"]["merges"]
+        added = file.get("added_tokens") or []
+        plain = not any(t.get(k) for t in added for k in ("single_word", "lstrip", "rstrip"))
+        apart = not any(a is not b and b["content"].startswith(a["content"]) for a in added for b in added)
         pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
-        if all(vocabulary.get(a + b) == 256 + k for k, (a, b) in enumerate(pairs)):
+        if plain and apart and all(vocabulary.get(a + b) == 256 + k for k, (a, b) in enumerate(pairs)):
             import tiktoken
 
             printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
             others = [b for b in range(256) if b not in printable]
             byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
             ranks = {bytes(byte[c] for c in t): i for t, i in vocabulary.items() if i < 256 + len(pairs)}
-            encoding = tiktoken.Encoding("file", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-            _encoders[path] = lambda texts: [encoding.encode_ordinary(t) for t in texts]
+            encoding = tiktoken.Encoding("file", pat_str=_SPLIT, mergeable_ranks=ranks,
+                                         special_tokens={t["content"]: t["id"] for t in added})
+            _encoders[path] = lambda texts: [encoding.encode(t, allowed_special="all") for t in texts]
         else:
             from tokenizers import Tokenizer
 
             tokenizer = Tokenizer.from_file(path)
-            tokenizer.encode_special_tokens = True
             _encoders[path] = lambda texts: [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
     return _encoders[path]
 

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from ledgerlens.llm.packing import pack, pack_documents, token_pieces
 
 TEXTS = [None, "", "Hello  world\n\n it's 1234 naïve — ok  ", "<|endoftext|> a", "\t \n x", "word " * 3000, "日本語 text",
-         "a" * 5000, "  " * 700]
+         "a" * 5000, "  " * 700, "one  <|endoftext|><|endoftext|>\n\nb <|endoftext"]
 
 
 def docs(spark):
@@ -19,7 +19,6 @@ def docs(spark):
 
 def test_pieces_hold_the_tokens_in_order(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     found = defaultdict(list)
     for r in token_pieces(docs(spark), with_ids=True).orderBy("doc_id", "piece").collect():
         assert len(r.ids) == r.length <= 1024 and r.start == len(found[r.doc_id])
