@@ -30,9 +30,20 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """Keeps the document with the smallest id of every group of near duplicates, and one row of it.
+
+    Rows without an id, and rows whose id stands for several texts, are grouped
+    under a hash of their content, which comes after ordinary ids.
+    """
+    texts = F.xxhash64("text")
+    reused = stored(docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("reused_id")).agg(
+        (F.min(texts) != F.max(texts)).alias("differs")).where("differs").select("reused_id"), "reused-ids")
+    content = F.xxhash64(*docs.columns).bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    unclear = F.col("doc_id").isNull() | F.col("reused_id").isNotNull()
+    named = docs.join(reused, F.col("doc_id") == F.col("reused_id"), "left").withColumn(
+        "row_key", F.when(unclear, content).otherwise(F.col("doc_id")))
+    kept = near_duplicates(named, "row_key").where("kept").select(F.col("doc_id").alias("row_key"))
+    return named.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def at_target_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
