@@ -5,16 +5,18 @@ and the punctuation of its blocks and not with their number, as prose stands in
 few long blocks and menus in many short ones. The ratios are smoothed with those
 of the container that the path lies in, so a heading or a short paragraph counts
 with the article around it, and paths far below the best container are dropped.
-Parts that a page itself marks as menus, adverts and the like never take part.
+Parts that a page itself marks as menus, adverts and the like never take part,
+unless such a part, like a form around the whole page, holds most of the prose.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 from math import log1p
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +34,7 @@ _PUNCTUATION = re.compile(r"[.,;:!?…、。，]")
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp "
               "small span strike strong sub sup time tt u var wbr br".split())
-_ASIDE = set("nav footer aside form head button select menu dialog object audio video canvas".split())
+_ASIDE = set("nav footer aside head button select menu dialog object audio video canvas".split())
 _ASIDE_NAMES = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
                    "cookie cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo promotion "
                    "related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
@@ -43,34 +45,66 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
 _CONTAINERS = {"ul", "ol", "dl", "table", "div", "section", "article", "main", "body", "blockquote"}
 
 
-def _aside(tag: str, more: str, within_article: bool) -> bool:
+class _Part(NamedTuple):
+    text: str
+    linked: bool
+    marked: tuple[int, ...]  # places of the marked elements around it
+    in_article: bool
+
+
+def _marked(tag: str, more: str, above: set[str]) -> bool:
+    """Whether an element's kind or names speak against an article in it."""
+    if tag in ("html", "body", "main") or tag == "article" and "article" not in above:
+        return False
     names = {w for m in _NAMES.findall(more) for w in re.split(r"[^a-z0-9]+", m.lower())} if more else set()
     headed = tag in _HEADERS or not _HEADERS.isdisjoint(names)
-    return tag in _ASIDE or not _ASIDE_NAMES.isdisjoint(names) or headed and not within_article
+    return tag == "form" or not _ASIDE_NAMES.isdisjoint(names) or headed and above.isdisjoint(("article", "main"))
+
+
+def _wrappers(parts: list[_Part]) -> set[int]:
+    """Marked elements with most of the page's prose, unless an article beside them has a good part of it."""
+    prose = [p for p in parts if not p.linked and (len(p.text) > 80 or _PUNCTUATION.search(p.text))]
+    held: Counter[int] = Counter()
+    for part in prose:
+        for number in part.marked:
+            held[number] += len(part.text)
+    total, found = sum(len(p.text) for p in prose), set()
+    for number in sorted(held):  # outer elements first
+        if 2 * held[number] > total:
+            beside = sum(len(p.text) for p in prose if p.in_article and found.issuperset(p.marked))
+            if held[number] > 4 * beside:
+                found.add(number)
+    return found
 
 
 def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
     """Path, text and length of the links of every block outside the parts marked as asides."""
-    stack: list[tuple[str, bool]] = []  # open elements, and whether each lies in an aside
-    parts: list[str] = []
-    linked = 0
-
-    def flush() -> Iterator[tuple[tuple[str, ...], str, int]]:
-        nonlocal linked
-        text = " ".join("".join(parts).split())
-        if text:
-            yield tuple(t for t, _ in stack if t not in _INLINE), text, linked
+    blocks = list(_all_blocks(html))
+    wrappers = _wrappers([p for _, parts in blocks for p in parts])
+    for path, parts in blocks:
+        own = [p for p in parts if wrappers.issuperset(p.marked)]
+        if text := " ".join("".join(unescape(p.text) for p in own).split()):
+            yield path, text, sum(len(p.text) for p in own if p.linked)
+
+
+def _all_blocks(html: str) -> Iterator[tuple[tuple[str, ...], list[_Part]]]:
+    """Path and parts of every block outside elements that never hold an article."""
+    stack: list[tuple[str, bool, tuple[int, ...]]] = []  # open elements, whether they are left out, marked ones around
+    parts: list[_Part] = []
+
+    def flush() -> Iterator[tuple[tuple[str, ...], list[_Part]]]:
+        if parts:
+            yield tuple(t for t, _, _ in stack if t not in _INLINE), parts.copy()
         parts.clear()
-        linked = 0
 
     for token in _TOKEN.finditer(html):
         text, tag = token["text"], (token["tag"] or "").lower()
         if text:
             if not (stack and stack[-1][1]):
-                parts.append(unescape(text))
-                linked += len(text) if any(t == "a" for t, _ in stack[-3:]) else 0
+                parts.append(_Part(text, any(t == "a" for t, _, _ in stack[-3:]), stack[-1][2] if stack else (),
+                                   any(t in ("article", "main") for t, _, _ in stack)))
         elif tag == "br":
-            parts.append(" ")
+            parts.append(_Part(" ", False, (), False))
         elif tag:
             if tag not in _INLINE:
                 yield from flush()
@@ -89,9 +123,10 @@ def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
                         break
                     if stack[k][0] in _CONTAINERS:
                         break
-                inside = bool(stack) and stack[-1][1]
-                article = any(t in ("article", "main") for t, _ in stack)
-                stack.append((tag, inside or _aside(tag, token["more"], article)))
+                _, inside, marked = stack[-1] if stack else ("", False, ())
+                if _marked(tag, token["more"], {t for t, _, _ in stack}):
+                    marked = (*marked, token.start())
+                stack.append((tag, tag in _ASIDE or inside and tag != "body", marked))
     yield from flush()
 
 

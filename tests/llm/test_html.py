@@ -19,6 +19,18 @@ def test_page_without_marked_parts():
     assert main_text(page) == f"{PROSE}\n{PROSE}"
 
 
+def test_wrappers_named_like_asides():
+    rest = '<nav><a href="/">Home</a></nav><div class="comments"><p>So true, I say.</p></div>'
+    text = f"<h1>Title</h1><p>{PROSE}</p><p>{PROSE}</p>"
+    want = f"Title\n{PROSE}\n{PROSE}"
+    assert main_text(f'<body class="has-sidebar">{rest}<div>{text}</div></body>') == want
+    assert main_text(f'<body><div id="search-results">{text}</div>{rest}</body>') == want
+    assert main_text(f'<body><form action="/"><div class="with-menu">{rest}<div>{text}</div></div></form></body>') == want
+    assert main_text(f'<main class="social"><article class="post widget">{text}</article>{rest}</main>') == want
+    thread = f'<div class="comments"><p>{PROSE} {PROSE} {PROSE}</p></div>'
+    assert main_text(f"<body><article>{text}</article>{thread}</body>") == want
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain words, no tags."), (4, "<p>cut of"), (5, "<"), (6, "<nav>x</nav>"), (7, "a <b>b</b>c &am")]
     df = spark.createDataFrame([(*r, "clash") for r in rows], "page_id long, html string, text string")
