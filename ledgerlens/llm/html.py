@@ -5,6 +5,7 @@ and the punctuation of its blocks and not with their number, as prose stands in
 few long blocks and menus in many short ones. The ratios are smoothed with those
 of the container that the path lies in, so a heading or a short paragraph counts
 with the article around it, and paths far below the best container are dropped.
+Lists, tables and links then follow the nearest element that holds chosen prose.
 Parts that a page itself marks as menus, adverts and the like never take part,
 unless such a part, like a form around the whole page, holds most of the prose.
 """
@@ -42,6 +43,8 @@ _HEADERS = {"header", "masthead"}
 # Opening one of these closes an open element of the named kinds.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
+# Elements that a page is divided into, as opposed to parts of a text such as lists.
+_SECTIONS = set("html body div section article main form center td th".split())
 _CONTAINERS = {"ul", "ol", "dl", "table", "div", "section", "article", "main", "body", "blockquote"}
 
 
@@ -77,32 +80,41 @@ def _wrappers(parts: list[_Part]) -> set[int]:
     return found
 
 
-def _blocks(html: str) -> Iterator[tuple[tuple[str, ...], str, int]]:
-    """Path, text and length of the links of every block outside the parts marked as asides."""
+class _Block(NamedTuple):
+    path: tuple[str, ...]
+    places: tuple[int, ...]  # where each element of the path begins
+    text: str
+    linked: int  # length of the links
+
+
+def _blocks(html: str) -> Iterator[_Block]:
+    """Every block outside the parts marked as asides."""
     blocks = list(_all_blocks(html))
-    wrappers = _wrappers([p for _, parts in blocks for p in parts])
-    for path, parts in blocks:
+    wrappers = _wrappers([p for *_, parts in blocks for p in parts])
+    for path, places, parts in blocks:
         own = [p for p in parts if wrappers.issuperset(p.marked)]
         if text := " ".join("".join(unescape(p.text) for p in own).split()):
-            yield path, text, sum(len(p.text) for p in own if p.linked)
+            yield _Block(path, places, text, sum(len(p.text) for p in own if p.linked))
 
 
-def _all_blocks(html: str) -> Iterator[tuple[tuple[str, ...], list[_Part]]]:
-    """Path and parts of every block outside elements that never hold an article."""
-    stack: list[tuple[str, bool, tuple[int, ...]]] = []  # open elements, whether they are left out, marked ones around
+def _all_blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], list[_Part]]]:
+    """Path, places and parts of every block outside elements that never hold an article."""
+    # Open elements, whether they are left out, the marked ones around them, and their places.
+    stack: list[tuple[str, bool, tuple[int, ...], int]] = []
     parts: list[_Part] = []
 
-    def flush() -> Iterator[tuple[tuple[str, ...], list[_Part]]]:
+    def flush() -> Iterator[tuple[tuple[str, ...], tuple[int, ...], list[_Part]]]:
         if parts:
-            yield tuple(t for t, _, _ in stack if t not in _INLINE), parts.copy()
+            blocks = [x for x in stack if x[0] not in _INLINE]
+            yield tuple(x[0] for x in blocks), tuple(x[3] for x in blocks), parts.copy()
         parts.clear()
 
     for token in _TOKEN.finditer(html):
         text, tag = token["text"], (token["tag"] or "").lower()
         if text:
             if not (stack and stack[-1][1]):
-                parts.append(_Part(text, any(t == "a" for t, _, _ in stack[-3:]), stack[-1][2] if stack else (),
-                                   any(t in ("article", "main") for t, _, _ in stack)))
+                parts.append(_Part(text, any(t == "a" for t, *_ in stack[-3:]), stack[-1][2] if stack else (),
+                                   any(t in ("article", "main") for t, *_ in stack)))
         elif tag == "br":
             parts.append(_Part(" ", False, (), False))
         elif tag:
@@ -123,10 +135,10 @@ def _all_blocks(html: str) -> Iterator[tuple[tuple[str, ...], list[_Part]]]:
                         break
                     if stack[k][0] in _CONTAINERS:
                         break
-                _, inside, marked = stack[-1] if stack else ("", False, ())
-                if _marked(tag, token["more"], {t for t, _, _ in stack}):
+                _, inside, marked, _ = stack[-1] if stack else ("", False, (), 0)
+                if _marked(tag, token["more"], {t for t, *_ in stack}):
                     marked = (*marked, token.start())
-                stack.append((tag, tag in _ASIDE or inside and tag != "body", marked))
+                stack.append((tag, tag in _ASIDE or inside and tag != "body", marked, token.start()))
     yield from flush()
 
 
@@ -134,7 +146,7 @@ def main_text(html: str | None, threshold: float = 0.55) -> str:
     """The blocks of a page's main text, joined by line breaks; empty for a page without any."""
     blocks = list(_blocks(html or ""))
     sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text, linked in blocks:
+    for path, _, text, linked in blocks:
         own = sums[path]
         own[0] += max(0, len(text) - linked)
         own[1] += len(_PUNCTUATION.findall(text))
@@ -148,7 +160,41 @@ def main_text(html: str | None, threshold: float = 0.55) -> str:
     smooth = {c: total / max(chars, 1) for c, (total, chars) in held.items()}
     best = max(smooth.values(), default=0)
     chosen = {p for p in ratio if (ratio[p] + smooth[_container(p)]) / 2 >= threshold * best and best > 0}
-    return "\n".join(text for path, text, _ in blocks if path in chosen)
+    return "\n".join(b.text for b in _with_company(blocks, chosen))
+
+
+def _sections(block: _Block) -> list[tuple[str, int]]:
+    """Kind and place of the parts of the page that a block lies in, the nearest first; an article is one part."""
+    around = [("", -1), *((t, at) for t, at in zip(block.path, block.places) if t in _SECTIONS)]
+    articles = [k for k, (t, _) in enumerate(around) if t == "article"]
+    return around[:articles[0] + 1 if articles else None][::-1]
+
+
+def _with_company(blocks: list[_Block], chosen: set[tuple[str, ...]]) -> Iterator[_Block]:
+    """The blocks of the chosen paths, and those in a section that directly holds a fifth or more of its chosen prose.
+
+    Links before the prose of a section are its menu, unless it is an article.
+    """
+    direct: Counter[int] = Counter()
+    within: Counter[int] = Counter()
+    places = [_sections(b) for b in blocks]
+    prose = [b.path in chosen and len(b.text) - b.linked >= 40 and bool(_PUNCTUATION.search(b.text)) for b in blocks]
+    for block, around, counts in zip(blocks, places, prose):
+        if counts:
+            direct[around[0][1]] += len(block.text)
+            within.update({at: len(block.text) for _, at in around})
+    begun: set[int] = set()
+    for block, around, counts in zip(blocks, places, prose):
+        if counts:
+            begun.add(around[0][1])
+        home = next(((k, t, at) for k, (t, at) in enumerate(around) if direct[at] and 5 * direct[at] >= within[at]), None)
+        if block.path in chosen:
+            yield block
+        elif home:
+            depth, kind, at = home
+            menu = 2 * block.linked > len(block.text) and (at not in begun or depth and kind in ("", "html", "body"))
+            if kind == "article" or not menu:
+                yield block
 
 
 def _container(path: tuple[str, ...]) -> tuple[str, ...]:

@@ -31,6 +31,17 @@ def test_wrappers_named_like_asides():
     assert main_text(f"<body><article>{text}</article>{thread}</body>") == want
 
 
+def test_lists_tables_and_links_of_an_article():
+    items = "".join(f"<li>item number {k} of the short list here</li>" for k in range(3))
+    links = "".join(f'<li><a href="/{k}">Source {k}</a></li>' for k in range(3))
+    text = f"<p>{PROSE * 3}</p><ul>{items}</ul><table><tr><td>one</td><td>2</td></tr></table><p>{PROSE * 3}</p><ol>{links}</ol>"
+    want = [PROSE * 3, *(f"item number {k} of the short list here" for k in range(3)), "one", "2", PROSE * 3,
+            *(f"Source {k}" for k in range(3))]
+    menu = '<div><ul><li><a href="/">Home</a></li><li><a href="/b">Topics</a></li></ul></div>'
+    for tag in ("article", "div"):
+        assert main_text(f"<body><div>{menu}<{tag}>{text}</{tag}>{menu}</div></body>").split("\n") == want
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain words, no tags."), (4, "<p>cut of"), (5, "<"), (6, "<nav>x</nav>"), (7, "a <b>b</b>c &am")]
     df = spark.createDataFrame([(*r, "clash") for r in rows], "page_id long, html string, text string")
