@@ -62,7 +62,8 @@ def draw_mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict
     target weights of names on a level. A name without one weighs as much as
     its part of its family's tokens. ``budget`` defaults to the tokens at hand;
     no document is read more than ``most_epochs`` times, rounded up. A prefix
-    ends before the document that would exceed the leaf's share.
+    ends with or before the document that crosses the leaf's share, whichever
+    comes closer to it.
 
     Tokens are words. Rows with one id are read together; null names count as
     empty ones. Documents without words are read once in the first epoch that
@@ -82,7 +83,7 @@ def draw_mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict
     placed = running_total(plan, names, "order", "n_tokens", "before", ["doc_id"])
     whole = F.when(F.col("full") > 0, F.sequence(F.lit(0), (F.col("full") - 1).cast("int"))).otherwise(
         F.array().cast("array<int>"))
-    last = F.when(F.col("before") + F.col("n_tokens") <= F.col("rest") + 1e-6, F.array(F.col("full").cast("int"))).otherwise(
+    last = F.when(F.col("before") + F.col("n_tokens") / 2 <= F.col("rest") + 1e-6, F.array(F.col("full").cast("int"))).otherwise(
         F.array().cast("array<int>"))
     return placed.select("doc_id", *names, "n_tokens", F.explode(F.concat(whole, last)).alias("epoch"))
 

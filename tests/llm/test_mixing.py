@@ -34,6 +34,12 @@ def test_readings_meet_the_weights(spark):
     assert all(sorted(e) == list(range(len(e))) for i, e in epochs.items() if i % 4 == 0 and i < 4000)
 
 
+def test_the_document_across_the_share_is_read_if_that_is_closer(spark):
+    df = spark.createDataFrame([(i, "w " * 10, "en") for i in range(9)], "doc_id long, text string, lang string")
+    read = [draw_mix(df, {"lang": F.col("lang")}, {}, budget=b).count() for b in (4.0, 6.0, 24.0, 26.0)]
+    assert read == [0, 1, 2, 3]
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert draw_mix(df, {"lang": F.col("lang")}, {}).collect() == []
