@@ -150,6 +150,8 @@ def shingle_sets(texts: pa.Array, size: int = 5) -> tuple[np.ndarray, np.ndarray
     keys = mix(keys)
     fresh = np.ones(len(keys), bool)
     for a, b in zip(row_start[:-1], row_start[1:]):
+        if a == b:
+            continue
         keys[a:b].sort()
         fresh[a + 1:b] = keys[a + 1:b] != keys[a:b - 1]
     return keys[fresh], np.concatenate(([0], np.cumsum(fresh)))[row_start]

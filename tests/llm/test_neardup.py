@@ -43,3 +43,10 @@ def test_matches_all_pairs(spark, block):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_texts_without_words_come_first(spark):
+    rows = [(1, None), (2, ""), (3, "a b c d e f g h i j"), (4, "a b c d e f g h i j")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(df).collect()}
+    assert got == {1: (0, 1, True), 2: (0, 2, True), 3: (6, 3, True), 4: (6, 3, False)}
