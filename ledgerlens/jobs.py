@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.plans import (
-    addresses, blocks, contracts, gas, graphs, loads, models, quality, reports, similarity, value,
+    addresses, blocks, calls, contracts, gas, graphs, loads, models, quality, reports, similarity, transfers, value,
 )
 from ledgerlens.session import new_work_dir
 from ledgerlens.sources import load_export
@@ -375,13 +375,27 @@ def blocks_dedup_load(spark, base):
     return spark.read.parquet(out).select(*loads.BLOCK_COLUMNS, "competing")
 
 
+def clean_ledger_build(spark, base):
+    """Writes one clean, enriched row per transaction: addresses in one form, restored times, miner, contract flag
+    and fee offer.
+    """
+    out = new_work_dir(spark, "clean_ledger_build")
+    tables = [_t(spark, base, name) for name in ("transactions", "blocks", "contracts")]
+    loads.write_clean_ledger(*tables, out)
+    log.warning("clean_ledger_build written to %s", out)
+    return spark.read.parquet(out).drop("month_start")
+
+
 def contracts_upsert(spark, base, folder=None, batch_id=None):
-    """Merges the contracts export into the versioned registry in ``folder`` (by default a new one), one row per
-    address, latest row winning; re-runs of a batch change nothing. A batch without an id is known by its rows.
+    """Merges the contracts export into the versioned registry in ``folder``, one row per address, latest row winning.
+
+    ``batch_id`` names the batch: merging it again changes nothing, while another batch counts even if its rows are
+    the same. A registry that is to be kept therefore needs one; without a ``folder``, a new registry is made.
     """
+    if folder and batch_id is None:
+        raise ValueError("a batch merged into an existing registry needs a batch_id")
     registry = loads.Registry(folder or new_work_dir(spark, "contracts_upsert"))
-    batch = _t(spark, base, "contracts")
-    merged = registry.merge(spark, batch, batch_id or loads.content_id(batch))
+    merged = registry.merge(spark, _t(spark, base, "contracts"), "first" if batch_id is None else str(batch_id))
     return merged.select(*loads.CONTRACT_COLUMNS, "rows_seen")
 
 
@@ -447,6 +461,14 @@ def incremental_monthly_stats(spark, base, folder=None):
     return streams.read_incremental_monthly_stats(spark, paths)
 
 
+def stream_transaction_blocks(spark, base, folder=None):
+    """Joins transactions and blocks while both stream in: each transaction with its block's miner and time."""
+    t, paths = _stream(spark, base, "transactions", "stream_transaction_blocks", folder)
+    b, _ = _stream(spark, base, "blocks", "stream_transaction_blocks", paths.root)
+    streams.run_transaction_blocks(t, b, paths)
+    return streams.read_transaction_blocks(spark, paths)
+
+
 # Reports
 def ranked_contract_report(spark, base):
     """RANK:n,ADDRESS:a,VALUE:v lines for the top contracts by wei received."""
@@ -544,3 +566,34 @@ def monthly_fee_offer_by_contract_class(spark, base):
 def monthly_contract_value_by_class(spark, base):
     """Per UTC month and receiver class: distinct transactions and exact wei received."""
     return contracts.monthly_contract_value_by_class(_t(spark, base, "transactions"), _t(spark, base, "contracts"))
+
+
+# Statements, round trips and contract use
+def address_monthly_balances(spark, base):
+    """Per address and UTC month: exact wei received and sent, and the running balance."""
+    return transfers.address_monthly_balances(_t(spark, base, "transactions"))
+
+
+def round_trip_transfers(spark, base):
+    """Pairs of addresses that sent wei both ways, with the exact amount each way."""
+    return transfers.round_trip_transfers(_t(spark, base, "transactions"))
+
+
+def receiver_class_transitions(spark, base):
+    """Addresses whose token class changes between contracts rows, with the blocks where it changed."""
+    return calls.receiver_class_transitions(_t(spark, base, "contracts"))
+
+
+def contract_function_calls(spark, base):
+    """Per contract and called function: calls, senders and whether the contract declares it."""
+    return calls.contract_function_calls(_t(spark, base, "transactions"), _t(spark, base, "contracts"))
+
+
+def contract_complexity_monthly(spark, base):
+    """Per UTC month over contract calls: mean gas, mean code size and their correlation."""
+    return calls.contract_complexity_monthly(_t(spark, base, "transactions"), _t(spark, base, "contracts"))
+
+
+def network_hash_rate_monthly(spark, base):
+    """Per UTC month: counted blocks, mean difficulty and the network's hashes per second."""
+    return blocks.network_hash_rate_monthly(_t(spark, base, "blocks"))

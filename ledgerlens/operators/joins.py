@@ -106,8 +106,8 @@ def hot_keys(counts: DataFrame, key: str, n: str, rows: int) -> DataFrame:
 
 
 def hot_key_join(big: DataFrame, small: DataFrame, key: str, salt_from: str, hot: DataFrame,
-                 salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Inner equi-join on ``key`` that splits only the hot keys of ``big`` over ``salts`` tasks.
+                 salts: int = DEFAULT_SALTS, how: str = "inner") -> DataFrame:
+    """Equi-join (``inner`` or ``left``) on ``key`` that splits only the hot keys of ``big`` over ``salts`` tasks.
 
     ``hot`` (one ``key`` column) lists the keys to split, as :func:`hot_keys`
     finds them: a bounded list, which is broadcast. Rows of hot keys get
@@ -121,4 +121,4 @@ def hot_key_join(big: DataFrame, small: DataFrame, key: str, salt_from: str, hot
     s = small.join(hot, F.col(key) == F.col("__hot_key"), "left").withColumn(
         "__salt", F.explode(F.when(F.col("__hot").isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1)))
                             .otherwise(F.array(F.lit(0))))).drop("__hot_key", "__hot")
-    return b.join(s, [key, "__salt"], "inner").drop("__salt")
+    return b.join(s, [key, "__salt"], how).drop("__salt")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import exact_ratio, overhead_bits, utc_month_start
+from ledgerlens.functions import exact_ratio, overhead_bits, utc_month_start, wide_sum
 from ledgerlens.operators import distinct_by, labelled_total, nearest_rank_percentiles, top_k_ranked
 from ledgerlens.plans import duck
 
@@ -351,3 +351,35 @@ SELECT miner, month_start, max(n) AS tx_count, min(gas_price) AS min_gas_price,
        min(CASE WHEN rn = (n + 1) // 2 THEN gas_price END) AS median_gas_price
 FROM r GROUP BY miner, month_start ORDER BY month_start, miner
 """
+
+
+def network_hash_rate_monthly(blocks: DataFrame) -> DataFrame:
+    """Per UTC month: counted blocks, their mean difficulty, and the network's hashes per second.
+
+    Of the blocks at one height, the one with the largest total difficulty
+    counts, of equal ones the smallest hash. The hash rate is the total
+    difficulty gained between the month's first and last height over the time
+    between them, so heights missing from the export don't lower it; it is null
+    if no time passed.
+    """
+    best = F.min(F.struct((-F.col("total_difficulty")).alias("rank"), "hash", "difficulty", "timestamp", "total_difficulty"))
+    chain = blocks.groupBy("number").agg(best.alias("b")).select("number", "b.*")
+    ends = F.struct("number", "timestamp", "total_difficulty")
+    months = chain.where(F.col("timestamp").isNotNull()).groupBy(utc_month_start("timestamp").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("blocks"), wide_sum("difficulty").alias("difficulty"), F.min(ends).alias("first"), F.max(ends).alias("last"))
+    seconds = F.col("last.timestamp") - F.col("first.timestamp")
+    gained = (F.col("last.total_difficulty") - F.col("first.total_difficulty")).cast("decimal(38,0)")
+    return months.select("month_start", "blocks", exact_ratio("difficulty", "blocks").alias("avg_difficulty"),
+                         F.when(seconds > 0, exact_ratio(gained, seconds)).alias("hash_rate")).orderBy("month_start")
+
+
+NETWORK_HASH_RATE_MONTHLY_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY number ORDER BY total_difficulty DESC, hash) AS pos FROM blocks),
+c AS (SELECT *, {duck.utc_month('timestamp')} AS month_start FROM r WHERE pos = 1),
+m AS (SELECT month_start, count(*) AS blocks, sum(CAST(difficulty AS DECIMAL(38,0))) AS difficulty,
+             arg_max(total_difficulty, number) - arg_min(total_difficulty, number) AS gained,
+             arg_max(timestamp, number) - arg_min(timestamp, number) AS seconds FROM c GROUP BY month_start)
+SELECT month_start, blocks, CAST(difficulty AS DOUBLE) / blocks AS avg_difficulty,
+       CASE WHEN seconds > 0 THEN CAST(gained AS DOUBLE) / seconds END AS hash_rate
+FROM m ORDER BY month_start
+"""

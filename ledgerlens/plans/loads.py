@@ -11,10 +11,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import utc_month_start
+from ledgerlens.functions import ascii_lower, parse_wei, utc_month_start
+from ledgerlens.operators import distinct_by, hot_key_join, hot_keys
+from ledgerlens.plans import duck
 from ledgerlens.plans.quality import transaction_lines_quarantine, transaction_lines_ingest, transaction_problems
 from ledgerlens.sources.tables import LAYOUTS
 
@@ -95,6 +97,36 @@ def write_line_ingest(lines: DataFrame, typed_path: str, quarantine_path: str) -
     transaction_lines_quarantine(lines).write.mode("overwrite").parquet(quarantine_path)
 
 
+def _clean(address: str) -> Column:
+    return ascii_lower(F.trim(address))
+
+
+def clean_ledger_build(tx: DataFrame, blocks: DataFrame, contracts: DataFrame) -> DataFrame:
+    """One enriched row per transaction: addresses in one form, missing times restored from the block.
+
+    Adds the block's miner, whether the receiver is a known contract, and the
+    fee offered (gas * gas price, exact). Malformed values become null. The
+    busiest receivers are split over many tasks where they meet the contracts.
+    """
+    t = distinct_by(tx, "hash", "block_hash", "block_number", "from_address", "to_address", "value", "gas", "gas_price",
+                    "block_timestamp").withColumns({"from_address": _clean("from_address"), "to_address": _clean("to_address")})
+    b = distinct_by(blocks, "hash", "timestamp", "miner").select(
+        F.col("hash").alias("block_hash"), "timestamp", _clean("miner").alias("miner"))
+    known = contracts.select(_clean("address").alias("to_address")).dropna().distinct().withColumn("known", F.lit(True))
+    counts = tx.groupBy(_clean("to_address").alias("to_address")).agg(F.count(F.lit(1)).alias("n"))
+    marked = hot_key_join(t, known, "to_address", "hash", hot_keys(counts, "to_address", "n", tx.count()), how="left")
+    wide = [F.col(c).cast("decimal(38,0)") for c in ("gas", "gas_price")]
+    return marked.join(b, "block_hash", "left").select(
+        "hash", "block_number", F.coalesce("block_timestamp", "timestamp").alias("block_time"), "miner", "from_address",
+        "to_address", F.coalesce("known", F.lit(False)).alias("to_contract"), parse_wei("value").alias("value"), "gas",
+        "gas_price", (wide[0] * wide[1]).cast("decimal(38,0)").alias("fee_offer"))
+
+
+def write_clean_ledger(tx: DataFrame, blocks: DataFrame, contracts: DataFrame, path: str) -> None:
+    """Writes :func:`clean_ledger_build` partitioned by UTC month of block_time."""
+    _write_by_month(clean_ledger_build(tx, blocks, contracts), "block_time", path)
+
+
 # Contracts registry ------------------------------------------------------
 
 def _winners(rows: DataFrame) -> DataFrame:
@@ -117,12 +149,6 @@ def contracts_upsert(contracts: DataFrame, registry: DataFrame | None = None) ->
     return _winners(rows if registry is None else rows.unionByName(registry.select(*CONTRACT_COLUMNS, "rows_seen")))
 
 
-def content_id(contracts: DataFrame) -> str:
-    """A batch id that follows from the rows, in any order: a changed export gets a new one."""
-    hashes = F.xxhash64(*CONTRACT_COLUMNS).cast("decimal(38,0)")
-    return "-".join(str(x) for x in contracts.agg(F.count(F.lit(1)), F.coalesce(F.sum(hashes), F.lit(0))).first())
-
-
 @dataclass(frozen=True)
 class Registry:
     """A versioned contracts registry folder with a log of merged batches.
@@ -195,3 +221,18 @@ WITH r AS (SELECT *, row_number() OVER (PARTITION BY address ORDER BY block_numb
                   count(*) OVER (PARTITION BY address) AS rows_seen FROM contracts)
 SELECT address, bytecode, function_sighashes, is_erc20, is_erc721, block_number, rows_seen FROM r WHERE pos = 1
 """
+
+_CLEAN = "translate(trim({}), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+CLEAN_LEDGER_BUILD_SQL = f"""
+WITH t AS (SELECT DISTINCT hash, block_hash, block_number, from_address, to_address, value, gas, gas_price, block_timestamp
+           FROM transactions),
+b AS (SELECT DISTINCT hash AS block, timestamp, miner FROM blocks),
+c AS (SELECT {_CLEAN.format('address')} AS a FROM contracts)
+SELECT hash, block_number, coalesce(block_timestamp, timestamp) AS block_time, {_CLEAN.format('miner')} AS miner,
+       {_CLEAN.format('from_address')} AS from_address, {_CLEAN.format('to_address')} AS to_address,
+       to_address IS NOT NULL AND {_CLEAN.format('to_address')} IN (SELECT a FROM c WHERE a IS NOT NULL) AS to_contract,
+       {duck.wei('value')} AS value, gas, gas_price,
+       CAST(gas AS DECIMAL(38,0)) * CAST(gas_price AS HUGEINT) AS fee_offer
+FROM t LEFT JOIN b ON block = block_hash
+"""

@@ -117,18 +117,18 @@ CHUNK_ROWS = 1 << 20
 def late_rows_in_batch(batch: DataFrame, carried_high, tolerance_seconds: int = 3600) -> DataFrame:
     """Rows more than ``tolerance_seconds`` behind the newest time seen before them.
 
-    Arrival order is (file modification time, file name, row index in file).
+    Arrival order is (file name, row index in file), as the part files of one
+    export are numbered but may be finished in any order.
     The running maximum is a two-level prefix scan: a maximum per chunk of
     rows, a prefix over the (few) chunks, and a running maximum inside each
     chunk, so no task holds more than one chunk.
     """
     b = batch.select(
         "hash", "block_timestamp",
-        F.col("_metadata.file_modification_time").alias("__mt"),
         F.col("_metadata.file_name").alias("__f"),
         F.col("_metadata.row_index").alias("__i"),
     ).withColumn("__chunk", F.floor(F.col("__i") / CHUNK_ROWS))
-    chunk_keys = ["__mt", "__f", "__chunk"]
+    chunk_keys = ["__f", "__chunk"]
     chunks = b.groupBy(*chunk_keys).agg(F.max("block_timestamp").alias("__cmax"))
     before = Window.orderBy(*chunk_keys).rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.withColumn("__prev_chunks", F.max("__cmax").over(before)).drop("__cmax")
@@ -138,7 +138,7 @@ def late_rows_in_batch(batch: DataFrame, carried_high, tolerance_seconds: int =
     r = r.withColumn("__high", high)
     return r.where(F.col("block_timestamp") < F.col("__high") - tolerance_seconds).select(
         "hash", "block_timestamp", (F.col("__high") - F.col("block_timestamp")).alias("lag_seconds"),
-        "__mt", "__f", "__i")
+        "__f", "__i")
 
 
 def run_late_rows(stream: DataFrame, paths: StreamPaths, tolerance_seconds: int = 3600) -> None:
@@ -170,7 +170,7 @@ def run_late_rows(stream: DataFrame, paths: StreamPaths, tolerance_seconds: int
 
 
 def read_late_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.output).orderBy("batch_id", "__mt", "__f", "__i").select(
+    return spark.read.parquet(paths.output).orderBy("batch_id", "__f", "__i").select(
         "hash", "block_timestamp", "lag_seconds")
 
 
@@ -260,6 +260,35 @@ def read_incremental_monthly_stats(spark: SparkSession, paths: StreamPaths) -> D
     ).orderBy("month_start")
 
 
+# Transactions and their blocks ----------------------------------------------
+
+def transaction_blocks(transactions: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Joins two streams: each transaction with the miner, time and gas limit of its block, whichever comes first.
+
+    Both sides keep what they have seen, so a match may be any time apart and
+    repeated rows, in whichever batch, add nothing.
+    """
+    t = transactions.select("hash", "block_hash").dropDuplicates(["hash"])
+    b = blocks.select(F.col("hash").alias("mined_hash"), "miner", F.col("timestamp").alias("block_time"), "gas_limit")
+    return t.join(b.dropDuplicates(["mined_hash"]), F.col("block_hash") == F.col("mined_hash")).drop("mined_hash")
+
+
+def run_transaction_blocks(transactions: DataFrame, blocks: DataFrame, paths: StreamPaths) -> None:
+    """Appends each joined transaction once to a Parquet table partitioned by the UTC month of its block.
+
+    What either side waits for lives in the checkpoint, beside the table's
+    commit log; a restart goes on from there and neither repeats nor loses rows.
+    """
+    joined = transaction_blocks(transactions, blocks).withColumn("month_start", utc_month_start("block_time"))
+    writer = (joined.writeStream.format("parquet").outputMode("append").option("path", paths.output)
+              .partitionBy("month_start"))
+    run_available(writer, paths.checkpoint)
+
+
+def read_transaction_blocks(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return spark.read.parquet(paths.output).select("hash", "block_hash", "miner", "block_time", "gas_limit")
+
+
 # DuckDB statements of the final results, equal to the batch definitions.
 STREAM_MONTHLY_VALUE_STATS_SQL = """
 SELECT strftime(m, '%m/%Y') AS month, CAST(sum(v) AS DOUBLE) / count(*) AS avg_value, count(*) AS tx_count
@@ -303,3 +332,8 @@ SELECT CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(block_timestamp /
        CAST(sum(CAST(gas_price AS DECIMAL(38,0))) AS DOUBLE) / count(gas_price) AS avg_gas_price
 FROM d GROUP BY month_start ORDER BY month_start
 """
+
+STREAM_TRANSACTION_BLOCKS_SQL = """
+SELECT DISTINCT t.hash, block_hash, miner, timestamp AS block_time, gas_limit
+FROM transactions t JOIN blocks b ON b.hash = t.block_hash
+"""

@@ -39,16 +39,26 @@ def test_registry_merges_a_changed_export_at_the_same_path(spark, tmp_path):
     shutil.copytree(sf_dir("sf0.001"), tmp_path / "tables")
     os.chmod(tmp_path / "tables", 0o755)
     folder = new_work_dir(spark, "registry")
-    first = jobs.contracts_upsert(spark, str(tmp_path / "tables"), folder).collect()
-    assert_same_rows(jobs.contracts_upsert(spark, str(tmp_path / "tables"), folder).collect(), first)
+    first = jobs.contracts_upsert(spark, str(tmp_path / "tables"), folder, "monday").collect()
+    assert_same_rows(jobs.contracts_upsert(spark, str(tmp_path / "tables"), folder, "monday").collect(), first)
     changed = spark.read.parquet(f"{sf_dir('sf0.001')}/contracts.parquet").limit(3).withColumn("address", F.concat("address", F.lit("x")))
     changed.write.parquet(str(tmp_path / "new" / "contracts.parquet"))
     os.rename(tmp_path / "tables" / "contracts.parquet", tmp_path / "old.parquet")
     os.rename(tmp_path / "new" / "contracts.parquet", tmp_path / "tables" / "contracts.parquet")
-    merged = jobs.contracts_upsert(spark, str(tmp_path / "tables"), folder)
+    merged = jobs.contracts_upsert(spark, str(tmp_path / "tables"), folder, "tuesday")
     assert merged.count() == len(first) + changed.select("address").distinct().count()
 
 
+def test_registry_counts_another_batch_of_equal_rows(spark):
+    folder = new_work_dir(spark, "registry")
+    first = {r["address"]: r["rows_seen"] for r in jobs.contracts_upsert(spark, sf_dir("sf0.001"), folder, 1).collect()}
+    for batch_id in (2, 2):
+        again = jobs.contracts_upsert(spark, sf_dir("sf0.001"), folder, batch_id).collect()
+        assert {r["address"]: r["rows_seen"] for r in again} == {a: 2 * n for a, n in first.items()}
+    with pytest.raises(ValueError):
+        jobs.contracts_upsert(spark, sf_dir("sf0.001"), folder)
+
+
 def test_stream_goes_on_in_its_folder(spark):
     folder = new_work_dir(spark, "resumed")
     first = jobs.stream_transactions_dedup(spark, sf_dir("sf0.001"), folder).count()

@@ -112,6 +112,28 @@ def test_incremental_stats_count_cross_batch_copies_once(spark, split_tables, du
     assert_same_rows(streams.read_incremental_monthly_stats(spark, paths).collect(), expected)
 
 
+@pytest.mark.parametrize("order", ["blocks last", "blocks first", "mixed", "repeated"])
+def test_transactions_meet_their_blocks_in_any_order(spark, split_tables, duck_mid, order):
+    steps = {  # which part files of either export have arrived before each run
+        "blocks last": [(PARTS, 0), (PARTS, PARTS)], "blocks first": [(0, PARTS), (PARTS, PARTS)],
+        "mixed": [(1, 3), (3, 3), (PARTS, PARTS)], "repeated": [(PARTS, PARTS)]}[order]
+    sources = {t: tempfile.mkdtemp(prefix="ledgerlens-source-") for t in ("transactions", "blocks")}
+    paths = StreamPaths(new_work_dir(spark, "stream-test"))
+    have = {"transactions": 0, "blocks": 0}
+    for stops in steps:
+        for table, stop in zip(sources, stops):
+            _feed(split_tables[table], sources[table], have[table], stop)
+            have[table] = stop
+        streams.run_transaction_blocks(*(export_stream(spark, sources[t], t, max_files_per_trigger=1) for t in sources), paths)
+    if order == "repeated":  # everything arrives once more, under other file names
+        for table, folder in sources.items():
+            for name in os.listdir(folder):
+                shutil.copy(os.path.join(folder, name), os.path.join(folder, f"again-{name}"))
+        streams.run_transaction_blocks(*(export_stream(spark, sources[t], t) for t in sources), paths)
+    expected = duck_mid.execute(streams.STREAM_TRANSACTION_BLOCKS_SQL).fetchall()
+    assert_same_rows(streams.read_transaction_blocks(spark, paths).collect(), expected)
+
+
 def test_contract_gas_equals_a_plain_join(spark, duck_mid):
     tx = load_table(spark, sf_dir("sf0.01"), "transactions")
     contracts = load_table(spark, sf_dir("sf0.01"), "contracts")
