@@ -2,10 +2,12 @@
 
 Candidates come from min-max hashing: every random order of the shingles gives
 two signature values, its smallest and its largest element, so a signature
-needs half as many hash evaluations. Bands of three values put similar sets in
-the same bucket; with 21 bands a pair at similarity 0.75 is missed about once in
-100,000 times. Equal sets are reduced to one representative first, and every
-link is confirmed on the full sets.
+needs half as many hash evaluations. Bands of four values put similar sets in
+the same bucket; with 30 bands a pair at similarity 0.75 is missed about once in
+100,000 times, and one at 0.2 meets in one case of twenty. Equal sets are reduced to one representative first, and every
+link is confirmed on the full sets. Every document first meets the one it shares
+most buckets with and others that do. What this joins need not be compared again:
+after it, only buckets that still hold several groups are searched.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ from ledgerlens.llm.hashing import mix, shingle_sets, slices_of
 from ledgerlens.llm.stored import stored
 from ledgerlens.operators.graph import connected_components
 
-_ROWS = 3
-_ORDERS = np.random.default_rng(11).integers(1, 1 << 62, (2, 32), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_ROWS, _BANDS = 4, 30
+_ORDERS = np.random.default_rng(11).integers(1, 1 << 62, (2, -(-_ROWS * _BANDS // 2)), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _signatures(keys: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -32,7 +34,7 @@ def _signatures(keys: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         order = (keys ^ flip) * factor
         values += [np.minimum.reduceat(order, firsts), np.maximum.reduceat(order, firsts)]
     bands = []
-    for k in range(0, len(values) - _ROWS + 1, _ROWS):
+    for k in range(0, _ROWS * _BANDS, _ROWS):
         key = np.full(len(firsts), k, np.uint64)
         for value in values[k:k + _ROWS]:
             key = mix(key + value)
@@ -105,28 +107,36 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     Rows with the same id count as one document; a null id has a null
     component and is kept.
 
-    Groups of candidates are compared in blocks of at most about twice
-    ``block`` documents, so a very large group is spread over many tasks.
+    Documents are compared in blocks of at most about twice ``block``, so a
+    very large group is spread over many tasks.
     """
     plain = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     sketches = stored(_sketches(plain, words), "shingle-sketches")
     same = ["n_shingles", "high", "low"]
     classes = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"))
     heads = sketches.join(classes.select("id"), F.col("doc_id") == F.col("id"), "left_semi")
-    buckets = heads.select("doc_id", F.explode("bands").alias("bucket"))
-    hubs = buckets.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    near = buckets.join(hubs, "bucket").where("doc_id != hub").select(F.col("doc_id").alias("src"), F.col("hub").alias("dst"))
-    candidates = stored(connected_components(near.distinct()), "candidate-groups")
-    texts = plain.join(_blocks(candidates, block), "doc_id")
+    every = heads.select("doc_id", F.explode("bands").alias("bucket"))
+    hubs = every.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    buckets = stored(every.join(hubs, "bucket"), "shared-buckets")
+    met = buckets.where("doc_id != hub").groupBy("doc_id", "hub").agg(F.count(F.lit(1)).alias("n")).groupBy("doc_id").agg(
+        F.max_by("hub", F.struct("n", "hub")).alias("hub"))
+    meetings = stored(_around_hubs(met, block), "meetings")
+    # Named, so that a small and a large corpus are joined alike: the texts' way to this join is what costs space.
+    texts = stored(plain.join(buckets.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), "candidate-texts")
+    kind = plain.schema["doc_id"].dataType.simpleString()
 
     def link(table: pa.Table) -> pa.Table:
         a, b = _links(table, words, percent)
         return pa.table({"src": table["doc_id"].take(pa.array(a, pa.int64())),
                          "dst": table["doc_id"].take(pa.array(b, pa.int64()))})
 
-    kind = plain.schema["doc_id"].dataType.simpleString()
-    links = stored(texts.groupBy("block").applyInArrow(link, f"src {kind}, dst {kind}"), "near-duplicate-links")
-    groups = connected_components(links)
+    def linked(blocks: DataFrame) -> DataFrame:
+        return stored(texts.join(blocks.hint("merge"), "doc_id").groupBy("block").applyInArrow(
+            link, f"src {kind}, dst {kind}"), "near-duplicate-links")
+
+    first = linked(meetings)
+    rest = linked(_between_groups(buckets.drop("hub"), connected_components(first), block))
+    groups = connected_components(first.unionByName(rest))
     named = classes.join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return sketches.drop("bands").join(named, same, "left").select(
@@ -134,18 +144,46 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def _blocks(candidates: DataFrame, size: int) -> DataFrame:
-    """``doc_id, block``: small groups share blocks; a large one is cut, and each two of its parts meet in a block."""
-    sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    shared = max(1, -(-candidates.count() // size))
-    parts = F.ceil(F.col("n") / F.lit(size)).cast("int")
-    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    cut = candidates.join(sizes, "component").withColumn("parts", parts).select(
-        "id", "component", "parts", own.alias("own"), other.alias("other"))
-    place = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(shared))).otherwise(
-        F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")))
-    return cut.select(F.col("id").alias("doc_id"), place.alias("block"))
+def _around_hubs(met: DataFrame, size: int) -> DataFrame:
+    """``doc_id, block``: small hubs with their documents share blocks; those of a large one are cut, each with the hub."""
+    sizes = met.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias("parts"))
+    shared = max(1, -(-met.count() // size))
+
+    def place(part):
+        return F.when(F.col("parts") == 1, F.pmod(F.xxhash64("hub"), F.lit(shared))).otherwise(F.xxhash64("hub", part))
+
+    members = met.join(sizes, "hub").select("doc_id", place(F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")).alias("block"))
+    own = sizes.select("hub", "parts", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    return members.unionByName(own.select(F.col("hub").alias("doc_id"), place(F.col("part")).alias("block"))).distinct()
+
+
+def _between_groups(buckets: DataFrame, groups: DataFrame, size: int) -> DataFrame:
+    """``doc_id, block`` for buckets that hold several groups: all but the largest group's documents meet everyone.
+
+    Of buckets with the same documents, one is enough.
+    """
+    held = buckets.join(groups, F.col("doc_id") == F.col("id"), "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("group"))
+    mixed = held.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("documents"),
+        (F.min("group") != F.max("group")).alias("mixed")).where("mixed").groupBy("n", "documents").agg(F.min("bucket").alias("bucket"))
+    open_rows = stored(held.join(mixed.select("bucket", "n"), "bucket"), "mixed-buckets")
+    largest = open_rows.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("members")).groupBy("bucket").agg(
+        F.max(F.struct("members", "group")).alias("most"))
+    others = F.greatest(F.col("n") - F.col("most.members"), F.lit(1))
+    # Up to two blocks' worth of documents stay together; beyond, each part of the others meets each part of all.
+    cut = F.when(F.col("n") <= 2 * size, F.lit(1))
+    rows = open_rows.join(largest, "bucket").select(
+        "doc_id", "bucket", (F.col("n") <= 2 * size).alias("whole"), (F.col("group") == F.col("most.group")).alias("main"),
+        cut.otherwise(F.ceil(others / size)).cast("int").alias("rows"), cut.otherwise(F.ceil(F.col("n") / size)).cast("int").alias("columns"))
+    as_any = rows.select("doc_id", "bucket", "whole", F.pmod(F.xxhash64("doc_id"), F.col("columns")).cast("int").alias("column"),
+                         F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"))
+    as_other = rows.where(~F.col("main")).select(
+        "doc_id", "bucket", "whole", F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"),
+        F.pmod(F.xxhash64("doc_id"), F.col("rows")).cast("int").alias("row"))
+    shared = max(1, -(-open_rows.count() // size))
+    place = F.when(F.col("whole"), F.pmod(F.xxhash64("bucket"), F.lit(shared))).otherwise(F.xxhash64("bucket", "row", "column"))
+    return as_any.unionByName(as_other).select("doc_id", place.alias("block")).distinct()
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ def direct(texts):
     return {i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
 
 
-@pytest.mark.parametrize("block", [512, 10])
+@pytest.mark.parametrize("block", [512, 10, 2])
 def test_matches_all_pairs(spark, block):
     rng = random.Random(4)
     vocabulary = ["".join(rng.choices("abcdefgé", k=rng.randint(1, 7))) for _ in range(400)]
