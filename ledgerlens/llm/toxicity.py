@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.stored import stored
+
 _WORD = re.compile(r"\w+")
 _STEMS = 4, 5, 6
 
@@ -165,12 +167,24 @@ def _best_threshold(labels: np.ndarray, probabilities: np.ndarray) -> float:
     return float(ranked[best:best + 2].mean())
 
 
-def learn_toxicity(spark: SparkSession, folder: str) -> CategoryChain:
-    """The chain for the ``documents`` that ``labels`` covers: poor quality first, then toxicity."""
+def learn_toxicity(spark: SparkSession, folder: str, most_rows: int = 20_000) -> CategoryChain:
+    """The chain for the ``documents`` that ``labels`` covers: poor quality first, then toxicity.
+
+    It learns from at most ``most_rows`` labelled documents, chosen by a hash of
+    their ids; of texts with one id, the first in order counts. Without any,
+    nothing is found toxic.
+    """
     labels = spark.read.parquet(f"{folder}/labels.parquet").select(
-        "doc_id", (1 - F.col("quality")).alias("poor"), "toxic")
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return fit_chain(docs.join(labels, "doc_id"), ["poor", "toxic"])
+        "doc_id", (1 - F.col("quality")).cast("int").alias("poor"), F.col("toxic").cast("int").alias("toxic")).dropna()
+    # The bound makes the broadcast safe at any size of the corpus, whose texts then stay where they are.
+    chosen = labels.groupBy("doc_id").agg(F.max("poor").alias("poor"), F.max("toxic").alias("toxic")).orderBy(
+        F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").dropna()
+    labelled = stored(docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "poor", "toxic").agg(F.min("text").alias("text")),
+                      "labelled-texts")
+    if labelled.isEmpty():
+        return CategoryChain({}, ["poor", "toxic"], [np.array([-30.0]), np.array([0.0, -30.0])], 0.5)
+    return fit_chain(labelled, ["poor", "toxic"], most_rows=most_rows)
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
