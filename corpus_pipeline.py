@@ -43,14 +43,19 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
     named = docs.join(reused, F.col("doc_id") == F.col("reused_id"), "left").withColumn(
         "row_key", F.when(unclear, content).otherwise(F.col("doc_id")))
     kept = near_duplicates(named, "row_key").where("kept").select(F.col("doc_id").alias("row_key"))
-    return named.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
+    return named.join(kept.hint("merge"), "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def at_target_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Draws documents so that languages have their target weights; a document drawn twice appears twice."""
-    drawn = draw_mix(docs, document_levels(), {"lang": LANGUAGE_WEIGHTS}).groupBy(F.col("doc_id").alias("drawn_id")).count()
+    """Draws documents so that languages have their target weights; a document drawn twice appears twice.
+
+    Rows are known by their content, so missing and shared ids change nothing; equal rows are drawn together.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64(*docs.columns))
+    drawn = draw_mix(keyed, document_levels(), {"lang": LANGUAGE_WEIGHTS}, doc_id="row_key").groupBy(
+        F.col("doc_id").alias("row_key")).count()
     times = F.explode(F.sequence(F.lit(1), F.col("count").cast("int")))
-    return docs.join(drawn, F.col("doc_id").eqNullSafe(F.col("drawn_id"))).select(*docs.columns, times.alias("time")).drop("time")
+    return keyed.join(drawn.hint("merge"), "row_key").select(*docs.columns, times.alias("time")).drop("time")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
