@@ -24,6 +24,7 @@ from ledgerlens.llm.stored import stored
 from ledgerlens.operators.graph import connected_components
 
 _ROWS, _BANDS = 4, 30
+_AT_ONCE = 1 << 19  # shared shingles counted at once
 _ORDERS = np.random.default_rng(11).integers(1, 1 << 62, (2, -(-_ROWS * _BANDS // 2)), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -47,7 +48,7 @@ def _sketches(docs: DataFrame, size: int) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices_of(batch, "text"):
+            for part in slices_of(batch, "text", 1 << 20):
                 keys, edges = shingle_sets(part.column("text"), size)
                 n = np.diff(edges)
                 some = np.flatnonzero(n)
@@ -83,9 +84,12 @@ def _links(table: pa.Table, size: int, percent: int) -> tuple[list[int], list[in
         shared = shared[held_by[shared] > 1]
         if not len(shared):
             continue
-        reach = held_by[shared]
-        places = np.repeat(first[shared] - np.cumsum(reach) + reach, reach) + np.arange(reach.sum())
-        common = np.bincount(holders[places], minlength=table.num_rows)
+        common, reach = np.zeros(table.num_rows, np.int64), np.cumsum(held_by[shared])
+        cuts = np.searchsorted(reach, np.arange(_AT_ONCE, reach[-1], _AT_ONCE))
+        for part in np.split(shared, np.unique(cuts)):  # long texts with many holders would fill the memory at once
+            reach = held_by[part]
+            places = np.repeat(first[part] - np.cumsum(reach) + reach, reach) + np.arange(reach.sum())
+            common += np.bincount(holders[places], minlength=table.num_rows)
         similar = np.flatnonzero((100 * common >= percent * (n[k] + n - common)) & (common > 0))
         for other in similar[group[similar] != group[k]]:
             if group[other] != group[k]:
