@@ -21,6 +21,7 @@ from ledgerlens.llm.stored import stored
 
 _WORD = re.compile(r"\w+")
 _STEMS = 4, 5, 6
+_TEXTS_AT_ONCE = 200  # their words take far more memory than the texts
 
 
 def _features(text: str | None) -> set[str]:
@@ -81,8 +82,8 @@ class CategoryChain:
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for at in range(0, batch.num_rows, 1000):
-                    part = batch.slice(at, 1000)
+                for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                    part = batch.slice(at, _TEXTS_AT_ONCE)
                     found = self.probabilities(self.inputs(part.column(text).to_pylist()))
                     yield pa.RecordBatch.from_arrays(
                         [*part.columns, *map(pa.array, found), pa.array(found[-1] >= self.threshold)],
@@ -95,10 +96,10 @@ class CategoryChain:
 def _telling_words(rows: DataFrame, categories: list[str], most: int, least_texts: int) -> list[str]:
     """The words whose share of texts differs most between the two classes of any category."""
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for part in (b.slice(at, _TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, _TEXTS_AT_ONCE)):
             yield pa.RecordBatch.from_arrays(
-                [pa.array([list(_features(t)) for t in batch.column("text").to_pylist()], pa.list_(pa.string())),
-                 *(batch.column(c) for c in categories)], ["words", *categories])
+                [pa.array([list(_features(t)) for t in part.column("text").to_pylist()], pa.list_(pa.string())),
+                 *(part.column(c) for c in categories)], ["words", *categories])
 
     held = rows.select("text", *categories).mapInArrow(
         features, ", ".join(["words array<string>", *(f"`{c}` int" for c in categories)]))
