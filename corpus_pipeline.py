@@ -26,7 +26,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Removes lines that ten or more documents share and counts the characters anew."""
-    return drop_common_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return drop_common_lines(docs, batch_bytes=4 << 20).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,7 +42,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
     unclear = F.col("doc_id").isNull() | F.col("reused_id").isNotNull()
     named = docs.join(reused, F.col("doc_id") == F.col("reused_id"), "left").withColumn(
         "row_key", F.when(unclear, content).otherwise(F.col("doc_id")))
-    kept = near_duplicates(named, "row_key").where("kept").select(F.col("doc_id").alias("row_key"))
+    kept = near_duplicates(named, "row_key", block=256).where("kept").select(F.col("doc_id").alias("row_key"))
     return named.join(kept.hint("merge"), "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
