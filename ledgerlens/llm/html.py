@@ -8,13 +8,15 @@ with the article around it, and paths far below the best container are dropped.
 Lists, tables and links then follow the nearest element that holds chosen prose.
 Parts that a page itself marks as menus, adverts and the like never take part,
 unless such a part, like a form around the whole page, holds most of the prose.
+Every part of a page is read once, so broken markup costs no more than sound one.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 from math import log1p
 from typing import NamedTuple
@@ -26,8 +28,8 @@ from pyspark.sql import functions as F
 _TOKEN = re.compile(
     r"<!--(?:.*?-->|.*)"  # comments, closed or not
     r"|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
-    r"|<[!?/][^>]*>"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:=\s*(?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))|[^>])*)(?:>|\Z)"
+    r"|<[!?/][^>]*(?:>|\Z)"
     r"|(?P<text>[^<]+|<)", re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?…、。，]")
@@ -39,6 +41,7 @@ _ASIDE = set("nav footer aside head button select menu dialog object audio video
 _ASIDE_NAMES = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
                    "cookie cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo promotion "
                    "related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+_READERS = {"comment", "comments", "disqus"}
 _HEADERS = {"header", "masthead"}
 # Opening one of these closes an open element of the named kinds.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -46,165 +49,226 @@ _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "t
 # Elements that a page is divided into, as opposed to parts of a text such as lists.
 _SECTIONS = set("html body div section article main form center td th".split())
 _CONTAINERS = {"ul", "ol", "dl", "table", "div", "section", "article", "main", "body", "blockquote"}
+_DEEPEST = 512  # elements further down stand beside one another, as in browsers
 
 
-class _Part(NamedTuple):
-    text: str
-    linked: bool
-    marked: tuple[int, ...]  # places of the marked elements around it
-    in_article: bool
+@dataclass(slots=True, eq=False)
+class _Mark:
+    """An element whose kind or names speak against an article in it, and the prose it holds; the page is the first."""
 
+    up: _Mark | None
+    of_readers: bool = False
+    titled: bool = False  # holds an article, a main part or a first heading
+    direct: int = 0  # prose outside the marked elements in it
+    in_article: int = 0  # what of that lies in an article or main part
+    whole: int = 0
+    kept: bool = False
 
-def _marked(tag: str, more: str, above: set[str]) -> bool:
-    """Whether an element's kind or names speak against an article in it."""
-    if tag in ("html", "body", "main") or tag == "article" and "article" not in above:
-        return False
-    names = {w for m in _NAMES.findall(more) for w in re.split(r"[^a-z0-9]+", m.lower())} if more else set()
-    headed = tag in _HEADERS or not _HEADERS.isdisjoint(names)
-    return tag == "form" or not _ASIDE_NAMES.isdisjoint(names) or headed and above.isdisjoint(("article", "main"))
 
+@dataclass(slots=True, eq=False)
+class _Section:
+    """A part that a page is divided into, and the chosen prose it holds; an article is one part."""
 
-def _wrappers(parts: list[_Part]) -> set[int]:
-    """Marked elements with most of the page's prose, unless an article beside them has a good part of it."""
-    prose = [p for p in parts if not p.linked and (len(p.text) > 80 or _PUNCTUATION.search(p.text))]
-    held: Counter[int] = Counter()
-    for part in prose:
-        for number in part.marked:
-            held[number] += len(part.text)
-    total, found = sum(len(p.text) for p in prose), set()
-    for number in sorted(held):  # outer elements first
-        if 2 * held[number] > total:
-            beside = sum(len(p.text) for p in prose if p.in_article and found.issuperset(p.marked))
-            if held[number] > 4 * beside:
-                found.add(number)
-    return found
+    up: _Section | None
+    kind: str
+    direct: int = 0
+    within: int = 0
+    begun: bool = False
+    home: _Section | None = None  # the nearest one, from itself outwards, that holds enough of its chosen prose directly
 
 
-class _Block(NamedTuple):
-    path: tuple[str, ...]
-    places: tuple[int, ...]  # where each element of the path begins
-    text: str
-    linked: int  # length of the links
+@dataclass(slots=True, eq=False)
+class _Element:
+    """An open element, with all that the elements around it hand down."""
+
+    tag: str
+    path: int
+    section: _Section
+    mark: _Mark
+    hidden: bool = False
+    linked: bool = False
+    in_article: bool = False
+    in_main: bool = False  # or in an article
 
 
-def _blocks(html: str) -> Iterator[_Block]:
-    """Every block outside the parts marked as asides."""
-    blocks = list(_all_blocks(html))
-    wrappers = _wrappers([p for *_, parts in blocks for p in parts])
-    for path, places, parts in blocks:
-        own = [p for p in parts if wrappers.issuperset(p.marked)]
-        if text := " ".join("".join(unescape(p.text) for p in own).split()):
-            yield _Block(path, places, text, sum(len(p.text) for p in own if p.linked))
+class _Part(NamedTuple):
+    text: str
+    around: _Element
+
 
+class _Block(NamedTuple):
+    path: int
+    section: _Section
+    text: str
+    linked: int  # length of the links
 
-def _all_blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], list[_Part]]]:
-    """Path, places and parts of every block outside elements that never hold an article."""
-    # Open elements, whether they are left out, the marked ones around them, and their places.
-    stack: list[tuple[str, bool, tuple[int, ...], int]] = []
-    parts: list[_Part] = []
 
-    def flush() -> Iterator[tuple[tuple[str, ...], tuple[int, ...], list[_Part]]]:
+class _Page:
+    """The blocks of a page, and the tag paths, sections and marked elements that they lie in."""
+
+    def __init__(self, html: str) -> None:
+        self.marks = [_Mark(None, kept=True)]
+        self.sections = [_Section(None, "")]
+        self.containers = [0]  # for every tag path the one whose ratio smooths its own: the article, or else its parent
+        self._paths: dict[tuple[int, str], int] = {}
+        self._stack = [_Element("", 0, self.sections[0], self.marks[0])]
+        found = list(self._read(html))
+        self._keep_wrappers([p for parts in found for p in parts])
+        self.blocks = []
+        for parts in found:
+            own, block = [p for p in parts if p.around.mark.kept], parts[0].around
+            if text := " ".join("".join(unescape(p.text) for p in own).split()):
+                linked = sum(len(p.text) for p in own if p.around.linked)
+                self.blocks.append(_Block(block.path, block.section, text, linked))
+
+    def _read(self, html: str) -> Iterator[list[_Part]]:
+        """The parts of every block outside elements that never hold an article."""
+        parts: list[_Part] = []
+        for token in _TOKEN.finditer(html):
+            text, tag = token["text"], (token["tag"] or "").lower()
+            if text or tag == "br":
+                if not self._stack[-1].hidden:
+                    parts.append(_Part(text or " ", self._stack[-1]))
+            elif tag:
+                if parts and tag not in _INLINE:
+                    yield parts
+                    parts = []
+                if token["end"]:
+                    self._close(tag)
+                elif tag not in _VOID:
+                    self._open(tag, token["more"])
         if parts:
-            blocks = [x for x in stack if x[0] not in _INLINE]
-            yield tuple(x[0] for x in blocks), tuple(x[3] for x in blocks), parts.copy()
-        parts.clear()
-
-    for token in _TOKEN.finditer(html):
-        text, tag = token["text"], (token["tag"] or "").lower()
-        if text:
-            if not (stack and stack[-1][1]):
-                parts.append(_Part(text, any(t == "a" for t, *_ in stack[-3:]), stack[-1][2] if stack else (),
-                                   any(t in ("article", "main") for t, *_ in stack)))
-        elif tag == "br":
-            parts.append(_Part(" ", False, (), False))
-        elif tag:
-            if tag not in _INLINE:
-                yield from flush()
-            if token["end"]:
-                for k in range(len(stack) - 1, -1, -1):
-                    if stack[k][0] == tag:
-                        del stack[k:]
-                        break
-                    if tag in _INLINE and stack[k][0] not in _INLINE:
-                        break
-            elif tag not in _VOID:
-                closes = _CLOSES.get(tag, set() if tag in _INLINE else {"p"})
-                for k in range(len(stack) - 1, -1, -1):
-                    if stack[k][0] in closes:
-                        del stack[k:]
-                        break
-                    if stack[k][0] in _CONTAINERS:
-                        break
-                _, inside, marked, _ = stack[-1] if stack else ("", False, (), 0)
-                if _marked(tag, token["more"], {t for t, *_ in stack}):
-                    marked = (*marked, token.start())
-                stack.append((tag, tag in _ASIDE or inside and tag != "body", marked, token.start()))
-    yield from flush()
+            yield parts
+
+    def _close(self, tag: str) -> None:
+        for k in range(len(self._stack) - 1, 0, -1):
+            if self._stack[k].tag == tag:
+                del self._stack[k:]
+                break
+            if tag in _INLINE and self._stack[k].tag not in _INLINE:
+                break
+
+    def _open(self, tag: str, more: str) -> None:
+        stack = self._stack
+        if tag not in _INLINE:
+            closes = _CLOSES.get(tag, {"p"})
+            for k in range(len(stack) - 1, 0, -1):
+                if stack[k].tag in closes:
+                    del stack[k:]
+                    break
+                if stack[k].tag in _CONTAINERS:
+                    break
+        del stack[_DEEPEST:]
+        up = stack[-1]
+        path, section, mark = up.path, up.section, up.mark
+        if tag not in _INLINE:
+            path = self._path(up, tag)
+            if tag in _SECTIONS and section.kind != "article":
+                section = _Section(section, tag)
+                self.sections.append(section)
+        if tag in ("article", "main", "h1"):
+            holder: _Mark | None = mark
+            while holder and not holder.titled:
+                holder.titled, holder = True, holder.up
+        names = _names(more)
+        if _is_marked(tag, names, up):
+            mark = _Mark(mark, not _READERS.isdisjoint(names))
+            self.marks.append(mark)
+        stack.append(_Element(tag, path, section, mark, tag in _ASIDE or up.hidden and tag != "body", tag == "a" or up.linked,
+                              tag == "article" or up.in_article, tag in ("article", "main") or up.in_main))
+
+    def _path(self, up: _Element, tag: str) -> int:
+        path = self._paths.setdefault((up.path, tag), len(self.containers))
+        if path == len(self.containers):
+            own = tag in ("html", "body", "article", "main")
+            self.containers.append(self.containers[up.path] if up.in_main else path if own else up.path)
+        return path
+
+    def _keep_wrappers(self, parts: list[_Part]) -> None:
+        """Keeps marked elements with most of the page's prose, unless the rest of the page looks more like its text.
+
+        Beside other prose, such an element needs a title or an article in it,
+        and readers' comments are never kept.
+        """
+        for text, around in parts:
+            if not around.linked and (len(text) > 80 or _PUNCTUATION.search(text)):
+                around.mark.direct += len(text)
+                around.mark.in_article += len(text) * around.in_main
+        for mark in reversed(self.marks):  # inner elements first
+            mark.whole += mark.direct
+            if mark.up:
+                mark.up.whole += mark.whole
+        page = self.marks[0]
+        beside, in_article = page.direct, page.in_article
+        for mark in self.marks[1:]:  # only elements around one another can each hold most of the prose
+            if mark.up.kept and 2 * mark.whole > page.whole and mark.whole > 4 * in_article and (
+                    not beside or mark.titled and not mark.of_readers):
+                mark.kept = True
+                beside += mark.direct
+                in_article += mark.in_article
+
+
+def _names(more: str) -> set[str]:
+    """The words in an element's class, id and role."""
+    return {w for m in _NAMES.findall(more) for w in re.split(r"[^a-z0-9]+", m.lower())} if more else set()
+
+
+def _is_marked(tag: str, names: set[str], up: _Element) -> bool:
+    """Whether an element's kind or names speak against an article in it."""
+    if tag in ("html", "body", "main") or tag == "article" and not up.in_article:
+        return False
+    headed = tag in _HEADERS or not _HEADERS.isdisjoint(names)
+    return tag == "form" or not _ASIDE_NAMES.isdisjoint(names) or headed and not up.in_main
 
 
 def main_text(html: str | None, threshold: float = 0.55) -> str:
     """The blocks of a page's main text, joined by line breaks; empty for a page without any."""
-    blocks = list(_blocks(html or ""))
-    sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, _, text, linked in blocks:
+    page = _Page(html or "")
+    sums: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0])
+    for path, _, text, linked in page.blocks:
         own = sums[path]
         own[0] += max(0, len(text) - linked)
         own[1] += len(_PUNCTUATION.findall(text))
         own[2] += 1
     ratio = {path: log1p(chars / n) + log1p(marks / n) for path, (chars, marks, n) in sums.items()}
-    held: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0.0, 0.0])
+    held: dict[int, list[float]] = defaultdict(lambda: [0.0, 0.0])
     for path, (chars, _, _) in sums.items():
-        whole = held[_container(path)]
+        whole = held[page.containers[path]]
         whole[0] += chars * ratio[path]
         whole[1] += chars
     smooth = {c: total / max(chars, 1) for c, (total, chars) in held.items()}
     best = max(smooth.values(), default=0)
-    chosen = {p for p in ratio if (ratio[p] + smooth[_container(p)]) / 2 >= threshold * best and best > 0}
-    return "\n".join(b.text for b in _with_company(blocks, chosen))
-
-
-def _sections(block: _Block) -> list[tuple[str, int]]:
-    """Kind and place of the parts of the page that a block lies in, the nearest first; an article is one part."""
-    around = [("", -1), *((t, at) for t, at in zip(block.path, block.places) if t in _SECTIONS)]
-    articles = [k for k, (t, _) in enumerate(around) if t == "article"]
-    return around[:articles[0] + 1 if articles else None][::-1]
+    chosen = {p for p in ratio if (ratio[p] + smooth[page.containers[p]]) / 2 >= threshold * best and best > 0}
+    return "\n".join(b.text for b in _with_company(page, chosen))
 
 
-def _with_company(blocks: list[_Block], chosen: set[tuple[str, ...]]) -> Iterator[_Block]:
+def _with_company(page: _Page, chosen: set[int]) -> Iterator[_Block]:
     """The blocks of the chosen paths, and those in a section that directly holds a fifth or more of its chosen prose.
 
     Links before the prose of a section are its menu, unless it is an article.
     """
-    direct: Counter[int] = Counter()
-    within: Counter[int] = Counter()
-    places = [_sections(b) for b in blocks]
-    prose = [b.path in chosen and len(b.text) - b.linked >= 40 and bool(_PUNCTUATION.search(b.text)) for b in blocks]
-    for block, around, counts in zip(blocks, places, prose):
-        if counts:
-            direct[around[0][1]] += len(block.text)
-            within.update({at: len(block.text) for _, at in around})
-    begun: set[int] = set()
-    for block, around, counts in zip(blocks, places, prose):
-        if counts:
-            begun.add(around[0][1])
-        home = next(((k, t, at) for k, (t, at) in enumerate(around) if direct[at] and 5 * direct[at] >= within[at]), None)
+    prose = [b.path in chosen and len(b.text) - b.linked >= 40 and bool(_PUNCTUATION.search(b.text)) for b in page.blocks]
+    for block, counts in zip(page.blocks, prose):
+        block.section.direct += len(block.text) * counts
+    for section in reversed(page.sections):  # inner ones first
+        section.within += section.direct
+        if section.up:
+            section.up.within += section.within
+    for section in page.sections:
+        full = section.direct and 5 * section.direct >= section.within
+        section.home = section if full else section.up and section.up.home
+    for block, counts in zip(page.blocks, prose):
+        block.section.begun |= counts
+        home = block.section.home
         if block.path in chosen:
             yield block
         elif home:
-            depth, kind, at = home
-            menu = 2 * block.linked > len(block.text) and (at not in begun or depth and kind in ("", "html", "body"))
-            if kind == "article" or not menu:
+            outside = home is not block.section and home.kind in ("", "html", "body")
+            menu = 2 * block.linked > len(block.text) and (not home.begun or outside)
+            if home.kind == "article" or not menu:
                 yield block
 
 
-def _container(path: tuple[str, ...]) -> tuple[str, ...]:
-    """The article or main part that a path lies in, else its parent."""
-    for k, tag in enumerate(path):
-        if tag in ("article", "main"):
-            return path[:k + 1]
-    return path[:-1] if path and path[-1] not in ("body", "html") else path
-
-
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Adds ``text``, the main text of every page, in place of ``html``; a column named ``text`` is replaced.
 

@@ -31,6 +31,19 @@ def test_wrappers_named_like_asides():
     assert main_text(f"<body><article>{text}</article>{thread}</body>") == want
 
 
+def test_long_comments_behind_a_short_article():
+    comments = f'<div class="comments">{f"<p>{PROSE} So I say.</p>" * 8}</div>'  # made up
+    for start, end in (("<article>", "</article>"), ("<div>", "</div>"), ("", "")):
+        assert main_text(f"<body>{start}<h1>Title</h1><p>{PROSE}</p>{end}{comments}</body>") == f"Title\n{PROSE}"
+
+
+def test_megabytes_of_broken_markup():
+    assert main_text("<a " * 350_000) == main_text("</ " * 350_000) == main_text("<div>" * 200_000) == ""
+    assert main_text("<div>x, " * 100_000).count("x,") == 100_000
+    assert main_text("<b><div>" * 50_000 + PROSE + "</b>" * 50_000) == PROSE
+    assert main_text('<p title="a>b">' + PROSE + '</p><p title="never closed>' + PROSE) == PROSE
+
+
 def test_lists_tables_and_links_of_an_article():
     items = "".join(f"<li>item number {k} of the short list here</li>" for k in range(3))
     links = "".join(f'<li><a href="/{k}">Source {k}</a></li>' for k in range(3))
