@@ -80,8 +80,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: str = "ve
     Components become ``floor(scale * x)``; the score is their inner product and
     ties go to the smaller id. Both tables have the columns ``vec_id`` and
     ``vector``. Vectors that are null or hold a null or non-finite component
-    take no part; shorter vectors count as filled up with zeros. Pivots are
-    picked from a sample of 1,000 vectors. Every pair of blocks of about
+    take no part; shorter vectors count as filled up with zeros. A query id that
+    occurs more than once is searched once, with the least of its vectors; rows
+    of other ids each count, repeated or not. Pivots are picked from a sample of 1,000 vectors. Every pair of blocks of about
     ``block`` rows is searched by itself.
     """
     def whole(df: DataFrame) -> DataFrame:
@@ -90,7 +91,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, vec_id: str = "ve
         return df.where(F.col(vector).isNotNull() & F.col(vec_id).isNotNull()).where(~odd).select(
             F.col(vec_id).cast("long").alias("id"), ints.alias("ints"))
 
-    all_vectors, all_queries = whole(vectors), whole(queries)
+    all_vectors = whole(vectors)
+    all_queries = whole(queries).groupBy("id").agg(F.min("ints").alias("ints"))
     sample = all_vectors.orderBy(F.xxhash64("id"), "id").limit(1000).toArrow()
     n_vectors, n_queries = all_vectors.count(), all_queries.count()
     sampled = _matrix(sample["ints"])

@@ -37,6 +37,14 @@ def test_few_distinct_vectors(spark):
     assert {tuple(r) for r in top_k(df, df, scale=1).collect()} == want
 
 
+def test_repeated_query_ids_are_searched_once(spark):
+    rows = [(i, [float(i % 7), float(i % 5)]) for i in range(40)]
+    df = spark.createDataFrame(rows + rows[:1] * 3 + [(0, [9.0, 9.0])], "vec_id long, embedding array<double>")
+    want = sorted((-(rows[0][1][0] * v[0] + rows[0][1][1] * v[1]), i) for i, v in rows[1:])[:10]
+    got = sorted(top_k(df, df.where("vec_id = 0"), scale=1).collect())
+    assert [(r["rank"], r.vec_id, r.score) for r in got] == [(k + 1, i, -s) for k, (s, i) in enumerate(want)]
+
+
 def test_fewer_vectors_than_k_and_none(spark):
     df = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, embedding array<double>")
     assert len(top_k(df, df).collect()) == 2
