@@ -19,25 +19,22 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.stored import stored
 
 _SPACE = r"[\x20\x09-\x0D]+"
-_POSITION = (1 << 26) - 1
 
 
 def _repeated_words() -> Column:
     """Words inside 3-word windows that occur at least twice, from ``words`` and the sorted window list ``sorted``.
 
-    Every entry of ``sorted`` holds 38 bits of a window's hash and its position,
-    so equal windows are neighbours; their words decide.
+    Every entry of ``sorted`` holds a window's hash and its position, so equal
+    windows are neighbours; their words decide.
     """
-    def place(k: Column) -> Column:
-        return F.get("sorted", k).bitwiseAND(F.lit(_POSITION)).cast("int")
-
     def same(a: Column, b: Column) -> Column:
-        alike = F.shiftright(F.get("sorted", a), 26) == F.shiftright(F.get("sorted", b), 26)
+        one, other = F.get("sorted", a), F.get("sorted", b)
         return F.coalesce(reduce(Column.__and__, (
-            F.get("words", place(a) + k) == F.get("words", place(b) + k) for k in range(3)), alike), F.lit(False))
+            F.get("words", one["at"] + k) == F.get("words", other["at"] + k) for k in range(3)),
+            one["hash"] == other["hash"]), F.lit(False))
 
     numbers = F.sequence(F.lit(0), F.size("sorted") - 1)
-    return F.transform(F.filter(numbers, lambda k: same(k, k - 1) | same(k, k + 1)), place)
+    return F.transform(F.filter(numbers, lambda k: same(k, k - 1) | same(k, k + 1)), lambda k: F.get("sorted", k)["at"])
 
 
 def text_measures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -50,8 +47,8 @@ def text_measures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", k
     The measures are stored in the session's shared folder, as several steps read them.
     """
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    windows = F.transform(F.sequence(F.lit(0), F.size("words") - 3), lambda k: F.shiftleft(F.shiftright(
-        F.xxhash64(*(F.get("words", k + i) for i in range(3))), 26), 26).bitwiseOR(k.cast("long")))
+    windows = F.transform(F.sequence(F.lit(0), F.size("words") - 3), lambda k: F.struct(
+        F.xxhash64(*(F.get("words", k + i) for i in range(3))).alias("hash"), k.alias("at")))
     starts = F.col("starts")
     covered = F.aggregate(F.sequence(F.lit(0), F.size(starts) - 1), F.lit(0), lambda total, k: total + F.least(
         F.lit(3), F.coalesce(F.get(starts, k + 1) - F.get(starts, k), F.lit(3))))
@@ -76,9 +73,13 @@ def base_failed() -> Column:
 
 
 def ratios() -> dict[str, Column]:
-    """The rules' measures in thousandths, whole numbers up to 20,000; higher is worse."""
+    """The rules' measures in thousandths, of which the first 14 binary digits count; higher is worse.
+
+    So a measure has at most 16,384 values below 16.384 and 8,192 in every doubling above.
+    """
     def per(top: Column, bottom: str) -> Column:
-        return F.least(F.floor(1000 * top / F.greatest(F.col(bottom), F.lit(1))), F.lit(20_000)).cast("int")
+        exact = F.floor(1000 * top / F.greatest(F.col(bottom), F.lit(1)))
+        return exact - exact % F.pow(F.lit(2.0), F.greatest(F.length(F.bin(exact)) - 14, F.lit(0))).cast("long")
 
     return {"symbols": per(F.col("n_symbols"), "n_words"), "dup_lines": per(F.col("n_dup_lines"), "n_words"),
             "repeats": per(F.col("n_repeat_words"), "n_words"), "long_words": per(F.col("word_chars"), "n_words"),
@@ -108,12 +109,14 @@ def proven_cutoffs(measures: DataFrame, labels: DataFrame, stratum: str = "lang"
     ``labels`` gives documents a ``quality`` of 0 or 1. In every stratum, all
     rules together reject less than ``share`` of the good documents, with
     probability 1 - ``error`` for all strata at once. A stratum with too few
-    good documents to prove anything has no cutoffs.
+    good documents to prove anything has no cutoffs. Copies prove nothing, so a
+    ``doc_id`` counts once, with the lowest of its labels, however often it occurs.
     """
     rules = ratios()
-    known = measures.join(labels.select("doc_id", "quality").dropna(), "doc_id").where(~base_failed())
-    values = F.explode(F.array(*(F.struct(F.lit(r).alias("rule"), c.alias("value")) for r, c in rules.items())))
-    counts = known.select(F.coalesce(stratum, F.lit("")).alias("stratum"), "quality", values.alias("v")).groupBy(
+    values = F.array(*(F.struct(F.lit(r).alias("rule"), c.alias("value")) for r, c in rules.items()))
+    known = measures.join(labels.select("doc_id", "quality").dropna(), "doc_id").where(~base_failed()).groupBy("doc_id").agg(
+        F.min(F.struct("quality", F.coalesce(stratum, F.lit("")).alias("stratum"), values.alias("values"))).alias("x"))
+    counts = known.select("x.stratum", "x.quality", F.explode("x.values").alias("v")).groupBy(
         "stratum", "v.rule", "v.value").agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
     family = Window.partitionBy("stratum", "rule")
     above = family.orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, -1)

@@ -6,7 +6,7 @@ from math import comb
 
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.rules import judge, most_rejections, proven_cutoffs, text_measures
+from ledgerlens.llm.rules import judge, most_rejections, proven_cutoffs, ratios, text_measures
 
 
 def direct(text):
@@ -55,6 +55,21 @@ def test_cutoffs_reject_junk_and_spare_good_texts(spark):
     assert sum(verdict.values()) >= 0.95 * 2700
 
 
+def test_copies_prove_nothing(spark):
+    def cutoffs(copies):
+        rows = [(i, "word " * (50 + i) + "x y z " * 2, "en") for i in range(40)] * copies
+        measures = text_measures(spark.createDataFrame(rows, "doc_id long, text string, lang string"), keep=("lang",))
+        labels = spark.createDataFrame([(i, 1) for i in range(40)] * copies, "doc_id long, quality int")
+        return proven_cutoffs(measures.withColumn("n_repeat_words", F.lit(0)), labels, share=0.3).count()
+    assert cutoffs(20) == cutoffs(1) == 0
+
+
+def test_measures_have_no_upper_end(spark):
+    words = spark.createDataFrame([(1, n, 1) for n in (0, 16, 17, 40, 10 ** 6, 10 ** 6 + 1000)], "n_words long, word_chars long, one int")
+    counts = words.withColumns({c: F.lit(0) for c in ("n_symbols", "n_dup_lines", "n_repeat_words")})
+    assert [r[0] for r in counts.select(ratios()["long_words"]).collect()] == [0, 16_000, 17_000, 40_000, 999_948_288, 1_000_996_864]
+
+
 def test_no_labels_means_no_cutoffs(spark):
     docs = spark.createDataFrame([(1, "word " * 60, "en"), (2, "a b c " * 20 + "x", None)], "doc_id long, text string, lang string")
     none = spark.createDataFrame([], "doc_id long, quality int")
