@@ -4,14 +4,14 @@ The tree splits its widest metadata dimension at the weighted median of the
 sizes, again and again, so documents of a shard resemble one another. Medians
 are found by counting: every round sums the sizes in about a thousand ranges of
 each open node and goes on in the range that holds the median. Only the tree,
-one cut per shard, is ever held by the driver.
+one cut per shard, and a row per open node are ever held by the driver.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.order import running_total, seeded_order
@@ -29,13 +29,22 @@ class _Node:
     low: int = 0
     high: int = (1 << 63) - 1
     before: int = 0
-    goal: float = 0.0
+    goal: int = 0
 
 
-def text_code(column: str) -> Column:
-    """A number that orders texts by their first six bytes; null comes before all."""
-    return F.coalesce(F.conv(F.hex(F.rpad(F.encode(F.substring(column, 1, 6), "UTF-8"), 6, b"\0")), 16, 10)
-                      .cast("double"), F.lit(-1.0))
+def _with_label_numbers(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Replaces every label by the number of distinct labels before it in sorted order; null becomes -1."""
+    for c in columns:
+        # The upper bits of these ids are the partition, which holds a range of the sorted labels; the lower 33 count in it.
+        labels = stored(df.select(c).where(F.col(c).isNotNull()).distinct().orderBy(c).select(
+            F.col(c).alias("label"), F.monotonically_increasing_id().alias("at")), "labels")
+        ranges = labels.groupBy(F.shiftright("at", 33).alias("range")).agg(F.count(F.lit(1)).alias("n"))
+        before = F.coalesce(F.sum("n").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        numbers = labels.withColumn("range", F.shiftright("at", 33)).join(ranges.select("range", before.alias("before")), "range")
+        numbers = numbers.select("label", (F.col("before") + F.col("at").bitwiseAND(F.lit((1 << 33) - 1))).alias("number"))
+        df = df.join(numbers, F.col(c) == F.col("label"), "left").withColumn(
+            c, F.coalesce("number", F.lit(-1)).cast("double")).drop("label", "number")
+    return df
 
 
 def _scaled(df: DataFrame, dimensions: list[str]) -> DataFrame:
@@ -51,8 +60,8 @@ def _scaled(df: DataFrame, dimensions: list[str]) -> DataFrame:
 def _with_nodes(df: DataFrame, nodes: dict[int, _Node], dimensions: list[str]) -> DataFrame:
     """Joins the open nodes, one row each, and adds the key along which each row's node is split."""
     table = F.broadcast(df.sparkSession.createDataFrame(
-        [(k, x.dimension, x.low, x.high, (x.high - x.low) // _RANGES + 1) for k, x in nodes.items()],
-        "node long, dimension int, low long, high long, width long"))
+        [(k, x.dimension, x.low, x.high, (x.high - x.low) // _RANGES + 1, x.goal - x.before) for k, x in nodes.items()],
+        "node long, dimension int, low long, high long, width long, missing long"))
     along = F.get(F.array(*dimensions), F.col("dimension"))
     return df.join(table, "node").withColumn("key", along * F.lit(1 << 32) + F.col("tie"))
 
@@ -65,26 +74,23 @@ def _split(df: DataFrame, nodes: dict[int, _Node], dimensions: list[str]) -> Non
     for k, x in nodes.items():
         if k in held:
             x.dimension = max(range(len(dimensions)), key=lambda d: held[k][dimensions[d]])
-            x.goal = held[k].size * (x.leaves // 2) / x.leaves
+            x.goal = held[k].size * (x.leaves // 2) // x.leaves
     todo = {k: x for k, x in nodes.items() if k in held}
     while todo:
-        found: dict[int, list] = {k: [] for k in todo}
         inside = _with_nodes(df, todo, dimensions).where("key between low and high")
-        for r in inside.groupBy("node", F.expr("(key - low) div width").alias("range")).agg(
-                F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect():
-            found[r.node].append((r.range, r.size, r.n))
-        for k, ranges in found.items():
-            x = todo[k]
+        ranges = inside.groupBy("node", "missing", F.expr("(key - low) div width").alias("range")).agg(
+            F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
+        up_to = F.sum("size").over(Window.partitionBy("node").orderBy("range"))
+        for r in ranges.withColumn("up_to", up_to).where("up_to >= missing").groupBy("node").agg(
+                F.min(F.struct("range", "up_to", "size", "n")).alias("x")).select("node", "x.*").collect():
+            x = todo[r.node]
             width = (x.high - x.low) // _RANGES + 1
-            for number, size, n in sorted(ranges):
-                if x.before + size >= x.goal:
-                    break
-                x.before += size
-            low, high = x.low + number * width, min(x.high, x.low + (number + 1) * width - 1)
-            if n == 1 or width == 1:
-                closer = x.before + size - x.goal <= x.goal - x.before
+            x.before += r.up_to - r.size
+            low, high = x.low + r.range * width, min(x.high, x.low + (r.range + 1) * width - 1)
+            if r.n == 1 or width == 1:
+                closer = x.before + r.size - x.goal <= x.goal - x.before
                 x.high = high if closer else low - 1
-                del todo[k]
+                del todo[r.node]
             else:
                 x.low, x.high = low, high
 
@@ -102,9 +108,10 @@ def shard_by_metadata(docs: DataFrame, shards: int | None = None, target_bytes:
     """
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
     dimensions = [*(f"d{k}" for k in range(len(labels))), "length"]
-    flat = stored(docs.select(
+    flat = stored(_with_label_numbers(docs.select(
         F.col(doc_id).alias("doc_id"), size.alias("size"), F.coalesce(F.crc32(text), F.lit(0)).alias("text_crc32"),
-        *(text_code(c).alias(f"d{k}") for k, c in enumerate(labels)), F.log2(size.cast("double")).alias("length")), "sizes")
+        *(F.col(c).alias(f"d{k}") for k, c in enumerate(labels)), F.log2(size.cast("double")).alias("length")),
+        dimensions[:-1]), "sizes")
     rows = _scaled(flat, dimensions).withColumn("order", seeded_order(1, "doc_id", "text_crc32", "size")).withColumn(
         "tie", F.shiftrightunsigned("order", 31)).withColumn("node", F.lit(1).cast("long"))
     total = flat.agg(F.sum("size")).first()[0] or 0

@@ -28,6 +28,15 @@ def test_shards_are_even_and_gapless(spark, shards):
         assert sorted(r.slot for r in own) == list(range(len(own)))
 
 
+def test_labels_count_as_a_whole(spark):
+    rows = [(i, "same", "en", f"crawl-202{i % 4}") for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    held = defaultdict(set)
+    for r in shard_by_metadata(df, 4).collect():
+        held[r.shard].add(rows[r.doc_id][3])
+    assert sorted(map(sorted, held.values())) == [[f"crawl-202{k}"] for k in range(4)]
+
+
 def test_equal_rows_are_split(spark):
     df = spark.createDataFrame([(i, "same", "en", "s") for i in range(64)], "doc_id long, text string, lang string, source string")
     counts = [r["count"] for r in shard_by_metadata(df, 4).groupBy("shard").count().collect()]
