@@ -597,3 +597,25 @@ def contract_complexity_monthly(spark, base):
 def network_hash_rate_monthly(spark, base):
     """Per UTC month: counted blocks, mean difficulty and the network's hashes per second."""
     return blocks.network_hash_rate_monthly(_t(spark, base, "blocks"))
+
+
+def contract_class_at_call(spark, base):
+    """Writes the dated history of all contracts and gives each call the token class its receiver had at that block."""
+    out = new_work_dir(spark, "contract_history")
+    calls.contract_history(_t(spark, base, "contracts")).write.parquet(out)
+    log.warning("contract history written to %s", out)
+    return calls.contract_class_at_call(_t(spark, base, "transactions"), spark.read.parquet(out))
+
+
+def address_profiles(spark, base):
+    """Per address: lifetime, traffic and exact wei each way, counterparties, mined blocks and whether it is a contract."""
+    return transfers.address_profiles(*(_t(spark, base, name) for name in ("transactions", "blocks", "contracts")))
+
+
+def block_documents(spark, base):
+    """Writes every block with its transactions as one line of JSON, and returns the documents as read from there."""
+    out = new_work_dir(spark, "block_documents")
+    documents = blocks.block_documents(_t(spark, base, "blocks"), _t(spark, base, "transactions"))
+    documents.write.json(out, ignoreNullFields=False)
+    log.warning("block_documents written to %s", out)
+    return spark.read.schema(documents.schema).json(out)

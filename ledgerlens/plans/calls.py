@@ -6,25 +6,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import contract_type, exact_ratio, utc_month_start
-from ledgerlens.operators import distinct_by
+from ledgerlens.operators import contract_transactions, distinct_by
 from ledgerlens.plans import duck
 
 WEI = "decimal(38,0)"
 
 
-def receiver_class_transitions(contracts: DataFrame) -> DataFrame:
-    """Blocks at which an address is listed with another token class than at its block before.
+def contract_history(contracts: DataFrame) -> DataFrame:
+    """``address, block_number, contract_type, until_block``: one version of a contract per block that lists it.
 
-    If rows of one address and block disagree, the smallest (is_erc20,
+    A version holds up to the block before ``until_block``, the latest one (null)
+    for good. If rows of one address and block disagree, the smallest (is_erc20,
     is_erc721) decides, null first. That choice is made in an aggregate, which
-    leaves one row per address and block; these are compared in block order.
+    leaves one row per address and block to be put in order.
     """
     flags = F.min(F.struct("is_erc20", "is_erc721"))
-    listed = contracts.groupBy("address", "block_number").agg(flags.alias("flags")).select(
-        "address", "block_number", contract_type("flags.is_erc20", "flags.is_erc721").alias("new_type"))
-    history = Window.partitionBy("address").orderBy("block_number")
-    return listed.withColumns({
-        "previous_block": F.lag("block_number").over(history), "old_type": F.lag("new_type").over(history)}).where(
+    listed = contracts.where(F.col("address").isNotNull() & F.col("block_number").isNotNull()).groupBy(
+        "address", "block_number").agg(flags.alias("flags"))
+    later = F.lead("block_number").over(Window.partitionBy("address").orderBy("block_number"))
+    return listed.select("address", "block_number", contract_type("flags.is_erc20", "flags.is_erc721").alias("contract_type"),
+                         later.alias("until_block"))
+
+
+def contract_class_at_call(tx: DataFrame, history: DataFrame) -> DataFrame:
+    """Every transaction to a contract with the version of the contract that held at its block.
+
+    ``history`` comes from :func:`contract_history`. Each contract gets one more
+    version without a class for the time before its first, so exactly one
+    version holds at any block and an inner join keeps every transaction once.
+    The join splits the transactions of busy contracts over many tasks.
+    """
+    versions = history.withColumnRenamed("block_number", "version_block")
+    before = versions.groupBy("address").agg(F.min("version_block").alias("until_block"))
+    t = distinct_by(tx, "hash", "to_address", "block_number")
+    pairs = contract_transactions(t, versions.unionByName(before, allowMissingColumns=True),
+                                  "version_block", "until_block", "contract_type")
+    begun = F.col("version_block").isNull() | (F.col("version_block") <= F.col("block_number"))
+    over = F.coalesce(F.col("block_number") >= F.col("until_block"), F.lit(False))
+    return pairs.where(begun & ~over).select("hash", "to_address", "block_number", "version_block", "contract_type")
+
+
+def receiver_class_transitions(contracts: DataFrame) -> DataFrame:
+    """Blocks at which an address is listed with another token class than at its block before."""
+    versions = Window.partitionBy("address").orderBy("block_number")
+    return contract_history(contracts).withColumnRenamed("contract_type", "new_type").withColumns({
+        "previous_block": F.lag("block_number").over(versions), "old_type": F.lag("new_type").over(versions)}).where(
         F.col("old_type") != F.col("new_type")).select("address", "block_number", "previous_block", "old_type", "new_type")
 
 
@@ -68,6 +94,16 @@ def contract_function_calls(tx: DataFrame, contracts: DataFrame) -> DataFrame:
         "to_address", "selector", "calls", "senders", F.col("declares").isNotNull().alias("declared"))
 
 
+CONTRACT_CLASS_AT_CALL_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY address, block_number
+                                        ORDER BY is_erc20 NULLS FIRST, is_erc721 NULLS FIRST) AS pos FROM contracts),
+h AS (SELECT address, block_number AS version_block, {_TYPE_SQL} AS contract_type FROM r WHERE pos = 1),
+t AS (SELECT DISTINCT hash, to_address, block_number FROM transactions WHERE to_address IN (SELECT address FROM contracts))
+SELECT hash, to_address, block_number, version_block, contract_type
+FROM t ASOF LEFT JOIN h ON to_address = address AND block_number >= version_block
+"""
+
+
 CONTRACT_FUNCTION_CALLS_SQL = """
 WITH t AS (SELECT DISTINCT hash, to_address, from_address,
                   CASE WHEN regexp_matches(input, '^0x[0-9a-fA-F]{8}') THEN lower(substr(input, 3, 8)) END AS selector

@@ -1,4 +1,4 @@
-"""Wei movements between addresses: account statements and round trips.
+"""Wei movements between addresses: account statements, profiles and round trips.
 
 Every transaction counts once, however often its row was exported, and amounts
 stay exact: they are summed as 18-digit halves. Addresses are compared as
@@ -59,6 +59,53 @@ FROM m
 """
 
 
+def address_profiles(tx: DataFrame, blocks: DataFrame, contracts: DataFrame) -> DataFrame:
+    """One row per address that the exports name: its first and last block, traffic and wei each way, the number of
+    other addresses it dealt with, the blocks it mined and whether it is a contract.
+
+    All sources are entries of one list, which is summed per pair of addresses
+    first and per address then. So the entries of a busy address are spread over
+    its counterparties, and these are counted without a step of their own.
+    """
+    high, low = wei_halves("value")
+    t = distinct_by(tx, "hash", "from_address", "to_address", "value", "block_number").withColumns({"hi": high, "lo": low})
+    ways = (("sent", "from_address", "to_address"), ("received", "to_address", "from_address"))
+    entries = t.select("block_number", F.explode(F.array(*(F.struct(
+        F.col(own).alias("address"), F.col(other).alias("other"),
+        *(c.alias(f"{w}_{n}") for w, *_ in ways for n, c in (
+            ("tx", F.lit(int(w == way))), ("hi", F.when(F.lit(w == way), F.col("hi"))), ("lo", F.when(F.lit(w == way), F.col("lo"))))))
+        for way, own, other in ways))).alias("e")).select("block_number", "e.*")
+    mined = distinct_by(blocks, "hash", "number", "miner").select(
+        F.col("miner").alias("address"), F.col("number").alias("block_number"), F.lit(1).alias("blocks_mined"))
+    listed = contracts.select("address", "block_number", F.lit(1).alias("listings"))
+    named = entries.unionByName(mined, allowMissingColumns=True).unionByName(listed, allowMissingColumns=True)
+    sums = ["sent_tx", "sent_hi", "sent_lo", "received_tx", "received_hi", "received_lo", "blocks_mined", "listings"]
+    pairs = named.where(F.col("address").isNotNull()).groupBy("address", "other").agg(
+        F.min("block_number").alias("first_block"), F.max("block_number").alias("last_block"), *(F.sum(c).alias(c) for c in sums))
+    whole = pairs.groupBy("address").agg(
+        F.min("first_block").alias("first_block"), F.max("last_block").alias("last_block"),
+        F.count_if(F.col("other") != F.col("address")).alias("counterparties"),
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums))
+    return whole.select(
+        "address", "first_block", "last_block", "sent_tx", "received_tx", checked_total("sent_hi", "sent_lo").alias("sent_value"),
+        checked_total("received_hi", "received_lo").alias("received_value"), "counterparties", "blocks_mined",
+        (F.col("listings") > 0).alias("is_contract"))
+
+
+ADDRESS_PROFILES_SQL = f"""
+WITH t AS (SELECT DISTINCT hash, from_address AS f, to_address AS t, block_number AS n, coalesce({duck.wei('value')}, 0) AS v
+           FROM transactions),
+e AS (SELECT f AS address, t AS other, n, 1 AS sent, 0 AS received, v AS sent_v, 0 AS received_v, 0 AS mined, false AS listed FROM t
+      UNION ALL SELECT t, f, n, 0, 1, 0, v, 0, false FROM t
+      UNION ALL SELECT miner, NULL, number, 0, 0, 0, 0, 1, false FROM (SELECT DISTINCT hash, number, miner FROM blocks)
+      UNION ALL SELECT address, NULL, block_number, 0, 0, 0, 0, 0, true FROM contracts)
+SELECT address, min(n) AS first_block, max(n) AS last_block, sum(sent) AS sent_tx, sum(received) AS received_tx,
+       CAST(sum(sent_v) AS DECIMAL(38,0)) AS sent_value, CAST(sum(received_v) AS DECIMAL(38,0)) AS received_value,
+       count(DISTINCT other) FILTER (WHERE other <> address) AS counterparties, sum(mined) AS blocks_mined, bool_or(listed) AS is_contract
+FROM e WHERE address IS NOT NULL GROUP BY address
+"""
+
+
 def round_trip_transfers(tx: DataFrame) -> DataFrame:
     """Pairs of addresses that sent wei both ways: transfers and exact wei each way, and the share that came back.
 

@@ -72,6 +72,40 @@ def test_class_transitions_chain(spark):
         ("x", 12, 9, "NONE", "ERC20"), ("x", 7, 5, "ERC20", "NONE"), ("y", 2, 1, "ERC20", "BOTH")]
 
 
+def test_calls_meet_the_version_of_their_block(ledger, spark):
+    listed = [("b", "True", "False", 1), ("b", "False", "False", 2), ("c", "True", "False", 2), ("d", "False", "True", 0),
+              ("d", "False", "True", 0), ("d", None, "True", 0)]
+    contracts = spark.createDataFrame([(a, "0x", None, e, n, b) for a, e, n, b in listed], CONTRACT)
+    tx = ledger([(str(k), "a", to, "1", 1, "0x", DEC) for k, to in enumerate(["b", "c", "d", "B", None])])  # all in block 1
+    history = calls.contract_history(contracts)
+    assert rows(calls.contract_class_at_call(tx, history)) == [
+        ("0", "b", 1, 1, "ERC20"), ("1", "c", 1, None, None), ("2", "d", 1, 0, "BOTH")]
+
+
+def test_profiles_cover_all_roles(ledger, spark):
+    tx = ledger([("1", "a", "b", str(BIG), 1, "0x", DEC), ("2", "a", "a", " +5 ", 1, "0x", DEC), ("3", "b", "a", "x", 1, "0x", None),
+                 ("4", "a", None, "2", 1, "0x", DEC)])
+    blocks = spark.createDataFrame([("h", 7, "a"), ("h", 7, "a"), ("i", 3, "m"), ("j", 9, None)], "hash string, number bigint, miner string")
+    contracts = spark.createDataFrame([("b", 0), ("b", 0), ("k", 4)], "address string, block_number bigint")
+    zero = Decimal(0)
+    assert rows(transfers.address_profiles(tx, blocks, contracts)) == [
+        ("a", 1, 7, 3, 2, Decimal(BIG + 7), Decimal(5), 1, 1, False), ("b", 0, 1, 1, 1, zero, Decimal(BIG), 1, 0, True),
+        ("k", 4, 4, 0, 0, zero, zero, 0, 0, True), ("m", 3, 3, 0, 0, zero, zero, 0, 1, False)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_block_documents_hold_every_transaction_in_order(spark, folder):
+    columns = ["hash", "transaction_index", "from_address", "to_address", "value", "gas", "gas_price", "input"]
+    want = {r.hash: (r.number, r.timestamp, r.miner, []) for r in load_table(spark, sf_dir(folder), "blocks").collect()}
+    sent = {r.hash: r for r in load_table(spark, sf_dir(folder), "transactions").collect()}
+    for r in sorted(sent.values(), key=lambda r: (r.transaction_index, r.hash)):
+        if r.block_hash in want:
+            want[r.block_hash][3].append(tuple(r[c] for c in columns))
+    found = jobs.block_documents(spark, sf_dir(folder)).collect()
+    assert len(found) == len(want)
+    assert {r.hash: (r.number, r.timestamp, r.miner, [tuple(t) for t in r.transactions]) for r in found} == want
+
+
 def test_function_calls_meet_declarations(ledger, spark):
     tx = ledger([("1", "a", "c", "0", 1, "0xABCDEF01ff", DEC), ("2", "a", "c", "0", 1, "0xabcdef01", DEC), ("3", "b", "c", "0", 1, "0xabcdef01", None),
                  ("4", "b", "c", "0", 1, "0x", DEC), ("5", "b", "c", "0", 1, None, DEC), ("6", "b", "c", "0", 1, "0x11111111", DEC),
