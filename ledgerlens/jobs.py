@@ -509,6 +509,11 @@ def exchange_hops(spark, base):
     return graphs.exchange_hops(_t(spark, base, "transactions"), _t(spark, base, "watchlist"))
 
 
+def watched_funds_trace(spark, base):
+    """Addresses that wei from watched wallets can have reached in time order, when it first did, and through whom."""
+    return graphs.watched_funds_trace(_t(spark, base, "transactions"), _t(spark, base, "watchlist"))
+
+
 # Models and similarity
 def erc20_classifier(spark, base):
     """Learns fungible-token contracts from their function selectors, saves the model and scores every

@@ -193,3 +193,38 @@ def bfs_hops(edges: DataFrame, sources: DataFrame, max_hops: int = 3) -> DataFra
         visited = visited.unionByName(new.withColumn("hops", F.lit(hop)))
         frontier = new
     return visited.where(F.col("hops") > 0).select("id", F.col("hops").cast("int").alias("hops"))
+
+
+def earliest_arrivals(moves: DataFrame, sources: DataFrame, salts: int = 16) -> DataFrame:
+    """When each node is first reached from ``sources(id)`` by ``moves(src, dst, at)`` taken in strictly rising ``at``.
+
+    Returns ``id, at, via``: the earliest arrival and its sender, the smallest
+    one on a tie; sources are left out. Every round follows only the nodes whose
+    arrival became earlier in the last one, so it ends when none did. The moves
+    are laid out by sender once, those of busy senders over ``salts`` tasks.
+    """
+    spark = moves.sparkSession
+    sources = _checkpoint(sources.select("id").distinct())
+    moves = _checkpoint(moves.select("src", "dst", "at").join(sources, F.col("dst") == F.col("id"), "left_anti"))
+    degrees = moves.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+    busy = F.broadcast(_checkpoint(hot_keys(degrees, "src", "n", moves.count())).withColumnRenamed("src", "__busy"))
+    split = F.when(F.col("__busy").isNotNull(), F.pmod(F.xxhash64("dst", "at"), F.lit(salts))).otherwise(F.lit(0))
+    moves = _partitioned_checkpoint(
+        moves.join(busy, F.col("src") == F.col("__busy"), "left").select("src", split.cast("int").alias("salt"), "dst", "at"),
+        int(spark.conf.get("spark.sql.shuffle.partitions")), "src", "salt")
+    kind = moves.schema["at"].dataType
+    reached = spark.createDataFrame([], "id string").select("id", F.lit(None).cast(kind).alias("at"), F.lit("").alias("via"))
+    latest = sources.withColumn("since", F.lit(None).cast(kind))
+    copies = F.when(F.col("__busy").isNotNull(), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    while not latest.isEmpty():
+        starts = latest.join(busy, F.col("id") == F.col("__busy"), "left").select(
+            F.col("id").alias("src"), F.explode(copies).alias("salt"), "since")
+        found = moves.join(starts, ["src", "salt"]).where(F.col("since").isNull() | (F.col("at") > F.col("since"))).groupBy(
+            F.col("dst").alias("id")).agg(F.min(F.struct("at", F.col("src").alias("via"))).alias("new"))
+        known = F.when(F.col("at").isNotNull(), F.struct("at", "via"))
+        state = reached.join(found, "id", "full").select(
+            "id", F.least(known, "new").alias("best"),
+            F.coalesce(F.col("new.at") < F.col("at"), F.col("at").isNull()).alias("earlier"))
+        state = _checkpoint(state.select("id", "best.at", "best.via", "earlier"))
+        reached, latest = state.drop("earlier"), state.where("earlier").select("id", F.col("at").alias("since"))
+    return reached

@@ -1,12 +1,14 @@
-"""Transaction-graph analyses: PageRank, connected components and hops from watched wallets."""
+"""Transaction-graph analyses: PageRank, connected components, and hops and money from watched wallets."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import parse_wei
 from ledgerlens.operators import distinct_by, hot_key_join, hot_keys
-from ledgerlens.operators.graph import bfs_hops, connected_components, pagerank
+from ledgerlens.operators.graph import bfs_hops, connected_components, earliest_arrivals, pagerank
+from ledgerlens.plans import duck
 from ledgerlens.plans.gas import watched_cohort
 
 
@@ -57,3 +59,30 @@ r(id, hops) AS (SELECT address, 0 FROM s UNION SELECT e.b, r.hops + 1 FROM r JOI
 SELECT id AS address, CAST(min(hops) AS INTEGER) AS hops FROM r
 WHERE id NOT IN (SELECT address FROM s) GROUP BY id
 """
+
+
+def watched_funds_trace(tx: DataFrame, watchlist: DataFrame, list_name: str = "exchange_watch") -> DataFrame:
+    """Addresses that wei from watched wallets can have reached, when it first did, and who sent it.
+
+    A transfer passes watched wei on only if its sender had received some
+    before, by block and place in the block. Amounts are not weighed.
+    """
+    paid = tx.where(F.col("to_address").isNotNull() & (parse_wei("value") > 0))
+    moves = distinct_by(paid, "hash", "from_address", "to_address", "block_number", "transaction_index").select(
+        F.col("from_address").alias("src"), F.col("to_address").alias("dst"),
+        F.struct("block_number", "transaction_index").alias("at"))
+    sources = watched_cohort(watchlist, list_name).select(F.col("address").alias("id"))
+    return earliest_arrivals(moves, sources).select(
+        F.col("id").alias("address"), F.col("at.block_number").alias("reached_block"),
+        F.col("at.transaction_index").alias("reached_index"), "via")
+
+
+WATCHED_FUNDS_TRACE_SQL = f"""
+WITH RECURSIVE s AS (SELECT address FROM watchlist WHERE list_name = 'exchange_watch'),
+t AS (SELECT DISTINCT from_address AS f, to_address AS t, block_number AS n, transaction_index AS i FROM transactions
+      WHERE to_address NOT IN (SELECT address FROM s) AND {duck.wei('value')} > 0),
+c AS (SELECT * FROM t WHERE f IN (SELECT address FROM s)
+      UNION SELECT t.* FROM c JOIN t ON t.f = c.t AND (t.n, t.i) > (c.n, c.i))
+SELECT t AS address, min((n, i, f))[1] AS reached_block, min((n, i, f))[2] AS reached_index, min((n, i, f))[3] AS via
+FROM c GROUP BY t
+"""

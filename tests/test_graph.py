@@ -8,7 +8,7 @@ import pytest
 
 from ledgerlens import jobs
 from ledgerlens.operators import joins
-from ledgerlens.operators.graph import NotConverged, bfs_hops, connected_components, pagerank
+from ledgerlens.operators.graph import NotConverged, bfs_hops, connected_components, earliest_arrivals, pagerank
 from tests.conftest import sf_dir
 
 
@@ -139,3 +139,14 @@ def test_bfs_hops_with_salted_hubs(spark, monkeypatch):
     monkeypatch.setattr(joins, "LEAST_HOT_ROWS", 3)
     got = {r["id"]: r["hops"] for r in bfs_hops(edges, sources, 3).collect()}
     assert got == {**{f"r{i:02d}": 1 for i in range(30)}, "t1": 2, "t2": 3}
+
+
+@pytest.mark.parametrize("least_hot", [1_000, 2])
+def test_arrivals_follow_time(spark, monkeypatch, least_hot):
+    monkeypatch.setattr(joins, "LEAST_HOT_ROWS", least_hot)
+    moves = [("s", "a", 5), ("a", "b", 5), ("a", "b", 9), ("a", "c", 7), ("c", "b", 8), ("b", "d", 8), ("b", "e", 10),
+             ("z", "a", 1), ("s", "f", 3), ("r", "f", 3), ("e", "s", 11), ("d", "g", 12), ("a", "a", 6)]
+    df = spark.createDataFrame(moves, "src string, dst string, at long")
+    found = earliest_arrivals(df, spark.createDataFrame([("s",), ("r",), ("r",), (None,)], "id string"))
+    assert {tuple(r) for r in found.collect()} == {("a", 5, "s"), ("b", 8, "c"), ("c", 7, "a"), ("e", 10, "b"), ("f", 3, "r")}
+    assert earliest_arrivals(df, spark.createDataFrame([], "id string")).collect() == []
