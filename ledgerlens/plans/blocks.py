@@ -389,12 +389,12 @@ def block_documents(blocks: DataFrame, tx: DataFrame) -> DataFrame:
     """One row per distinct block that holds its distinct transactions, in the order they have in the block.
 
     A block's gas limit bounds its transactions, so they fit one row. All their
-    values stay as exported; a block without any has an empty list.
+    values stay as exported; a block without any has an empty list. Repeated
+    rows vanish in the set that gathers a block, so call data is shuffled once.
     """
     fields = ["hash", "transaction_index", "from_address", "to_address", "value", "gas", "gas_price", "input"]
-    own = distinct_by(tx, "hash", "block_hash", *fields)
-    placed = F.sort_array(F.collect_list(F.struct(F.col("transaction_index").alias("place"), "hash", F.struct(*fields).alias("row"))))
-    held = own.groupBy("block_hash").agg(F.transform(placed, lambda x: x["row"]).alias("transactions"))
+    placed = F.sort_array(F.collect_set(F.struct(F.col("transaction_index").alias("place"), "hash", F.struct(*fields).alias("row"))))
+    held = tx.groupBy("block_hash").agg(F.transform(placed, lambda x: x["row"]).alias("transactions"))
     none = F.array().cast(held.schema["transactions"].dataType)
     return distinct_by(blocks, "hash", "number", "timestamp", "miner").join(
         held, F.col("hash") == F.col("block_hash"), "left").select(
