@@ -21,6 +21,7 @@ from ledgerlens.session import new_work_dir
 from ledgerlens.sources import load_export
 from ledgerlens.sources.sinks import write_lines, write_single_file
 from ledgerlens.sources.tables import table_path
+from ledgerlens.streaming import chain, outflows
 from ledgerlens.streaming import ledger as streams
 from ledgerlens.streaming.runs import StreamPaths, export_stream
 
@@ -469,6 +470,21 @@ def stream_transaction_blocks(spark, base, folder=None):
     return streams.read_transaction_blocks(spark, paths)
 
 
+def stream_watched_outflow_alerts(spark, base, folder=None):
+    """Alerts for watched wallets that have sent more than 1000 ether within an hour, late transfers included."""
+    s, paths = _stream(spark, base, "transactions", "stream_watched_outflow_alerts", folder)
+    outflows.run_watched_outflow_alerts(s, _t(spark, base, "watchlist"), paths)
+    return outflows.read_watched_outflow_alerts(spark, paths)
+
+
+def surviving_chain_ledger(spark, base, folder=None):
+    """Keeps a ledger of the transactions in surviving blocks while both exports arrive, and takes back those that lose."""
+    t, paths = _stream(spark, base, "transactions", "surviving_chain_ledger", folder)
+    b, _ = _stream(spark, base, "blocks", "surviving_chain_ledger", paths.root)
+    chain.run_surviving_chain(t, b, paths)
+    return chain.read_surviving_chain(spark, paths)
+
+
 # Reports
 def ranked_contract_report(spark, base):
     """RANK:n,ADDRESS:a,VALUE:v lines for the top contracts by wei received."""

@@ -6,11 +6,12 @@ import pytest
 
 from ledgerlens import jobs
 from ledgerlens.plans import addresses, blocks, calls, contracts, gas, graphs, loads, quality, reports, transfers, value
+from ledgerlens.streaming import chain, outflows
 from ledgerlens.streaming import ledger as streams
 from tests.compare import assert_same_rows
 from tests.conftest import sf_dir
 
-MODULES = (value, transfers, calls, contracts, gas, blocks, addresses, quality, loads, streams, reports, graphs)
+MODULES = (value, transfers, calls, contracts, gas, blocks, addresses, quality, loads, streams, chain, outflows, reports, graphs)
 PAIRS = sorted(
     (name[: -len("_SQL")].lower(), getattr(m, name))
     for m in MODULES
