@@ -520,6 +520,11 @@ def address_components(spark, base):
     return graphs.address_components(_t(spark, base, "transactions"))
 
 
+def address_communities(spark, base):
+    """Groups of addresses that deal mostly with each other, each with its smallest address and its size."""
+    return graphs.address_communities(_t(spark, base, "transactions"))
+
+
 def exchange_hops(spark, base):
     """Addresses within max_hops directed transaction hops of watched wallets, with the hop count."""
     return graphs.exchange_hops(_t(spark, base, "transactions"), _t(spark, base, "watchlist"))

@@ -24,7 +24,7 @@ class NotConverged(RuntimeError):
     """An iteration ended before its result was exact enough."""
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -49,7 +49,7 @@ def _fixed_layout(spark):
 def _partitioned_checkpoint(df: DataFrame, parts: int, *keys: str) -> DataFrame:
     """Hash-partitions ``df`` on ``keys`` into ``parts`` and checkpoints it with that layout."""
     with _fixed_layout(df.sparkSession):
-        return _checkpoint(df.repartition(parts, *keys))
+        return checkpointed(df.repartition(parts, *keys))
 
 
 def _scalar_join(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -75,11 +75,11 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     of a hot sender. Returns ``id, rank``; ranks sum to 1. Raises
     ``NotConverged`` if ``max_rounds`` rounds do not reach ``tol``.
     """
-    edges = _checkpoint(edges.select("src", "dst", "w"))
+    edges = checkpointed(edges.select("src", "dst", "w"))
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("__W"), F.count(F.lit(1)).alias("__deg"))
     hubs = hot_keys(out_w, "src", "__deg", edges.count())
-    out_w = _checkpoint(out_w.join(F.broadcast(hubs.withColumn("__hub", F.lit(True))), "src", "left"))
+    out_w = checkpointed(out_w.join(F.broadcast(hubs.withColumn("__hub", F.lit(True))), "src", "left"))
     hot = F.coalesce(F.col("__hub"), F.lit(False))
     salt = F.when(hot, F.pmod(F.xxhash64("dst"), F.lit(salts))).otherwise(F.lit(0)).cast("int")
     trans = _partitioned_checkpoint(
@@ -130,15 +130,15 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     ``nodes(id)`` adds isolated nodes.
     """
     larger, smaller = F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
-    e = _checkpoint(edges.where(F.col("src") != F.col("dst")).select(larger, smaller).distinct())
+    e = checkpointed(edges.where(F.col("src") != F.col("dst")).select(larger, smaller).distinct())
     while True:
-        stars = _checkpoint(_neighbourhoods(e))
+        stars = checkpointed(_neighbourhoods(e))
         # In a forest of stars every node is a centre or has one neighbour, its centre.
         loose = (F.col("below") > 1) | (F.col("below") == 1) & (F.col("above") > 0)
         n, unsettled = stars.agg(F.sum("below"), F.count_if(loose)).first()
         if not unsettled:
             break
-        e = _checkpoint(_small_star(_large_star(e, stars, n), n))
+        e = checkpointed(_small_star(_large_star(e, stars, n), n))
     labelled = stars.select("id", F.col("least").alias("component"))
     if nodes is not None:
         everyone = nodes.select("id").distinct()
@@ -180,16 +180,16 @@ def bfs_hops(edges: DataFrame, sources: DataFrame, max_hops: int = 3) -> DataFra
     sources, such as exchange wallets, are split over salts); the visited set
     grows by an anti-join, so each node is expanded once.
     """
-    e = _checkpoint(edges.select("src", "dst").distinct())
+    e = checkpointed(edges.select("src", "dst").distinct())
     degrees = e.groupBy("src").agg(F.count(F.lit(1)).alias("__deg"))
-    hubs = _checkpoint(hot_keys(degrees, "src", "__deg", e.count()))
+    hubs = checkpointed(hot_keys(degrees, "src", "__deg", e.count()))
     visited = sources.select("id").distinct().withColumn("hops", F.lit(0))
     frontier = visited.select("id")
     for hop in range(1, max_hops + 1):
         step = frontier.withColumnRenamed("id", "src")
         reached = hot_key_join(e, step, "src", "dst", hubs).select(F.col("dst").alias("id")).distinct()
         new = reached.join(visited.select("id"), "id", "left_anti")
-        new = _checkpoint(new)
+        new = checkpointed(new)
         visited = visited.unionByName(new.withColumn("hops", F.lit(hop)))
         frontier = new
     return visited.where(F.col("hops") > 0).select("id", F.col("hops").cast("int").alias("hops"))
@@ -204,10 +204,10 @@ def earliest_arrivals(moves: DataFrame, sources: DataFrame, salts: int = 16) ->
     are laid out by sender once, those of busy senders over ``salts`` tasks.
     """
     spark = moves.sparkSession
-    sources = _checkpoint(sources.select("id").distinct())
-    moves = _checkpoint(moves.select("src", "dst", "at").join(sources, F.col("dst") == F.col("id"), "left_anti"))
+    sources = checkpointed(sources.select("id").distinct())
+    moves = checkpointed(moves.select("src", "dst", "at").join(sources, F.col("dst") == F.col("id"), "left_anti"))
     degrees = moves.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
-    busy = F.broadcast(_checkpoint(hot_keys(degrees, "src", "n", moves.count())).withColumnRenamed("src", "__busy"))
+    busy = F.broadcast(checkpointed(hot_keys(degrees, "src", "n", moves.count())).withColumnRenamed("src", "__busy"))
     split = F.when(F.col("__busy").isNotNull(), F.pmod(F.xxhash64("dst", "at"), F.lit(salts))).otherwise(F.lit(0))
     moves = _partitioned_checkpoint(
         moves.join(busy, F.col("src") == F.col("__busy"), "left").select("src", split.cast("int").alias("salt"), "dst", "at"),
@@ -225,6 +225,6 @@ def earliest_arrivals(moves: DataFrame, sources: DataFrame, salts: int = 16) ->
         state = reached.join(found, "id", "full").select(
             "id", F.least(known, "new").alias("best"),
             F.coalesce(F.col("new.at") < F.col("at"), F.col("at").isNull()).alias("earlier"))
-        state = _checkpoint(state.select("id", "best.at", "best.via", "earlier"))
+        state = checkpointed(state.select("id", "best.at", "best.via", "earlier"))
         reached, latest = state.drop("earlier"), state.where("earlier").select("id", F.col("at").alias("since"))
     return reached

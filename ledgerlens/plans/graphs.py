@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import parse_wei
 from ledgerlens.operators import distinct_by, hot_key_join, hot_keys
-from ledgerlens.operators.graph import bfs_hops, connected_components, earliest_arrivals, pagerank
+from ledgerlens.operators.communities import communities
+from ledgerlens.operators.graph import bfs_hops, checkpointed, connected_components, earliest_arrivals, pagerank
 from ledgerlens.plans import duck
 from ledgerlens.plans.gas import watched_cohort
 
@@ -43,6 +44,23 @@ SELECT id AS address, component, count(*) OVER (PARTITION BY component) AS size
 """
 
 
+def address_communities(tx: DataFrame) -> DataFrame:
+    """Groups of addresses that deal mostly with each other, named by their smallest address, with the group's size.
+
+    Links weigh by distinct transactions either way. An address that only deals
+    with itself or creates contracts is a group of its own.
+    """
+    d = distinct_by(tx, "hash", "from_address", "to_address")
+    pairs = checkpointed(d.groupBy(F.col("from_address").alias("src"), F.col("to_address").alias("dst")).agg(
+        F.count(F.lit(1)).alias("w")))
+    found = communities(pairs.where(F.col("dst").isNotNull()))
+    everyone = pairs.select(F.explode(F.array("src", "dst")).alias("id")).where(F.col("id").isNotNull()).distinct()
+    member = checkpointed(everyone.join(found, "id", "left").select("id", F.coalesce("community", "id").alias("group")))
+    groups = member.groupBy("group").agg(F.min("id").alias("community"), F.count(F.lit(1)).alias("size"))
+    large = hot_keys(groups, "group", "size", member.count())
+    return hot_key_join(member, groups, "group", "id", large).select(F.col("id").alias("address"), "community", "size")
+
+
 def exchange_hops(tx: DataFrame, watchlist: DataFrame, list_name: str = "exchange_watch",
                   max_hops: int = 3) -> DataFrame:
     """Addresses within ``max_hops`` directed transaction hops of watched wallets, with the hop count."""
