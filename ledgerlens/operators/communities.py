@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import hot_key_join, hot_keys
-from ledgerlens.session import new_work_dir
+from ledgerlens.session import stored
 
 # A smaller rise in modularity than this ends the search.
 LEAST_RISE = 1e-3
@@ -22,14 +22,12 @@ FEW_MOVES = 0.01
 
 
 def _stored(df: DataFrame) -> DataFrame:
-    """Writes ``df`` to the shared folder and reads it from there.
+    """Cuts lineage with a table.
 
     A checkpoint would carry what the planner has inferred about the columns
     into the next round, where it multiplies until planning takes minutes.
     """
-    folder = new_work_dir(df.sparkSession, "communities")
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return stored(df, "communities")
 
 
 def communities(edges: DataFrame, rounds: int = 6) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import hot_key_join, hot_keys
 from ledgerlens.operators.pairs import pairs_within_groups
+from ledgerlens.session import stored
 
 # Functions of this module run inside Python tasks; shipping them by value
 # means executors need only numpy and pandas, not this package.
@@ -108,12 +109,13 @@ def bytecode_near_duplicates(contracts: DataFrame, threshold: float = 0.85) -> D
     probability above 1 - 1e-11 while pairs below 0.5 rarely become candidates.
     """
     code = latest_code(contracts)
-    sig = code.mapInPandas(_signatures, "address string, shingle_set string, signature array<bigint>").where(
-        F.col("signature").isNotNull())
+    sig = stored(code.mapInPandas(_signatures, "address string, shingle_set string, signature array<bigint>").where(
+        F.col("signature").isNotNull()), "bytecode_signatures")
     # Addresses with the same shingle set (same SHA-256 of the sorted set) form one group,
     # represented by its smallest address.
-    groups = sig.groupBy("shingle_set").agg(F.min("address").alias("rep"), F.first("signature").alias("signature"),
-                                            F.count(F.lit(1)).alias("n"))
+    groups = stored(sig.groupBy("shingle_set").agg(
+        F.min("address").alias("rep"), F.first("signature").alias("signature"), F.count(F.lit(1)).alias("n")),
+        "bytecode_groups")
     rows = contracts.count()
     clones = hot_keys(groups, "shingle_set", "n", rows)
     members = hot_key_join(sig.select("shingle_set", F.col("address").alias("member")),

@@ -11,7 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class CheckpointDirMissing(RuntimeError):
@@ -38,6 +38,13 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerlens/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Writes ``df`` below the checkpoint root and reads it from there: computed once, without lineage."""
+    folder = new_work_dir(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 << 20,
                      executor_cores: int = 4000) -> dict[str, str]:
     """Suggested session settings for running the analyses over ``input_bytes`` of exports.
