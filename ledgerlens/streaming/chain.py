@@ -39,10 +39,10 @@ class ChainLedger:
             self.write(name, self.spark.createDataFrame([], TABLES[name]).drop("batch_id"), -1)
 
     def write(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        writer = rows.write.mode("overwrite")
-        if name == "ledger":
-            writer = writer.partitionBy("stretch")
-        writer.parquet(f"{self.folder}/{name}/batch_id={batch_id}")
+        writer = rows.write
+        if name == "ledger":  # by range, so that a stretch lies in few files and a large one in several tasks
+            writer = rows.repartitionByRange("stretch", "hash").write.partitionBy("stretch")
+        writer.mode("overwrite").parquet(f"{self.folder}/{name}/batch_id={batch_id}")
 
     def read(self, name: str, before: int | None = None) -> DataFrame:
         """A table as all batches left it, or only those ``before`` a batch."""

@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import checked_total, parse_wei, utc_month_start, wei_halves
+from ledgerlens.functions import checked_total, parse_wei, wei_halves
 from ledgerlens.operators import salted_join
 from ledgerlens.plans import duck
 from ledgerlens.streaming.runs import StreamPaths, run_available
 
 HOUR = 3600
 THOUSAND_ETHER = 10 ** 21
-TRANSFERS = "hash string, from_address string, block_timestamp bigint, value string, month_start date, batch_id bigint"
+TRANSFERS = "hash string, from_address string, block_timestamp bigint, value string, batch_id bigint"
 
 
 def watched_transfers(stream: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -60,8 +60,7 @@ def run_watched_outflow_alerts(stream: DataFrame, watchlist: DataFrame, paths: S
     spark = stream.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("month_start", utc_month_start("block_timestamp")).write.mode("overwrite").partitionBy(
-            "month_start").parquet(f"{paths.state}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{paths.state}/batch_id={batch_id}")
         stored = spark.read.schema(TRANSFERS).parquet(paths.state)
         changed = stored.where(F.col("batch_id") == batch_id).select("from_address", _spans(HOUR)).distinct()
         known = stored.where(F.col("batch_id") <= batch_id)
