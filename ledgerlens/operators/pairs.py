@@ -14,15 +14,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def in_blocks(members: DataFrame, group: str, bucket_size: int = 2000, item: str = "id") -> DataFrame:
+    """``members`` once for every block ``__lo, __hi`` that their bucket ``__i`` of the group takes part in.
+
+    Two members of a group meet in the block of their buckets; in a block of
+    two buckets, members of the same bucket meet again and are to be left out.
+    """
+    # Groups of more than one bucket are few, as each has more than bucket_size rows.
+    sizes = F.broadcast(members.groupBy(group).agg(F.count(F.lit(1)).alias("__m")).where(F.col("__m") > bucket_size))
+    buckets = F.ceil(F.coalesce("__m", F.lit(1)) / F.lit(bucket_size)).cast("int")
+    tagged = members.join(sizes, group, "left").withColumn("__b", buckets).drop("__m").withColumn(
+        "__i", F.pmod(F.xxhash64(F.col(item)), F.col("__b")).cast("int"))
+    copies = tagged.withColumn("__j", F.explode(F.sequence(F.lit(0), F.col("__b") - 1)))
+    return copies.withColumn("__lo", F.least("__i", "__j")).withColumn("__hi", F.greatest("__i", "__j")).drop("__b", "__j")
+
+
 def pairs_within_groups(df: DataFrame, group: str, item: str, bucket_size: int = 2000) -> DataFrame:
     """``group, item_a, item_b`` for every pair of distinct items (item_a < item_b) in a group."""
-    members = df.select(group, item).distinct()
-    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("__m"))
-    buckets = F.greatest(F.lit(1), F.ceil(F.col("__m") / F.lit(bucket_size)).cast("int"))
-    tagged = members.join(sizes, group).withColumn("__b", buckets).withColumn(
-        "__i", F.pmod(F.xxhash64(F.col(item)), F.col("__b")).cast("int"))
-    copies = tagged.select(group, item, "__i", F.explode(F.sequence(F.lit(0), F.col("__b") - 1)).alias("__j"))
-    blocks = copies.select(group, item, "__i", F.least("__i", "__j").alias("__lo"), F.greatest("__i", "__j").alias("__hi"))
+    blocks = in_blocks(df.select(group, item).distinct(), group, bucket_size, item)
     left = blocks.select(group, F.col(item).alias("item_a"), F.col("__i").alias("__ia"), "__lo", "__hi")
     right = blocks.select(group, F.col(item).alias("item_b"), F.col("__i").alias("__ib"), "__lo", "__hi")
     joined = left.join(right, [group, "__lo", "__hi"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from ledgerlens.plans import similarity
 from ledgerlens.plans.similarity import bytecode_near_duplicates, latest_code, shingle_keys
 from ledgerlens.sources import load_table
 from tests.conftest import sf_dir
@@ -68,3 +69,26 @@ def test_pairs_within_a_large_group_are_complete_and_unique(spark):
     got = [tuple(r) for r in pairs_within_groups(df, "g", "item", bucket_size=25).collect()]
     assert len(got) == len(set(got)) == 120 * 119 // 2 + 3
     assert all(a < b for _, a, b in got)
+
+
+def test_only_pairs_near_the_threshold_are_verified_and_each_once(spark, monkeypatch):
+    # Made-up code: pieces of one random body that overlap more or less; shared band values are split into blocks.
+    body = "".join(np.random.default_rng(7).choice(list("0123456789abcdef"), 6000))
+    codes = {f"0x{i:02d}": "0x" + body[40 * i:40 * i + 3000] for i in range(40)}
+    kept = {}
+
+    def stored(df, name):
+        kept[name] = similarity_stored(df, name)
+        return kept[name]
+
+    similarity_stored = similarity.stored
+    monkeypatch.setattr(similarity, "stored", stored)
+    monkeypatch.setattr(similarity, "BUCKET", 5)
+    df = spark.createDataFrame([(a, c, 1) for a, c in codes.items()], "address string, bytecode string, block_number long")
+    got = {(r["address_a"], r["address_b"]): r["similarity"] for r in bytecode_near_duplicates(df).collect()}
+    truth = _all_pairs(codes)
+    assert got == pytest.approx({pair: j for pair, j in truth.items() if j >= 0.85})
+    name = {r["id"]: r["rep"] for r in kept["bytecode_groups"].collect()}
+    verified = [tuple(sorted((name[r["a"]], name[r["b"]]))) for r in kept["bytecode_candidates"].collect()]
+    assert len(verified) == len(set(verified))
+    assert min(truth[pair] for pair in verified) > 0.6
