@@ -5,6 +5,9 @@ nodes move to the neighbouring community that gains most modularity, then each
 community becomes one node of a smaller graph, until modularity stops rising.
 Nodes decide at the same time, so only a random half of them may move in a
 round; otherwise two neighbours could swap places for ever.
+
+The search runs on numbers instead of names, since every round shuffles the
+links with both their ends.
 """
 
 from __future__ import annotations
@@ -36,37 +39,55 @@ def communities(edges: DataFrame, rounds: int = 6) -> DataFrame:
     Parallel edges add up and loops don't count. Each level of the search takes
     at most ``rounds`` rounds. A community's name is one of its nodes.
     """
+    linked = edges.where(F.col("src") != F.col("dst"))
+    names = _stored(_numbered(linked.select(F.explode(F.array("src", "dst")).alias("name")).distinct(), rounds))
     both = F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))))
-    links = _stored(edges.where(F.col("src") != F.col("dst")).select(both.alias("e"), "w").groupBy("e.src", "e.dst").agg(
-        F.sum("w").alias("w")))
+    links = _stored(_relabelled(linked, names.select(F.col("name").alias("id"), F.col("id").alias("label"))).select(
+        both.alias("e"), "w").groupBy("e.src", "e.dst").agg(F.sum("w").alias("w")))
     total = links.agg(F.sum("w")).first()[0]
-    nodes = links.select(F.col("src").alias("id")).distinct().withColumn("community", F.col("id"))
+    nodes = names.select("id", F.col("id").alias("community"))
     if not total:
-        return nodes
+        return names.select(F.col("name").alias("id"), F.col("name").alias("community"))
     reached = _modularity(links, total)
     while True:
         labels = _stored(_settled(links, total, rounds))
         merged = _stored(_merged(links, labels))
         modularity = _modularity(merged, total)
         if modularity < reached + LEAST_RISE:
-            return nodes
+            called = _hot_join(nodes, names.select(F.col("id").alias("community"), "name"), "community", "id")
+            return called.select("id", F.col("name").alias("community")).join(names, "id").select(
+                F.col("name").alias("id"), "community")
         named = labels.select(F.col("id").alias("community"), F.col("label").alias("wider"))
         nodes = _stored(_hot_join(nodes, named, "community", "id").select("id", F.col("wider").alias("community")))
         links, reached = merged, modularity
 
 
+def _numbered(names: DataFrame, rounds: int) -> DataFrame:
+    """``name, id``: whole numbers in the order of the names, whose lowest bits tell in which rounds a node may move."""
+    moves = [F.when(F.pmod(F.xxhash64("name", F.lit(turn)), F.lit(2)) == 0, F.lit(1 << turn)).otherwise(F.lit(0))
+             for turn in range(rounds)]
+    return names.orderBy("name").select("name", (F.shiftleft(F.monotonically_increasing_id(), rounds) + sum(moves)).alias("id"))
+
+
 def _hot_join(big: DataFrame, small: DataFrame, key: str, salt_from: str) -> DataFrame:
     """Joins on ``key``, of which some values may fill much of ``big``."""
     counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     return hot_key_join(big, small, key, salt_from, hot_keys(counts, key, "n", big.count()))
 
 
-def _merged(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """The links between communities; those within one become its loop."""
+def _relabelled(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The links with the labels of their ends."""
+    rows = links.count()
+    hubs = {end: hot_keys(links.groupBy(end).agg(F.count(F.lit(1)).alias("n")), end, "n", rows) for end in ("src", "dst")}
     for end, other in (("src", "dst"), ("dst", "src")):
         named = labels.select(F.col("id").alias(end), F.col("label").alias(f"{end}_label"))
-        links = _hot_join(links, named, end, other)
-    return links.groupBy(F.col("src_label").alias("src"), F.col("dst_label").alias("dst")).agg(F.sum("w").alias("w"))
+        links = hot_key_join(links, named, end, other, hubs[end])
+    return links.select(F.col("src_label").alias("src"), F.col("dst_label").alias("dst"), "w")
+
+
+def _merged(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The links between communities; those within one become its loop."""
+    return _relabelled(links, labels).groupBy("src", "dst").agg(F.sum("w").alias("w"))
 
 
 def _modularity(links: DataFrame, total: int) -> float:
@@ -77,7 +98,7 @@ def _modularity(links: DataFrame, total: int) -> float:
 
 
 def _settled(links: DataFrame, total: int, rounds: int) -> DataFrame:
-    """``id, label``: the community that each node chose, starting alone."""
+    """``id, label``: the community that each node chose, starting alone. Nodes are as :func:`_numbered` gives them."""
     weights = links.groupBy("src").agg(F.sum("w").alias("k"), F.count(F.lit(1)).alias("n"))
     hubs = _stored(hot_keys(weights, "src", "n", links.count()))
     placed = _stored(weights.select(F.col("src").alias("id"), F.col("src").alias("label"), "k"))
@@ -98,7 +119,7 @@ def _settled(links: DataFrame, total: int, rounds: int) -> DataFrame:
             F.max(F.struct("gain", "near")).alias("best"), F.max(F.when(F.col("home"), F.col("gain"))).alias("stay"))
         alone = -F.col("k") * ((F.col("all_k") - F.col("k")) / F.lit(float(total)))
         wants = F.coalesce(F.col("best.gain") > F.coalesce("stay", alone) + 1e-9, F.lit(False))
-        may = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(2)) == 0
+        may = F.shiftright("id", turn).bitwiseAND(F.lit(1)) == 1
         placed = _stored(state.join(best, "id", "left").select(
             "id", F.when(wants & may, F.col("best.near")).otherwise(F.col("label")).alias("label"), "k", wants.alias("wants")))
         if placed.where("wants").count() <= members * FEW_MOVES:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import itertools
 
 from ledgerlens import jobs
+from ledgerlens.operators import communities as operator
 from ledgerlens.operators.communities import communities
 from tests.conftest import sf_dir
 
@@ -59,3 +60,12 @@ def test_every_address_belongs_to_one_community_better_than_connectivity(spark,
         "GROUP BY ALL").fetchall()}
     connected = {r["address"]: r["component"] for r in jobs.address_components(spark, sf_dir("sf0.001")).collect()}
     assert modularity(links, group) > modularity(links, connected) + 0.1
+
+
+def test_rounds_shuffle_numbers_instead_of_names(spark, monkeypatch):
+    kept = []
+    stored = operator._stored
+    monkeypatch.setattr(operator, "_stored", lambda df: kept.append(df.dtypes) or stored(df))
+    edges = [(x, y, 1) for group in ("abcd", "efgh") for x, y in itertools.combinations(group, 2)] + [("a", "e", 1)]
+    assert _groups(communities(spark.createDataFrame(edges, EDGES))) == {frozenset("abcd"), frozenset("efgh")}
+    assert [c for columns in kept for c, kind in columns if kind == "string"] == ["name"]
